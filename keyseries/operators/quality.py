@@ -166,23 +166,23 @@ FROM c WHERE pct > 100 ORDER BY series_id
 """
 
 
-def quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFrame, stats: DataFrame,
-                   run_id: str, mode: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """All checks of one run as one findings list in check order.
-
-    Backfill runs get the missing-series check, other runs the no-new-rows check; then
-    duplicates (key order), freshness and rapid change (series order). ``seq`` numbers the
-    findings from 1 in that order; ``metadata`` is the JSON of each check's extra fields.
+def run_quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFrame, stats: DataFrame,
+                       runs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All checks of several runs at once, as one findings list per run in check order.
+
+    ``runs`` holds (run_id, mode). Backfill runs get the missing-series check, other runs
+    the no-new-rows check; then duplicates (key order), freshness and rapid change (series
+    order), which look at the whole table and are computed once for all runs. ``seq``
+    numbers each run's findings from 1 in that order; ``metadata`` is the JSON of each
+    check's extra fields.
     """
-    spark = observations.sparkSession
-    run = spark.createDataFrame([(run_id, mode)], "run_id string, mode string")
     none = F.lit(None).cast("string")
-    missing = check_missing_series(config, stats, run).select(
-        F.lit(1).alias("check_order"), "severity", "code", "series_id",
+    missing = check_missing_series(config, stats, runs).select(
+        "run_id", F.lit(1).alias("check_order"), "severity", "code", "series_id",
         F.to_json(F.struct(F.col("metadata_mode").alias("mode"), "rows_fetched")).alias("metadata"),
         F.lpad(F.col("ordinal").cast("string"), 20, "0").alias("o1"), none.alias("o2"))
-    no_rows = check_no_new_rows(config, stats, run).select(
-        F.lit(2).alias("check_order"), "severity", "code", "series_id",
+    no_rows = check_no_new_rows(config, stats, runs).select(
+        "run_id", F.lit(2).alias("check_order"), "severity", "code", "series_id",
         F.to_json(F.struct("mode", "total_fetched")).alias("metadata"), none.alias("o1"), none.alias("o2"))
     dups = check_duplicates(observations).select(
         F.lit(3).alias("check_order"), "severity", "code", "series_id",
@@ -195,11 +195,18 @@ def quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFram
     rapid = check_rapid_change(config, observations).select(
         F.lit(5).alias("check_order"), "severity", "code", "series_id",
         F.to_json(F.struct("pct_change")).alias("metadata"), F.col("series_id").alias("o1"), none.alias("o2"))
-    allf = missing.unionByName(no_rows).unionByName(dups).unionByName(fresh).unionByName(rapid)
-    # Numbering one run's findings needs a single ordered pass over that run's list.
-    seq = F.row_number().over(Window.orderBy("check_order", "o1", "o2")).cast("long")
-    return allf.select(seq.alias("seq"), "check_order", "severity", "code", "series_id", "metadata",
-                       F.lit(run_id).alias("run_id"), F.col("o2").alias("finding_key"))
+    table_wide = expected_pairs(runs.select("run_id"), dups.unionByName(fresh).unionByName(rapid))
+    allf = missing.unionByName(no_rows).unionByName(table_wide)
+    seq = F.row_number().over(Window.partitionBy("run_id").orderBy("check_order", "o1", "o2")).cast("long")
+    return allf.select("run_id", seq.alias("seq"), "check_order", "severity", "code", "series_id", "metadata",
+                       F.col("o2").alias("finding_key"))
+
+
+def quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFrame, stats: DataFrame,
+                   run_id: str, mode: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """All checks of one run as one findings list in check order (see :func:`run_quality_checks`)."""
+    run = observations.sparkSession.createDataFrame([(run_id, mode)], "run_id string, mode string")
+    return run_quality_checks(config, catalog, observations, stats, run, as_of)
 
 
 def finding_message() -> F.Column:

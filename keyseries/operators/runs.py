@@ -156,8 +156,8 @@ def run_rollup(stats: DataFrame, findings: DataFrame) -> DataFrame:
     """Roll per-series outcomes and findings of each run into totals, ingested ids and a status.
 
     Status: failed with any critical finding, else partial with any series error, else
-    success. The error message lists series errors ordered by series id, then
-    'dq_critical=N' and a summary of the critical findings.
+    success. The error message lists the series errors (already 'series_id: text') ordered
+    by series id, then 'dq_critical=N' and a summary of the critical findings.
     """
     per_run = stats.groupBy("run_id").agg(
         F.sum("rows_fetched").alias("total_rows_fetched"),
@@ -165,13 +165,13 @@ def run_rollup(stats: DataFrame, findings: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("outcome") == "ok", F.col("series_id"))))).alias("series_ingested"),
         F.count_if(F.col("outcome") == "error").alias("errors"),
         F.sort_array(F.collect_list(F.when(F.col("outcome") == "error",
-                                           F.struct("series_id", F.coalesce("error", F.lit("error")).alias("e"))))).alias("errs"),
+                                           F.struct("series_id", F.coalesce("error", F.concat(F.col("series_id"), F.lit(": error"))).alias("e"))))).alias("errs"),
     )
     critical = findings.where(F.col("severity") == "critical")
     crit_summary = summarize(critical, ["run_id"], [F.col("finding_timestamp"), F.col("report_id")]) \
         .select("run_id", F.col("n").alias("critical"), F.col("summary").alias("critical_summary"))
     joined = per_run.join(crit_summary, "run_id", "left").withColumn("critical", F.coalesce("critical", F.lit(0)).cast("long"))
-    error_texts = F.transform("errs", lambda x: F.concat(x["series_id"], F.lit(": "), x["e"]))
+    error_texts = F.transform("errs", lambda x: x["e"])
     parts = F.concat(error_texts, F.when(F.col("critical") > 0, F.array(
         F.concat(F.lit("dq_critical="), F.col("critical").cast("string"), F.lit(" ("), F.col("critical_summary"), F.lit(")"))))
         .otherwise(F.array().cast("array<string>")))

@@ -7,6 +7,7 @@ session; only a local session without it gets a private folder, which is what te
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -40,6 +41,21 @@ def apply_settings(spark: SparkSession) -> None:
     """Apply the runtime settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    make_importable(spark)
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package when it is not installed on them.
+
+    Python workers merge the context's ``PYTHONPATH`` into their own, so adding the folder
+    that holds the package is enough for local sessions; on a cluster, install the package
+    on the executors instead.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
 """Fixed schemas of the stored and landed tables, and a typed reader.
 
-Tables are stored as ``<folder>/<name>.parquet``. Reads never infer: every column is cast
-to the schema below, so a file written with ``TIMESTAMP_NTZ`` columns reads as session-zone
+Tables are stored as ``<folder>/<name>.parquet``. Reads never infer: every table is read
+with the schema below, so a file written with ``TIMESTAMP_NTZ`` columns reads as session-zone
 (UTC) timestamps that watermarks and time windows accept.
 """
 
@@ -113,12 +113,20 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with the fixed schema of ``name``.
+    """Read ``<folder>/<name>.parquet`` with the fixed schema of ``name`` (no inference).
 
-    The file's own schema is only used to locate columns; every column is cast, so
-    projection and filters still reach the Parquet scan.
+    Projection and filters of later steps reach the Parquet scan.
     """
-    return conform(spark.read.parquet(table_path(folder, name)), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def stream_path(folder: str, name: str) -> str:
+    """A file-stream source path for a table stored as ``<folder>/<name>.parquet``.
+
+    File streams need a folder or a glob; a one-character class turns the table path into
+    a glob that matches exactly that table.
+    """
+    return f"{folder.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
