@@ -137,12 +137,14 @@ def init_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- exports
 
+# CSV settings for exact round trips: RFC 4180 quoting (quotes doubled), NULL written as
+# \N so that it stays distinct from empty text (written as ""), records may span lines,
+# timestamps keep microseconds.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
-    "emptyValue": '""',
     "multiLine": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
@@ -152,7 +154,7 @@ CSV_OPTIONS = {
 
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a CSV folder with a header; NULL and empty text stay distinct, text may hold quotes and newlines."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
     return path
 
 
