@@ -114,42 +114,59 @@ def _series_last_dates(observations: DataFrame, catalog: DataFrame) -> DataFrame
     return catalog.select("series_id").distinct().join(last, "series_id", "left")
 
 
-def _count_before(series_dates: DataFrame, probes: DataFrame, include_null: bool) -> DataFrame:
-    """For each probe (run, rule, cut date): how many series have last_date < cut, and the first five ids.
+def _per_last_date(series_dates: DataFrame) -> DataFrame:
+    """Series summarised per latest date: how many, and the five smallest ids.
 
-    Series are summarised per last date first (count, five smallest ids), which bounds the
-    table by the number of distinct calendar dates. Probes then join that summary by a
-    date comparison against a table whose size is bounded by the calendar.
+    Its size is bounded by the number of distinct calendar dates (plus one NULL group for
+    series without rows), whatever the number of series, so it is broadcast to the probes.
+    The five smallest ids come from ``row_number`` (a partial top-k before the shuffle).
     """
-    sd = series_dates if include_null else series_dates.where(F.col("last_date").isNotNull())
     w = Window.partitionBy("last_date").orderBy("series_id")
-    firsts = sd.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= LIST_LIMIT) \
+    firsts = series_dates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= LIST_LIMIT) \
         .groupBy(F.col("last_date").alias("first_date")).agg(F.collect_list("series_id").alias("ids"))
-    counts = sd.groupBy("last_date").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = series_dates.groupBy("last_date").agg(F.count(F.lit(1)).alias("cnt"))
     # NULL (no rows at all) is a group of its own, so the two summaries join null-safely.
-    per_date = counts.join(firsts, counts.last_date.eqNullSafe(firsts.first_date)).drop("first_date")
-    before = F.col("last_date") < F.col("cut")
-    j = probes.join(F.broadcast(per_date), (before | F.col("last_date").isNull()) if include_null else before)
-    keys = [c for c in probes.columns]
+    return counts.join(firsts, counts.last_date.eqNullSafe(firsts.first_date)).drop("first_date")
+
+
+def _probe_counts(per_date: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per probe (run, rule, kind, cut): series with last_date < cut (and, for missing data,
+    series without rows), their number and the first five ids in id order."""
+    before = (F.col("last_date") < F.col("cut")) | (F.col("last_date").isNull() & (F.col("kind") == "missing_data"))
+    j = probes.join(F.broadcast(per_date), before)
+    keys = probes.columns
     agg = j.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.flatten(F.collect_list("ids")).alias("ids"))
     return agg.select(*keys, "n", F.slice(F.array_sort("ids"), 1, LIST_LIMIT).alias("first_ids"))
 
 
-def _listing(n: Column, ids: Column, word: str) -> Column:
-    more = n - F.size(ids)
-    return F.concat(n.cast("string"), F.lit(f" series {word}: "), F.array_join(ids, ", "),
-                    F.when(more > 0, F.concat(F.lit(" and "), more.cast("string"), F.lit(" more"))).otherwise(F.lit("")))
+def stale_and_missing(observations: DataFrame, catalog: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Both series-age rules in one pass: per (run, rule) the count and listing of stale or missing series.
+
+    Stale: catalog series with rows whose latest date is more than max_age_days (default
+    60) before the run date. Missing: catalog series with no row on or after the run date
+    minus ``days`` (default 30).
+    """
+    r = enabled_rules(rules).where(F.col("kind").isin("data_freshness", "missing_data")).select(
+        "rule_name", "kind",
+        F.when(F.col("kind") == "data_freshness", F.coalesce("max_age_days", F.lit(60)))
+        .otherwise(F.coalesce("days", F.lit(30))).alias("days"))
+    probes = _each_rule(log.select("run_id", "run_timestamp"), r).select(
+        "run_id", "rule_name", "kind", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("days")).alias("cut"))
+    c = _probe_counts(_per_last_date(_series_last_dates(observations, catalog)), probes)
+    word = F.when(F.col("kind") == "data_freshness", F.lit("stale")).otherwise(F.lit("missing"))
+    more = F.col("n") - F.size("first_ids")
+    details = F.concat(F.col("n").cast("string"), F.lit(" series "), word, F.lit(": "), F.array_join("first_ids", ", "),
+                       F.when(more > 0, F.concat(F.lit(" and "), more.cast("string"), F.lit(" more"))).otherwise(F.lit("")))
+    return c.where(F.col("n") > 0).select(
+        "run_id", "rule_name", "kind", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("n"),
+        details.alias("details"))
 
 
 def alert_data_freshness(observations: DataFrame, catalog: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
     """Fire when catalog series with rows are older than max_age_days at the run date; list the first five."""
-    r = enabled_rules(rules, "data_freshness").select("rule_name", F.coalesce("max_age_days", F.lit(60)).alias("age"))
-    probes = _each_rule(log.select("run_id", "run_timestamp"), r).select(
-        "run_id", "rule_name", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("age")).alias("cut"))
-    c = _count_before(_series_last_dates(observations, catalog), probes, include_null=False)
-    return c.where(F.col("n") > 0).select(
-        "run_id", "rule_name", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("stale_count"),
-        _listing(F.col("n"), F.col("first_ids"), "stale").alias("details"))
+    r = rules.where(F.col("condition.type") == "data_freshness")
+    return stale_and_missing(observations, catalog, log, r).select(
+        "run_id", "rule_name", "timestamp", F.col("n").alias("stale_count"), "details")
 
 
 ALERT_DATA_FRESHNESS_SQL = """
@@ -170,13 +187,9 @@ FROM s
 
 def alert_missing_data(observations: DataFrame, catalog: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
     """Fire when catalog series have no row on or after the run date minus ``days``; list the first five."""
-    r = enabled_rules(rules, "missing_data").select("rule_name", F.coalesce("days", F.lit(30)).alias("days"))
-    probes = _each_rule(log.select("run_id", "run_timestamp"), r).select(
-        "run_id", "rule_name", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("days")).alias("cut"))
-    c = _count_before(_series_last_dates(observations, catalog), probes, include_null=True)
-    return c.where(F.col("n") > 0).select(
-        "run_id", "rule_name", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("missing_count"),
-        _listing(F.col("n"), F.col("first_ids"), "missing").alias("details"))
+    r = rules.where(F.col("condition.type") == "missing_data")
+    return stale_and_missing(observations, catalog, log, r).select(
+        "run_id", "rule_name", "timestamp", F.col("n").alias("missing_count"), "details")
 
 
 ALERT_MISSING_DATA_SQL = """
@@ -229,13 +242,12 @@ def candidate_alerts(log: DataFrame, findings: DataFrame, stats: DataFrame, obse
         "run_id", "rule_name", "timestamp", F.lit("run status matched").alias("details"))
     dq = alert_dq_count(log, findings, rules).select(
         "run_id", "rule_name", "timestamp", F.concat(F.lit("finding count "), F.col("count").cast("string")).alias("details"))
-    fresh = alert_data_freshness(observations, catalog, log, rules).select("run_id", "rule_name", "timestamp", "details")
-    missing = alert_missing_data(observations, catalog, log, rules).select("run_id", "rule_name", "timestamp", "details")
+    ages = stale_and_missing(observations, catalog, log, rules).select("run_id", "rule_name", "timestamp", "details")
     err = alert_error_rate(stats, log, rules).select(
         "run_id", "rule_name", "timestamp",
         F.concat(F.col("failed").cast("string"), F.lit(" of "), F.col("total").cast("string"),
                  F.lit(" series failed")).alias("details"))
-    return status.unionByName(dq).unionByName(fresh).unionByName(missing).unionByName(err)
+    return status.unionByName(dq).unionByName(ages).unionByName(err)
 
 
 def evaluate_rules(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyseries.operators import alerts as AL
 from keyseries.plans import store
-from keyseries.session import job_dir
+from keyseries.session import job_dir, materialize
 from keyseries.tables import SCHEMAS, read_table
 
 
@@ -64,7 +64,7 @@ def evaluate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _emitted(t: _Tables, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cands = _candidates(t)
+    cands = materialize(_candidates(t))
     firing = cands.select(*AL.CANDIDATE_COLUMNS).distinct()
     details = cands.groupBy("run_id", "rule_name").agg(F.min("details").alias("details"))
     return AL.alert_cooldown(firing, t.alert_rules, history), details
@@ -89,11 +89,7 @@ def raise_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = N
         store.write_table(t.alert_history, target, "alert_history")
     history = store.read_stored(spark, target, "alert_history")
     emitted, details = _emitted(t, history)
-    rows = AL.alert_rows(emitted, t.alert_rules, details)
-    staged = job_dir(spark, "stage-raised")
-    rows.write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    fresh = rows.join(history.select("alert_id"), "alert_id", "left_anti")
+    fresh = materialize(AL.alert_rows(emitted, t.alert_rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
     store.append_rows(spark, target, "alert_history", fresh.drop("run_id"), "alert_id")
     return fresh.select("alert_id", "run_id", "rule_name", "timestamp", "acknowledged")
 

@@ -27,9 +27,8 @@ from keyseries.operators import catalog as C
 from keyseries.operators import quality as Q
 from keyseries.operators import runs as R
 from keyseries.operators.analytics import OBS_KEY
-from keyseries.operators.changes import reduce_observations
 from keyseries.plans import store
-from keyseries.session import job_dir
+from keyseries.session import job_dir, materialize
 from keyseries.sources import routing as RT
 from keyseries.tables import SCHEMAS, STORED_TABLES, read_table, table_path
 
@@ -68,15 +67,14 @@ def _stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------- steps
 
-def windowed_rows(config: DataFrame, payloads: DataFrame, mapping: DataFrame, catalog: DataFrame) -> DataFrame:
+def windowed_rows(fetched: RT.Fetched, catalog: DataFrame) -> DataFrame:
     """Normalised data rows of each pending run inside its window, valid for the store.
 
     Window: the run's requested start to the date of its last response. Rows need a date
     and a catalog series; repeats of a key keep the greatest value.
     """
-    rows, _, _ = RT._fetch_rows(config, payloads, mapping)
-    runs = RT.pending_runs(payloads)
-    j = rows.where(F.col("observation_date").isNotNull()).join(F.broadcast(runs), "run_id")
+    rows, _ = RT.series_rows(fetched)
+    j = rows.where(F.col("observation_date").isNotNull()).join(F.broadcast(fetched.runs), "run_id")
     inside = (F.col("observation_date") >= F.col("requested_start")) & (F.col("observation_date") <= F.to_date("last_fetch"))
     kept = j.where(inside).join(catalog.select("series_id"), "series_id", "left_semi")
     return kept.groupBy("run_id", *OBS_KEY).agg(
@@ -135,21 +133,15 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
     new_catalog, _ = C.seed_catalog(config, _stored(spark, store_dir, "series_catalog"))
     catalog = store.replace_table(spark, store_dir, "series_catalog", new_catalog.drop("seeded"))
 
-    # 2-3. normalise, window and validate
-    runs = RT.pending_runs(payloads)
-    stats = RT.series_fetch_stats(config, payloads, mapping)
-    staged = job_dir(spark, "stage-run-rows")
-    windowed_rows(config, payloads, mapping, catalog).write.mode("overwrite").parquet(staged)
-    run_rows = spark.read.parquet(staged)
-    stats_dir = job_dir(spark, "stage-run-stats")
-    stats.write.mode("overwrite").parquet(stats_dir)
-    stats = spark.read.parquet(stats_dir)
+    # 2-3. normalise once, then window and validate
+    fetched = RT.fetched(config, payloads, mapping)
+    runs = materialize(fetched.runs)
+    stats = materialize(RT.fetch_stats(fetched))
+    run_rows = materialize(windowed_rows(fetched, catalog))
 
     # 4. upsert, touched years only; counts are taken against the table before the write
     obs_path = f"{store_dir}/{OBS_STORE}"
-    counts_dir = job_dir(spark, "stage-key-counts")
-    key_counts(run_rows, store.read_observations(spark, obs_path)).write.mode("overwrite").parquet(counts_dir)
-    counts = spark.read.parquet(counts_dir)
+    counts = materialize(key_counts(run_rows, store.read_observations(spark, obs_path)))
     store.apply_change(spark, obs_path, run_rows, merge_runs)
     observations = store.read_observations(spark, obs_path)
 
@@ -169,10 +161,7 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
                                 observations, catalog, rules)
     details = cands.groupBy("run_id", "rule_name").agg(F.min("details").alias("details"))
     emitted = AL.alert_cooldown(cands.select(*AL.CANDIDATE_COLUMNS).distinct(), rules, history)
-    alerts = AL.alert_rows(emitted, rules, details)
-    alerts_dir = job_dir(spark, "stage-alerts")
-    alerts.write.mode("overwrite").parquet(alerts_dir)
-    alerts = spark.read.parquet(alerts_dir).join(history.select("alert_id"), "alert_id", "left_anti")
+    alerts = materialize(AL.alert_rows(emitted, rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
     store.append_rows(spark, store_dir, "alert_history", alerts.drop("run_id"), "alert_id")
 
     f_counts = findings.groupBy("run_id").agg(F.count(F.lit(1)).alias("findings"),
@@ -221,9 +210,10 @@ def append_run_log(spark: SparkSession, tables_dir: str, store_dir: str | None =
         store.write_table(read_table(spark, tables_dir, "ingestion_log"), target, "ingestion_log")
     log = store.read_stored(spark, target, "ingestion_log")
     pending = payloads.join(log.select("run_id"), "run_id", "left_anti")
-    runs = RT.pending_runs(pending)
-    stats = RT.series_fetch_stats(config, pending, mapping)
-    rows = windowed_rows(config, pending, mapping, catalog)
+    fetched = RT.fetched(config, pending, mapping)
+    runs = fetched.runs
+    stats = RT.fetch_stats(fetched)
+    rows = windowed_rows(fetched, catalog)
     counts = key_counts(rows, read_table(spark, tables_dir, "observations"))
     new_log = log_rows(stats, read_table(spark, tables_dir, "dq_report"), runs, counts)
     after = store.append_rows(spark, target, "ingestion_log", new_log, "run_id")

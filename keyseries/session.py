@@ -76,6 +76,17 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Used where one computed table feeds several branches of a plan: the branches read
+    the written rows instead of recomputing them, and the lineage is cut, so a lost
+    executor re-reads files instead of replaying the whole plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job run under the shared folder."""
     return f"{shared_dir(spark)}/keyseries/{name}-{uuid.uuid4().hex[:12]}"

@@ -1,14 +1,23 @@
-"""Routing configured series to their provider's rows, the BLS quota fallback and per-series fetch statistics."""
+"""Routing configured series to their provider's rows, the BLS quota fallback and per-series fetch statistics.
+
+Every job here parses the landed payloads once: :func:`fetched` normalises all providers
+into one row set (data rows, provider error rows and HTTP failures), which is materialised
+in the shared checkpoint folder and then feeds routing, the fallback decision and the
+statistics.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyseries.functions.scalars import KNOWN_SOURCES, source_name
+from keyseries.functions.scalars import KNOWN_SOURCES, is_quota_error, source_name
 from keyseries.operators.catalog import configured_series, request_id
 from keyseries.operators.quality import expected_pairs
-from keyseries.sources.providers import bls_quota_errors, provider_rows
+from keyseries.session import materialize
+from keyseries.sources.providers import provider_rows
 
 OK_STATUSES = [200, 204]
 
@@ -27,30 +36,65 @@ def pending_runs(payloads: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_fetch"), F.max("fetched_at").alias("last_fetch"))
 
 
-def route_sources(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Every configured series' rows from its own provider's normaliser, per pending run.
+@dataclass
+class Fetched:
+    """The parsed landing of pending runs, shared by routing, fallback and statistics."""
 
-    The join runs on (source, request id), so one request can feed several series. A
-    series whose source is unknown gets one error row per run; nothing else is affected.
+    series: DataFrame   # configured series: series_id, ordinal, source, request_id
+    rows: DataFrame     # run_id, source, request_id, page, observation_date, value, error, http_error
+    runs: DataFrame     # pending runs
+
+
+def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetched:
+    """Normalise every provider's payloads once and keep the rows in the checkpoint folder.
+
+    HTTP failures (a status other than 200 or 204) become error rows of their request.
     """
-    rs = routed_series(config)
-    rows = provider_rows(payloads, mapping)
-    known = rs.where(F.col("source").isin(KNOWN_SOURCES))
-    data = rows.join(known.select("series_id", "source", "request_id"), ["source", "request_id"]).select(
+    http_err = payloads.where(~F.col("http_status").isin(OK_STATUSES)).select(
+        "run_id", source_name("source").alias("source"), "request_id", "page",
+        F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
+        F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))).alias("error"),
+        F.lit(True).alias("http_error"))
+    rows = provider_rows(payloads, mapping).withColumn("http_error", F.lit(False)).unionByName(http_err)
+    asked = payloads.select("run_id", source_name("source").alias("source"), "request_id", "page",
+                            F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
+                            F.lit(None).cast("string").alias("error"), F.lit(None).cast("boolean").alias("http_error")) \
+        .dropDuplicates(["run_id", "source", "request_id"])
+    # ``asked`` marks each requested (run, source, request) once, so statistics can tell
+    # "no rows" from "no response"; its http_error is NULL.
+    return Fetched(routed_series(config), materialize(rows.unionByName(asked)), pending_runs(payloads))
+
+
+def _data(f: Fetched) -> DataFrame:
+    return f.rows.where(F.col("http_error").isNotNull())
+
+
+def _route(f: Fetched) -> DataFrame:
+    known = f.series.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
+    data = _data(f).where(~F.col("http_error")).join(known, ["source", "request_id"]).select(
         "run_id", "series_id", "observation_date", "value", "error")
-    unknown = expected_pairs(pending_runs(payloads).select("run_id"),
-                             rs.where(~F.col("source").isin(KNOWN_SOURCES))).select(
+    unknown = expected_pairs(f.runs.select("run_id"), f.series.where(~F.col("source").isin(KNOWN_SOURCES))).select(
         "run_id", "series_id", F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
         F.concat(F.lit("unknown source: "), F.col("source")).alias("error"))
     return data.unionByName(unknown)
 
 
-def _bls_series_per_run(config: DataFrame, payloads: DataFrame) -> DataFrame:
-    """(run, configured BLS series) pairs with the quota cut of each run."""
-    rs = routed_series(config).where(F.col("source") == "BLS")
-    quota = bls_quota_errors(payloads)
-    cut = quota.join(rs.select("request_id", "ordinal"), "request_id").groupBy("run_id").agg(F.min("ordinal").alias("cut"))
-    pairs = expected_pairs(pending_runs(payloads).select("run_id"), rs).join(cut, "run_id", "left")
+def route_sources(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Every configured series' rows from its own provider's normaliser, per pending run.
+
+    The join runs on (source, request id), so one request can feed several series. A
+    series whose source is unknown gets one error row per run; nothing else is affected.
+    """
+    return _route(fetched(config, payloads, mapping))
+
+
+def _fallback_pairs(f: Fetched) -> DataFrame:
+    """(run, configured BLS series) with the source it uses after the run's first quota error."""
+    bls = f.series.where(F.col("source") == "BLS")
+    quota = _data(f).where((F.col("source") == "BLS") & ~F.col("http_error") & F.col("observation_date").isNull()
+                           & is_quota_error(F.col("error"))).select("run_id", "request_id").distinct()
+    cut = quota.join(bls.select("request_id", "ordinal"), "request_id").groupBy("run_id").agg(F.min("ordinal").alias("cut"))
+    pairs = expected_pairs(f.runs.select("run_id"), bls).join(cut, "run_id", "left")
     return pairs.withColumn("used_source", F.when(F.col("ordinal") >= F.col("cut"), F.lit("FRED")).otherwise(F.lit("BLS")))
 
 
@@ -59,49 +103,43 @@ def source_fallback(config: DataFrame, payloads: DataFrame, mapping: DataFrame)
 
     A switched series whose FRED response is absent or failed counts as ingested with 0 rows.
     """
-    pairs = _bls_series_per_run(config, payloads)
-    rows = provider_rows(payloads, mapping).where(F.col("observation_date").isNotNull())
-    fred = rows.where(F.col("source") == "FRED").groupBy("run_id", F.col("request_id").alias("series_id")) \
+    f = fetched(config, payloads, mapping)
+    pairs = _fallback_pairs(f)
+    data = _data(f).where(~F.col("http_error") & F.col("observation_date").isNotNull())
+    fred = data.where(F.col("source") == "FRED").groupBy("run_id", F.col("request_id").alias("series_id")) \
         .agg(F.count(F.lit(1)).alias("fred_rows"))
-    bls = rows.where(F.col("source") == "BLS").groupBy("run_id", "request_id").agg(F.count(F.lit(1)).alias("bls_rows"))
+    bls = data.where(F.col("source") == "BLS").groupBy("run_id", "request_id").agg(F.count(F.lit(1)).alias("bls_rows"))
     j = pairs.join(fred, ["run_id", "series_id"], "left").join(bls, ["run_id", "request_id"], "left")
-    fetched = F.when(F.col("used_source") == "FRED", F.col("fred_rows")).otherwise(F.col("bls_rows"))
-    return j.select("run_id", "series_id", "used_source", F.coalesce(fetched, F.lit(0)).cast("long").alias("rows_fetched"))
+    fetched_rows = F.when(F.col("used_source") == "FRED", F.col("fred_rows")).otherwise(F.col("bls_rows"))
+    return j.select("run_id", "series_id", "used_source", F.coalesce(fetched_rows, F.lit(0)).cast("long").alias("rows_fetched"))
 
 
-def _fetch_rows(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per (run, series): normalised rows and error rows after the fallback, with page order.
+def series_rows(f: Fetched) -> tuple[DataFrame, DataFrame]:
+    """Per (run, series): rows after the fallback (data and errors), and the (run, series) pairs that got a response.
 
-    HTTP failures (a status other than 200 or 204) become error rows of their request.
+    Switched BLS series read the FRED response requested under their own id; its failures
+    are soft (no error, no rows).
     """
-    rs = routed_series(config)
-    rows = provider_rows(payloads, mapping)
-    http_err = payloads.where(~F.col("http_status").isin(OK_STATUSES)).select(
-        "run_id", source_name("source").alias("source"), "request_id", "page",
-        F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
-        F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))).alias("error"))
-    allrows = rows.unionByName(http_err)
-    fb = _bls_series_per_run(config, payloads).select("run_id", "series_id", "used_source")
-    known = rs.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
-    direct = allrows.join(known, ["source", "request_id"]).join(fb, ["run_id", "series_id"], "left") \
+    fb = _fallback_pairs(f).select("run_id", "series_id", "used_source")
+    known = f.series.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
+    mine = f.rows.join(known, ["source", "request_id"]).join(fb, ["run_id", "series_id"], "left") \
         .where(F.col("used_source").isNull() | (F.col("used_source") == "BLS"))
-    # Switched BLS series read the FRED response requested under their own id; its failures are soft.
     switched = fb.where(F.col("used_source") == "FRED").select("run_id", "series_id")
-    fred = allrows.where((F.col("source") == "FRED") & F.col("observation_date").isNotNull()) \
+    fred = f.rows.where((F.col("source") == "FRED") & (F.col("http_error") == F.lit(False))
+                        & F.col("observation_date").isNotNull()) \
         .withColumnRenamed("request_id", "series_id").join(switched, ["run_id", "series_id"])
-    unknown = route_sources(config, payloads, mapping).where(F.col("error").startswith("unknown source: ")) \
-        .withColumn("page", F.lit(None).cast("int"))
-    cols = ["run_id", "series_id", "page", "observation_date", "value", "error"]
-    asked = payloads.select("run_id", source_name("source").alias("source"), "request_id").distinct() \
-        .join(known, ["source", "request_id"]).select("run_id", "series_id").unionByName(switched).distinct()
-    return direct.select(*cols).unionByName(fred.select(*cols)).unionByName(unknown.select(*cols)), switched, asked
+    unknown = _route(f).where(F.col("error").startswith("unknown source: ")) \
+        .withColumn("page", F.lit(None).cast("int")).withColumn("http_error", F.lit(False))
+    cols = ["run_id", "series_id", "page", "observation_date", "value", "error", "http_error"]
+    rows = mine.select(*cols).unionByName(fred.select(*cols)).unionByName(unknown.select(*cols))
+    asked = mine.where(F.col("http_error").isNull()).select("run_id", "series_id").unionByName(switched).distinct()
+    return rows.where(F.col("http_error").isNotNull()).drop("http_error"), asked
 
 
-def series_fetch_stats(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
+def fetch_stats(f: Fetched) -> DataFrame:
     """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error."""
-    rows, _, asked = _fetch_rows(config, payloads, mapping)
-    runs = pending_runs(payloads)
-    j = rows.join(F.broadcast(runs.select("run_id", "requested_start", "last_fetch")), "run_id")
+    rows, asked = series_rows(f)
+    j = rows.join(F.broadcast(f.runs.select("run_id", "requested_start", "last_fetch")), "run_id")
     has_date = F.col("observation_date").isNotNull()
     in_window = has_date & (F.col("observation_date") >= F.col("requested_start")) & \
         (F.col("observation_date") <= F.to_date("last_fetch"))
@@ -109,7 +147,7 @@ def series_fetch_stats(config: DataFrame, payloads: DataFrame, mapping: DataFram
         F.count_if(has_date).alias("rows_fetched"),
         F.count_distinct(F.when(in_window, F.col("observation_date"))).alias("rows_processed"),
         F.min(F.when(F.col("error").isNotNull(), F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error"))).alias("first_error"))
-    pairs = expected_pairs(runs.select("run_id"), routed_series(config).select("series_id"))
+    pairs = expected_pairs(f.runs.select("run_id"), f.series.select("series_id"))
     out = pairs.join(per, ["run_id", "series_id"], "left").join(
         asked.withColumn("asked", F.lit(True)), ["run_id", "series_id"], "left")
     err_text = F.coalesce(F.col("first_error.error"), F.when(F.col("asked").isNull(), F.lit("no response")))
@@ -120,3 +158,7 @@ def series_fetch_stats(config: DataFrame, payloads: DataFrame, mapping: DataFram
         F.when(err_text.isNotNull(), F.lit("error")).otherwise(F.lit("ok")).alias("outcome"),
         F.when(err_text.isNotNull(), F.concat(F.col("series_id"), F.lit(": "), err_text)).alias("error"))
 
+
+def series_fetch_stats(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per pending run and configured series: rows fetched, rows kept, outcome and error text."""
+    return fetch_stats(fetched(config, payloads, mapping))
