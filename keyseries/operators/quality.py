@@ -197,9 +197,25 @@ def run_quality_checks(config: DataFrame, catalog: DataFrame, observations: Data
         F.to_json(F.struct("pct_change")).alias("metadata"), F.col("series_id").alias("o1"), none.alias("o2"))
     table_wide = expected_pairs(runs.select("run_id"), dups.unionByName(fresh).unionByName(rapid))
     allf = missing.unionByName(no_rows).unionByName(table_wide)
-    seq = F.row_number().over(Window.partitionBy("run_id").orderBy("check_order", "o1", "o2")).cast("long")
-    return allf.select("run_id", seq.alias("seq"), "check_order", "severity", "code", "series_id", "metadata",
-                       F.col("o2").alias("finding_key"))
+    return _numbered(allf).select("run_id", "seq", "check_order", "severity", "code", "series_id", "metadata",
+                                  F.col("o2").alias("finding_key"))
+
+
+def _numbered(findings: DataFrame) -> DataFrame:
+    """Number each run's findings from 1 in (check_order, o1, o2) order without one big window.
+
+    The offset of every (run, check, o1) group comes from a running sum over per-group
+    counts (one row per group); ``row_number`` then orders rows only inside one group (one
+    series' findings of one check), so a check that yields very many findings is numbered
+    in parallel.
+    """
+    keyed = findings.withColumn("_o1", F.coalesce("o1", F.lit("")))
+    sizes = keyed.groupBy("run_id", "check_order", "_o1").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("run_id").orderBy("check_order", "_o1").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    inner = F.row_number().over(Window.partitionBy("run_id", "check_order", "_o1").orderBy("o2"))
+    out = keyed.withColumn("_inner", inner).join(offsets, ["run_id", "check_order", "_o1"])
+    return out.withColumn("seq", (F.col("_offset") + F.col("_inner")).cast("long")).drop("_o1", "_offset", "_inner")
 
 
 def quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFrame, stats: DataFrame,

@@ -28,7 +28,7 @@ def build_session(master: str = "local[*]", app_name: str = "keyseries", shuffle
                   extra: dict | None = None) -> SparkSession:
     """A session with the settings above. On a cluster, pass the cluster master."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
@@ -76,15 +76,18 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder and read it back.
 
-    Used where one computed table feeds several branches of a plan: the branches read
-    the written rows instead of recomputing them, and the lineage is cut, so a lost
-    executor re-reads files instead of replaying the whole plan.
+    Used where one computed table feeds several branches of a plan: the branches read the
+    written rows instead of recomputing them, and the lineage is cut, so a lost executor
+    re-reads files instead of replaying the whole plan. (An eager ``checkpoint()`` would
+    compute its input twice: once to count it, once to save it.)
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
