@@ -258,6 +258,19 @@ def evaluate_rules(log: DataFrame, findings: DataFrame, stats: DataFrame, observ
     return c.join(F.broadcast(r), "rule_name").select("run_id", "rule_name", "severity", "description", "timestamp")
 
 
+EVALUATE_RULES_SQL = (
+    "WITH c AS (SELECT run_id, rule_name FROM (" + ALERT_INGESTION_STATUS_SQL + ")"
+    " UNION SELECT run_id, rule_name FROM (" + ALERT_DQ_COUNT_SQL + ")"
+    " UNION SELECT run_id, rule_name FROM (" + ALERT_DATA_FRESHNESS_SQL + ")"
+    " UNION SELECT run_id, rule_name FROM (" + ALERT_MISSING_DATA_SQL + ")"
+    " UNION SELECT run_id, rule_name FROM (" + ALERT_ERROR_RATE_SQL + "))"
+    """
+SELECT c.run_id, c.rule_name, coalesce(r.severity, 'info') AS severity, coalesce(r.description, '') AS description,
+       l.run_timestamp AS timestamp
+FROM c JOIN alert_rules r ON r.name = c.rule_name JOIN ingestion_log l USING (run_id)
+""")
+
+
 # ---------------------------------------------------------------------------- cooldown
 
 def alert_cooldown(candidates: DataFrame, rules: DataFrame, history: DataFrame) -> DataFrame:

@@ -329,6 +329,17 @@ def indicator_snapshot(observations: DataFrame, catalog: DataFrame) -> DataFrame
         "series_id", "observation_date", "value", "prev_value", "delta", "yoy_pct", "avg_12m")
 
 
+INDICATOR_SNAPSHOT_SQL = (
+    "WITH lv AS (" + LATEST_VALUES_SQL.replace("ORDER BY c.tier, l.series_id", "") + "), y AS (" + YOY_CHANGE_SQL
+    + "), ra AS (" + ROLLING_AVG_SQL + ")"
+    """
+SELECT lv.series_id, lv.observation_date, lv.value, lv.prev_value, lv.delta,
+       (SELECT max(y.yoy_pct) FROM y WHERE y.series_id = lv.series_id AND y.observation_date = lv.observation_date) AS yoy_pct,
+       (SELECT max(ra.avg_12m) FROM ra WHERE ra.series_id = lv.series_id AND ra.observation_date = lv.observation_date) AS avg_12m
+FROM lv
+""")
+
+
 # ---------------------------------------------------------------------------- filters
 
 def ingest_window(observations: DataFrame, mode: str = "incremental", as_of=DEFAULT_AS_OF, end=None) -> DataFrame:

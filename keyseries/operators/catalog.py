@@ -100,6 +100,22 @@ def validate_catalog(config: DataFrame) -> DataFrame:
         "ordinal", "series_id", F.explode(reasons).alias("reason"))
 
 
+VALIDATE_CATALOG_SQL = """
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY series_id) AS id_rows FROM series_config)
+SELECT ordinal, series_id, 'missing_field' AS reason FROM c
+WHERE title IS NULL OR units IS NULL OR frequency IS NULL OR tier IS NULL
+   OR trim(title) = '' OR trim(units) = '' OR trim(frequency) = ''
+UNION ALL
+SELECT ordinal, series_id, 'unknown_source' FROM c
+WHERE source IS NOT NULL AND trim(source) <> '' AND upper(trim(source)) NOT IN ('FRED', 'BLS', 'CENSUS', 'TREASURY')
+UNION ALL
+SELECT ordinal, series_id, 'duplicate_id' FROM c WHERE id_rows > 1
+UNION ALL
+SELECT ordinal, series_id, 'bls_without_alias' FROM c
+WHERE ends_with(series_id, '_BLS') AND (source_series_id IS NULL OR trim(source_series_id) = '')
+"""
+
+
 def seed_catalog(config: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Insert configured series absent from the catalog; existing rows stay as they are.
 

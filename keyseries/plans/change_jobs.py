@@ -62,6 +62,13 @@ def revision_counts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return X.revision_counts_by_run(read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "revisions"))
 
 
+LAND_REVISIONS_SQL = """
+SELECT DISTINCT * FROM revisions
+WHERE series_id IS NOT NULL AND observation_date IS NOT NULL AND load_timestamp IS NOT NULL
+  AND series_id IN (SELECT series_id FROM series_catalog)
+"""
+
+
 def land_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read landed revision files with the fixed schema, quarantine bad rows, keep the clean batch table.
 
