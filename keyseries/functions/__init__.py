@@ -5,7 +5,6 @@ from keyseries.functions.scalars import (
     default_category,
     freshness_threshold,
     is_quota_error,
-    latest_row_key,
     month_key,
     period_to_date,
     plain_number,
@@ -19,7 +18,6 @@ __all__ = [
     "default_category",
     "freshness_threshold",
     "is_quota_error",
-    "latest_row_key",
     "month_key",
     "period_to_date",
     "plain_number",

@@ -103,14 +103,3 @@ def stable_id(*cols) -> Column:
     """A deterministic id from the given columns, safe to recompute on retries."""
     parts = [F.coalesce(_col(c).cast("string"), F.lit("␀")) for c in cols]
     return F.substring(F.sha2(F.concat_ws("␟", *parts), 256), 1, 32)
-
-
-def latest_row_key(*fields) -> Column:
-    """A struct whose maximum picks the latest row.
-
-    Struct comparison orders NULL fields lowest, so ``max(latest_row_key('load_timestamp',
-    'value'))`` keeps the greatest load time (NULL oldest), then the greater value (NULL
-    lowest). ``max`` of a struct is a mergeable aggregate: it combines map-side before the
-    shuffle, so a key repeated many times costs one row per map task.
-    """
-    return F.struct(*[_col(c) if not isinstance(c, str) else F.col(c) for c in fields])

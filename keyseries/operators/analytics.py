@@ -15,7 +15,6 @@ Design notes for scale:
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -463,7 +462,3 @@ PCT_CHANGE_SQL = ("WITH rows AS (SELECT * FROM observations WHERE starts_with(se
 EXPLORER_VIEW_SQL = ("WITH rows AS (SELECT * FROM observations WHERE (starts_with(series_id, 'YLD') "
                      "OR ends_with(series_id, '00001')) AND observation_date >= "
                      "CAST(DATE '2026-12-31' - INTERVAL 5 YEAR AS DATE)),") + _PCT_CHANGE_BODY
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -13,15 +13,6 @@ from keyseries.operators.catalog import configured_series
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
-# Check order inside one run's findings.
-CHECK_ORDER = {
-    "missing_series_data": 1,
-    "incremental_no_new_rows": 2,
-    "duplicate_observations": 3,
-    "freshness": 4,
-    "rapid_change_detected": 5,
-}
-
 RAPID_CHANGE_PCT = 100.0
 RAPID_CHANGE_MIN_BASE = 0.1
 
