@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from keyseries.functions.scalars import freshness_threshold, stable_id
 from keyseries.operators.analytics import OBS_KEY, latest_two
 from keyseries.operators.catalog import configured_series
+from keyseries.session import broadcast_if_small
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
@@ -21,10 +22,10 @@ def expected_pairs(runs: DataFrame, series: DataFrame) -> DataFrame:
     """Every (run, series) pair a run is expected to report on.
 
     The output is by definition the product of the two sets. The run side is the list of
-    runs being checked (one per schedule tick), so it is broadcast; the series side stays
-    partitioned.
+    runs being checked (one per schedule tick); it is broadcast after a size check, so the
+    series side stays partitioned and is never shuffled.
     """
-    return series.crossJoin(F.broadcast(runs))
+    return series.crossJoin(broadcast_if_small(runs))
 
 
 def check_missing_series(config: DataFrame, stats: DataFrame, log: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Routing configured series to their provider's rows, the BLS quota fallback and per-series fetch statistics.
 
 Every job here parses the landed payloads once: :func:`fetched` normalises all providers
-into one row set (data rows, provider error rows and HTTP failures), which is materialised
-in the shared checkpoint folder and then feeds routing, the fallback decision and the
-statistics.
+into one row set (data rows, provider error rows and HTTP failures), which is written once
+to the shared folder and then feeds routing, the fallback decision and the statistics.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from keyseries.functions.scalars import KNOWN_SOURCES, is_quota_error, source_name
 from keyseries.operators.catalog import configured_series, request_id
 from keyseries.operators.quality import expected_pairs
-from keyseries.session import materialize
+from keyseries.session import broadcast_if_small, materialize
 from keyseries.sources.providers import provider_rows
 
 OK_STATUSES = [200, 204]
@@ -46,7 +45,7 @@ class Fetched:
 
 
 def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetched:
-    """Normalise every provider's payloads once and keep the rows in the checkpoint folder.
+    """Normalise every provider's payloads once and keep the rows (and the run list) in the shared folder.
 
     HTTP failures (a status other than 200 or 204) become error rows of their request.
     """
@@ -62,7 +61,8 @@ def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetch
         .dropDuplicates(["run_id", "source", "request_id"])
     # ``asked`` marks each requested (run, source, request) once, so statistics can tell
     # "no rows" from "no response"; its http_error is NULL.
-    return Fetched(routed_series(config), materialize(rows.unionByName(asked)), pending_runs(payloads))
+    return Fetched(routed_series(config), materialize(rows.unionByName(asked), "fetched-rows"),
+                   materialize(pending_runs(payloads), "pending-runs"))
 
 
 def _data(f: Fetched) -> DataFrame:
@@ -139,7 +139,7 @@ def series_rows(f: Fetched) -> tuple[DataFrame, DataFrame]:
 def fetch_stats(f: Fetched) -> DataFrame:
     """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error."""
     rows, asked = series_rows(f)
-    j = rows.join(F.broadcast(f.runs.select("run_id", "requested_start", "last_fetch")), "run_id")
+    j = rows.join(broadcast_if_small(f.runs.select("run_id", "requested_start", "last_fetch")), "run_id")
     has_date = F.col("observation_date").isNotNull()
     in_window = has_date & (F.col("observation_date") >= F.col("requested_start")) & \
         (F.col("observation_date") <= F.to_date("last_fetch"))

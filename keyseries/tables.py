@@ -115,8 +115,12 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the fixed schema of ``name`` (no inference).
 
-    Projection and filters of later steps reach the Parquet scan.
+    Stored times are UTC wall-clock values, so the session settings (UTC session zone among
+    them) are applied first. Projection and filters of later steps reach the Parquet scan.
     """
+    from keyseries.session import apply_settings
+
+    apply_settings(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
