@@ -164,8 +164,8 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
     alerts = materialize(AL.alert_rows(emitted, rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
     store.append_rows(spark, store_dir, "alert_history", alerts.drop("run_id"), "alert_id")
 
-    f_counts = findings.groupBy("run_id").agg(F.count(F.lit(1)).alias("findings"),
-                                              F.count_if(F.col("severity") == "critical").alias("critical"))
+    f_counts = dq.join(runs.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("findings"), F.count_if(F.col("severity") == "critical").alias("critical"))
     a_counts = alerts.groupBy("run_id").agg(F.count(F.lit(1)).alias("alerts"))
     return log.join(runs.select("run_id"), "run_id", "left_semi").join(f_counts, "run_id", "left") \
         .join(a_counts, "run_id", "left").select(
