@@ -28,7 +28,7 @@ from keyseries.operators import quality as Q
 from keyseries.operators import runs as R
 from keyseries.operators.analytics import OBS_KEY
 from keyseries.plans import store
-from keyseries.session import broadcast_if_small, job_dir, materialize
+from keyseries.session import job_dir, materialize
 from keyseries.sources import routing as RT
 from keyseries.tables import SCHEMAS, STORED_TABLES, read_table, table_path
 
@@ -74,7 +74,7 @@ def windowed_rows(fetched: RT.Fetched, catalog: DataFrame) -> DataFrame:
     and a catalog series; repeats of a key keep the greatest value.
     """
     rows, _ = RT.series_rows(fetched)
-    j = rows.where(F.col("observation_date").isNotNull()).join(broadcast_if_small(fetched.runs), "run_id")
+    j = rows.where(F.col("observation_date").isNotNull()).join(fetched.runs, "run_id")
     inside = (F.col("observation_date") >= F.col("requested_start")) & (F.col("observation_date") <= F.to_date("last_fetch"))
     kept = j.where(inside).join(catalog.select("series_id"), "series_id", "left_semi")
     return kept.groupBy("run_id", *OBS_KEY).agg(

@@ -41,7 +41,7 @@ class Fetched:
 
     series: DataFrame   # configured series: series_id, ordinal, source, request_id
     rows: DataFrame     # run_id, source, request_id, page, observation_date, value, error, http_error
-    runs: DataFrame     # pending runs
+    runs: DataFrame     # pending runs, with a broadcast hint when their number passed the size check
 
 
 def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetched:
@@ -61,8 +61,8 @@ def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetch
         .dropDuplicates(["run_id", "source", "request_id"])
     # ``asked`` marks each requested (run, source, request) once, so statistics can tell
     # "no rows" from "no response"; its http_error is NULL.
-    return Fetched(routed_series(config), materialize(rows.unionByName(asked), "fetched-rows"),
-                   materialize(pending_runs(payloads), "pending-runs"))
+    runs = broadcast_if_small(materialize(pending_runs(payloads), "pending-runs"))
+    return Fetched(routed_series(config), materialize(rows.unionByName(asked), "fetched-rows"), runs)
 
 
 def _data(f: Fetched) -> DataFrame:
@@ -73,7 +73,7 @@ def _route(f: Fetched) -> DataFrame:
     known = f.series.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
     data = _data(f).where(~F.col("http_error")).join(known, ["source", "request_id"]).select(
         "run_id", "series_id", "observation_date", "value", "error")
-    unknown = expected_pairs(f.runs.select("run_id"), f.series.where(~F.col("source").isin(KNOWN_SOURCES))).select(
+    unknown = expected_pairs(f.runs.select("run_id"), f.series.where(~F.col("source").isin(KNOWN_SOURCES)), True).select(
         "run_id", "series_id", F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
         F.concat(F.lit("unknown source: "), F.col("source")).alias("error"))
     return data.unionByName(unknown)
@@ -94,7 +94,7 @@ def _fallback_pairs(f: Fetched) -> DataFrame:
     quota = _data(f).where((F.col("source") == "BLS") & ~F.col("http_error") & F.col("observation_date").isNull()
                            & is_quota_error(F.col("error"))).select("run_id", "request_id").distinct()
     cut = quota.join(bls.select("request_id", "ordinal"), "request_id").groupBy("run_id").agg(F.min("ordinal").alias("cut"))
-    pairs = expected_pairs(f.runs.select("run_id"), bls).join(cut, "run_id", "left")
+    pairs = expected_pairs(f.runs.select("run_id"), bls, True).join(cut, "run_id", "left")
     return pairs.withColumn("used_source", F.when(F.col("ordinal") >= F.col("cut"), F.lit("FRED")).otherwise(F.lit("BLS")))
 
 
@@ -139,7 +139,7 @@ def series_rows(f: Fetched) -> tuple[DataFrame, DataFrame]:
 def fetch_stats(f: Fetched) -> DataFrame:
     """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error."""
     rows, asked = series_rows(f)
-    j = rows.join(broadcast_if_small(f.runs.select("run_id", "requested_start", "last_fetch")), "run_id")
+    j = rows.join(f.runs.select("run_id", "requested_start", "last_fetch"), "run_id")
     has_date = F.col("observation_date").isNotNull()
     in_window = has_date & (F.col("observation_date") >= F.col("requested_start")) & \
         (F.col("observation_date") <= F.to_date("last_fetch"))
@@ -147,7 +147,7 @@ def fetch_stats(f: Fetched) -> DataFrame:
         F.count_if(has_date).alias("rows_fetched"),
         F.count_distinct(F.when(in_window, F.col("observation_date"))).alias("rows_processed"),
         F.min(F.when(F.col("error").isNotNull(), F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error"))).alias("first_error"))
-    pairs = expected_pairs(f.runs.select("run_id"), f.series.select("series_id"))
+    pairs = expected_pairs(f.runs.select("run_id"), f.series.select("series_id"), True)
     out = pairs.join(per, ["run_id", "series_id"], "left").join(
         asked.withColumn("asked", F.lit(True)), ["run_id", "series_id"], "left")
     err_text = F.coalesce(F.col("first_error.error"), F.when(F.col("asked").isNull(), F.lit("no response")))
