@@ -4,12 +4,12 @@ A document is the set of its distinct five-word shingles: ``A-Z`` lower-cased, w
 sequence if it has fewer than five words. Two documents are linked when the Jaccard similarity of their sets is 0.75
 or more; a document's component is the smallest id that links lead to.
 
-1. Each set gets a sketch of 360 coordinates. In round i every shingle is hashed to one bin and a value that grows
+1. Each set gets a sketch of 215 coordinates. In round i every shingle is hashed to one bin and a value that grows
    with i; a bin keeps its least value. After enough rounds for random filling, round i serves bin i alone, so every
    coordinate fills, however small the set. Equal coordinates estimate the similarity.
 2. Equal sets are one representative from here on, so a text copied a million times costs one row.
-3. Sixty bands of six coordinates are hashed. Sets with 75 % of their shingles in common share a band with
-   probability 1 - (1 - 0.75^6)^60, which leaves out one pair in 100,000.
+3. Forty-three bands of five coordinates are hashed. Sets with a similarity of 0.75 share a band with probability
+   1 - (1 - 0.75^5)^43, which leaves out one such pair in 100,000, and fewer of more similar ones.
 4. Sets that share bands, directly or through others, form a family. A family is compared in blocks: each pair of
    blocks is one group of bounded size, which returns a spanning forest of the exact links, never all pairs.
 5. Components of the links are the result.
@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from keyseries.llm.corpus import connected_components, map_rows, read_corpus, stage
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 75
-BANDS, BAND_SIZE = 60, 6
+BANDS, BAND_SIZE = 43, 5
 BINS = BANDS * BAND_SIZE
 #: A block of a family holds about so many documents and so many characters.
-BLOCK_DOCUMENTS, BLOCK_CHARACTERS = 200, 4_000_000
+BLOCK_DOCUMENTS, BLOCK_CHARACTERS = 400, 4_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -167,9 +167,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = stage(map_rows(documents.select("doc_id", "text"), _sketcher,
                           "doc_id long, n_shingles long, set_key binary, bands array<long>"), "sketches")
     known = rows.filter("doc_id is not null and set_key is not null")
-    copies = known.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    firsts = known.join(copies, "set_key").filter("doc_id = first").select("doc_id", "bands").dropDuplicates(["doc_id", "bands"])
-    family = stage(families(firsts), "families")
+    # Equal sets have equal bands, so any of them will do.
+    firsts = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
+    family = stage(families(firsts.select("doc_id", "bands")), "families")
 
     texts = documents.select("doc_id", "text").join(family.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id", "text"])
     texts = stage(texts, "family-texts")
@@ -181,6 +181,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                .select("component", "doc_id", "text", "block", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
     links = grouped.groupBy("component", "x", "y").applyInPandas(_verify, "a long, b long")
 
+    copies = known.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     same = known.join(copies, "set_key").filter("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     component = connected_components(links.union(same), "links").select(F.col("node").alias("doc_id"), F.col("component").alias("component_id"))
     out = rows.select("doc_id", "n_shingles").join(component, "doc_id", "left")
