@@ -171,7 +171,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     firsts = known.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     family = stage(families(firsts.select("doc_id", "bands")), "families")
 
-    texts = documents.select("doc_id", "text").join(family.withColumnRenamed("node", "doc_id"), "doc_id").dropDuplicates(["doc_id", "text"])
+    # The families are the small side at any size of corpus: hashing them spares sorting the texts.
+    members = family.withColumnRenamed("node", "doc_id").hint("shuffle_hash")
+    texts = documents.select("doc_id", "text").join(members, "doc_id").dropDuplicates(["doc_id", "text"])
     texts = stage(texts, "family-texts")
     sizes = texts.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum(F.length("text")) / BLOCK_CHARACTERS)).cast("int").alias("blocks"))
