@@ -30,8 +30,9 @@ from keyseries.llm.token_counts import byte_symbols, read_definition
 
 #: How a text is cut before merging: contractions, then letters, digits or other signs with one blank before, then blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_BYTES, CACHED_PIECES = 4096, 400_000
+CHUNK_BYTES, CACHED_PIECES = 4096, 1_000_000
 NEVER = 1 << 60
+BYTES = [bytes([b]) for b in range(256)]
 
 
 class Transducer:
@@ -68,7 +69,7 @@ class Transducer:
 
     def merge(self, data: bytes) -> list[bytes]:
         """Tokens of a short byte string: the merge of lowest rank goes first, the leftmost one on ties."""
-        parts = [data[i:i + 1] for i in range(len(data))]
+        parts = list(map(BYTES.__getitem__, data))
         if len(parts) > 100:
             return self._merge_long(parts)
         rank = self.ranks.get

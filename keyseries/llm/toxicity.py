@@ -32,7 +32,7 @@ from keyseries.session import make_importable
 
 WORD = re.compile(r"[^\W_]+")
 #: Labelled documents of each class to learn from.
-SAMPLE_PER_CLASS = 4000
+SAMPLE_PER_CLASS = 2500
 #: Shortest stem, shortest term that is matched with an error, words on each side of a match that form its context.
 STEM, FUZZY, REACH = 4, 5, 6
 QUOTED, MISSPELLED, ADDRESSED = 1 / 3, 0.7, 1.3
