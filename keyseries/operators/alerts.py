@@ -33,7 +33,7 @@ def enabled_rules(rules: DataFrame, kind: str | None = None) -> DataFrame:
     return r.select(
         F.col("name").alias("rule_name"),
         F.coalesce("severity", F.lit("info")).alias("severity"),
-        F.coalesce("description", F.lit("")).alias("description"),
+        "description",
         F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)).alias("cooldown_hours"),
         F.col("condition.type").alias("kind"),
         F.col("condition.statuses").alias("statuses"),
@@ -46,8 +46,8 @@ def enabled_rules(rules: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def _each_rule(runs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every (run, rule) pair: the rule side is fixed configuration, broadcast to the runs."""
-    return runs.crossJoin(F.broadcast(rules))
+    """Every (run, rule) pair: the rule side is fixed configuration."""
+    return runs.crossJoin(rules)
 
 
 def _compare(left: Column, op: Column, right: Column, allowed=(">=", ">", "=")) -> Column:
@@ -66,7 +66,7 @@ def _compare(left: Column, op: Column, right: Column, allowed=(">=", ">", "="))
 def alert_ingestion_status(log: DataFrame, rules: DataFrame) -> DataFrame:
     """A candidate per (run, rule) whose status is in the rule's status list (an equi-join on status)."""
     r = enabled_rules(rules, "ingestion_status").select("rule_name", "severity", F.explode("statuses").alias("status"))
-    return log.select("run_id", "run_timestamp", "status").join(F.broadcast(r), "status") \
+    return log.select("run_id", "run_timestamp", "status").join(r, "status") \
         .select("run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp")).distinct()
 
 
@@ -77,20 +77,14 @@ FROM ingestion_log l JOIN alert_rules r
 """
 
 
-def _severity_counts_long(log: DataFrame, findings: DataFrame) -> DataFrame:
-    counts = findings.groupBy("run_id", "severity").agg(F.count(F.lit(1)).alias("count"))
-    sev = F.explode(F.array(*[F.lit(s) for s in SEVERITIES])).alias("severity")
-    runs = log.select("run_id", "run_timestamp", sev)
-    return runs.join(counts, ["run_id", "severity"], "left").withColumn("count", F.coalesce("count", F.lit(0)).cast("long"))
-
-
 def alert_dq_count(log: DataFrame, findings: DataFrame, rules: DataFrame) -> DataFrame:
     """Fire when a run's count of one severity meets the rule's threshold by '>=', '>' or '='."""
     r = enabled_rules(rules, "dq_count").select(
         "rule_name", "severity", F.coalesce("cond_severity", F.lit("critical")).alias("count_severity"),
         F.coalesce("operator", F.lit(">=")).alias("op"), F.coalesce("threshold", F.lit(1.0)).alias("thr"))
-    counts = _severity_counts_long(log, findings).withColumnRenamed("severity", "count_severity")
-    j = counts.join(F.broadcast(r), "count_severity")
+    counts = findings.groupBy("run_id", F.col("severity").alias("count_severity")).agg(F.count(F.lit(1)).alias("found"))
+    j = _each_rule(log.select("run_id", "run_timestamp"), r).join(counts, ["run_id", "count_severity"], "left") \
+        .withColumn("count", F.coalesce("found", F.lit(0)).cast("long"))
     return j.where(_compare(F.col("count"), F.col("op"), F.col("thr"))).select(
         "run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp"), "count")
 
@@ -133,7 +127,7 @@ def _probe_counts(per_date: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe (run, rule, kind, cut): series with last_date < cut (and, for missing data,
     series without rows), their number and the first five ids in id order."""
     before = (F.col("last_date") < F.col("cut")) | (F.col("last_date").isNull() & (F.col("kind") == "missing_data"))
-    j = probes.join(F.broadcast(per_date), before)
+    j = probes.join(per_date, before)
     keys = probes.columns
     agg = j.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.flatten(F.collect_list("ids")).alias("ids"))
     return agg.select(*keys, "n", F.slice(F.array_sort("ids"), 1, LIST_LIMIT).alias("first_ids"))
@@ -255,7 +249,7 @@ def evaluate_rules(log: DataFrame, findings: DataFrame, stats: DataFrame, observ
     """Apply every enabled rule to every logged run; unknown condition types never fire."""
     c = candidate_alerts(log, findings, stats, observations, catalog, rules).select(*CANDIDATE_COLUMNS).distinct()
     r = enabled_rules(rules).select("rule_name", "severity", "description")
-    return c.join(F.broadcast(r), "rule_name").select("run_id", "rule_name", "severity", "description", "timestamp")
+    return c.join(r, "rule_name").select("run_id", "rule_name", "severity", "description", "timestamp")
 
 
 EVALUATE_RULES_SQL = (
@@ -265,7 +259,7 @@ EVALUATE_RULES_SQL = (
     " UNION SELECT run_id, rule_name FROM (" + ALERT_MISSING_DATA_SQL + ")"
     " UNION SELECT run_id, rule_name FROM (" + ALERT_ERROR_RATE_SQL + "))"
     """
-SELECT c.run_id, c.rule_name, coalesce(r.severity, 'info') AS severity, coalesce(r.description, '') AS description,
+SELECT c.run_id, c.rule_name, coalesce(r.severity, 'info') AS severity, r.description,
        l.run_timestamp AS timestamp
 FROM c JOIN alert_rules r ON r.name = c.rule_name JOIN ingestion_log l USING (run_id)
 """)
@@ -286,7 +280,7 @@ def alert_cooldown(candidates: DataFrame, rules: DataFrame, history: DataFrame)
     last = history.groupBy("rule_name").agg(F.max("timestamp").alias("last_alert"))
     per_rule = candidates.groupBy("rule_name").agg(
         F.array_sort(F.collect_list(F.struct(F.unix_micros("timestamp").alias("t"), "run_id", "timestamp"))).alias("cands"))
-    j = per_rule.join(F.broadcast(cool), "rule_name", "left").join(last, "rule_name", "left") \
+    j = per_rule.join(cool, "rule_name", "left").join(last, "rule_name", "left") \
         .withColumn("gap", (F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)) * 3600 * 1000000).cast("long"))
     init = F.struct(F.unix_micros("last_alert").alias("last"),
                     F.array().cast("array<struct<t:bigint,run_id:string,timestamp:timestamp>>").alias("out"))
@@ -304,7 +298,7 @@ def alert_cooldown(candidates: DataFrame, rules: DataFrame, history: DataFrame)
 def alert_rows(emitted: DataFrame, rules: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Emitted alerts in the stored alert_history schema, with deterministic ids."""
     r = enabled_rules(rules).select("rule_name", "severity", "description")
-    e = emitted.join(F.broadcast(r), "rule_name", "left")
+    e = emitted.join(r, "rule_name", "left")
     if details is not None:
         e = e.join(details.select("run_id", "rule_name", "details"), ["run_id", "rule_name"], "left")
     else:
@@ -364,7 +358,7 @@ def digest_top_alerts(history: DataFrame) -> DataFrame:
     caps = F.create_map(*[x for s, c in DIGEST_CAPS.items() for x in (F.lit(s), F.lit(c))])
     h = history.where(F.col("severity").isin(list(DIGEST_CAPS))).withColumn("day", F.to_date("timestamp"))
     w = Window.partitionBy("day", "severity").orderBy("timestamp", "alert_id")
-    top = h.withColumn("position", F.row_number().over(w)).where(F.col("position") <= 10)
+    top = h.withColumn("position", F.row_number().over(w)).where(F.col("position") <= max(DIGEST_CAPS.values()))
     top = top.where(F.col("position") <= caps[F.col("severity")])
     counts = h.groupBy("day", "severity").agg(F.count(F.lit(1)).alias("n"))
     return top.join(counts, ["day", "severity"]).select(
@@ -398,7 +392,8 @@ SELECT t.day, t.severity, t.position, t.alert_id, d.total FROM t JOIN d USING (d
 
 
 def _since(as_of, days: int) -> Column:
-    base = F.lit(as_of).cast("timestamp") if not isinstance(as_of, Column) else as_of
+    # As text, the time is read in the session's zone; a datetime literal would be read in the driver's own.
+    base = F.lit(str(as_of)).cast("timestamp") if not isinstance(as_of, Column) else as_of
     return base - F.make_dt_interval(F.lit(days))
 
 

@@ -154,6 +154,13 @@ FROM fresh
 """
 
 
+SEED_COUNTS_SQL = "WITH " + _CONFIGURED_SQL + """
+SELECT count(*) FILTER (WHERE series_id NOT IN (SELECT series_id FROM series_catalog)) AS inserted,
+       count(*) FILTER (WHERE series_id IN (SELECT series_id FROM series_catalog)) AS skipped
+FROM configured WHERE title IS NOT NULL AND units IS NOT NULL AND frequency IS NOT NULL AND tier IS NOT NULL
+"""
+
+
 def filter_catalog(catalog: DataFrame, source="bls", tier=None, series_id=None) -> DataFrame:
     """Catalog rows by source (any case, trimmed), tier and id, each with a display label."""
     out = catalog

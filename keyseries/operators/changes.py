@@ -41,6 +41,32 @@ SELECT batch_id, series_id, observation_date, value, load_timestamp, copies FROM
 """
 
 
+def series_revision_history(revisions: DataFrame) -> DataFrame:
+    """Per key: how often it arrived, how often its value changed, and by how much in all and at most."""
+    order = F.struct("load_timestamp", "batch_id")
+    w = Window.partitionBy(*OBS_KEY).orderBy("load_timestamp", "batch_id")
+    rows = dedupe_revisions(revisions).withColumn("before", F.lag("value").over(w)).withColumn("n", F.row_number().over(w))
+    first, last = F.min_by("value", order), F.max_by("value", order)
+    return rows.groupBy(*OBS_KEY).agg(
+        F.count(F.lit(1)).alias("arrivals"),
+        F.count_if((F.col("n") > 1) & ~F.col("value").eqNullSafe(F.col("before"))).alias("revisions"),
+        first.alias("first_value"), last.alias("last_value"), (last - first).alias("net_change"),
+        F.max(F.abs(F.col("value") - F.col("before"))).alias("largest_change"))
+
+
+SERIES_REVISION_HISTORY_SQL = "WITH d AS (" + DEDUPE_REVISIONS_SQL + """),
+o AS (SELECT *, lag(value) OVER w AS before, row_number() OVER w AS n,
+             row_number() OVER (PARTITION BY series_id, observation_date ORDER BY load_timestamp DESC, batch_id DESC) AS back
+      FROM d WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY load_timestamp, batch_id))
+SELECT series_id, observation_date, count(*) AS arrivals,
+       count(*) FILTER (WHERE n > 1 AND value IS DISTINCT FROM before) AS revisions,
+       max(value) FILTER (WHERE n = 1) AS first_value, max(value) FILTER (WHERE back = 1) AS last_value,
+       max(value) FILTER (WHERE back = 1) - max(value) FILTER (WHERE n = 1) AS net_change,
+       max(abs(value - before)) AS largest_change
+FROM o GROUP BY series_id, observation_date
+"""
+
+
 def latest_batch_id(revisions: DataFrame) -> DataFrame:
     return revisions.agg(F.max("batch_id").alias("batch_id"))
 

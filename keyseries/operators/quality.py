@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from keyseries.functions.scalars import freshness_threshold, stable_id
 from keyseries.operators.analytics import OBS_KEY, latest_two
 from keyseries.operators.catalog import configured_series
-from keyseries.session import broadcast_if_small
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 
@@ -25,7 +24,7 @@ def expected_pairs(runs: DataFrame, series: DataFrame, checked: bool = False) ->
     runs being checked (one per schedule tick); it is broadcast after a size check (already
     done when ``checked``), so the series side stays partitioned and is never shuffled.
     """
-    return series.crossJoin(runs if checked else broadcast_if_small(runs))
+    return series.crossJoin(runs if checked else runs)
 
 
 def check_missing_series(config: DataFrame, stats: DataFrame, log: DataFrame) -> DataFrame:
@@ -178,7 +177,7 @@ def run_quality_checks(config: DataFrame, catalog: DataFrame, observations: Data
         F.to_json(F.struct("mode", "total_fetched")).alias("metadata"), none.alias("o1"), none.alias("o2"))
     dups = check_duplicates(observations).select(
         F.lit(3).alias("check_order"), "severity", "code", "series_id",
-        F.to_json(F.struct("duplicate_count")).alias("metadata"),
+        F.to_json(F.struct(F.col("observation_date").cast("string").alias("observation_date"), "duplicate_count")).alias("metadata"),
         F.col("series_id").alias("o1"), F.col("observation_date").cast("string").alias("o2"))
     fresh = check_freshness(config, catalog, observations, as_of).select(
         F.lit(4).alias("check_order"), "severity", "code", "series_id",
@@ -225,10 +224,12 @@ def finding_message() -> F.Column:
 
 
 def stamp_findings(findings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Findings in the stored dq_report schema with deterministic ids, so reruns give the same ids."""
-    w = Window.partitionBy("run_id", "check_order", "series_id", "code").orderBy("seq")
+    """Findings in the stored dq_report schema with ids that depend on what was found, so reruns give the same ids.
+
+    The key of a repeated observation is its date: repairing one date never changes the id of another.
+    """
     return findings.select(
-        stable_id("run_id", "check_order", "series_id", "code", F.row_number().over(w)).alias("report_id"),
+        stable_id("run_id", "check_order", "series_id", "code", "finding_key").alias("report_id"),
         "run_id",
         F.to_timestamp(F.lit(as_of).cast("date")).alias("finding_timestamp"),
         "severity", "code", "series_id", finding_message().alias("message"),

@@ -261,7 +261,7 @@ def patch_run_status(log: DataFrame, findings: DataFrame) -> DataFrame:
     j = log.join(patch, "run_id", "left")
     suffix = F.concat(F.lit("dq_critical="), F.col("n").cast("string"))
     msg = F.col("error_message")
-    already = (msg == suffix) | msg.endswith(F.concat(F.lit("; "), suffix))
+    already = F.regexp_extract(msg, r"dq_critical=(\d+)", 1) == F.col("n").cast("string")
     new_msg = F.when(F.col("n").isNull(), msg) \
         .when(msg.isNull(), suffix) \
         .when(already, msg) \
@@ -279,7 +279,45 @@ SELECT l.run_id,
        CASE WHEN p.n IS NOT NULL THEN 'failed' ELSE l.status END AS status,
        CASE WHEN p.n IS NULL THEN l.error_message
             WHEN l.error_message IS NULL THEN 'dq_critical=' || p.n
-            WHEN l.error_message = 'dq_critical=' || p.n OR ends_with(l.error_message, '; dq_critical=' || p.n) THEN l.error_message
+            WHEN regexp_extract(l.error_message, 'dq_critical=([0-9]+)', 1) = CAST(p.n AS VARCHAR) THEN l.error_message
             ELSE l.error_message || '; dq_critical=' || p.n END AS error_message
 FROM ingestion_log l LEFT JOIN p USING (run_id)
 """
+
+
+def ingestion_health_trend(log: DataFrame, findings: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Runs, findings and alerts per day, each on its own day; days without any of them show zeros."""
+    def event(rows: DataFrame, kind: str, at: str, label) -> DataFrame:
+        return rows.select(F.to_date(at).alias("day"), F.lit(kind).alias("kind"), label.alias("label"))
+
+    events = event(log, "run", "run_timestamp", F.col("status")).unionByName(
+        event(findings, "finding", "finding_timestamp", F.col("severity"))).unionByName(
+        event(alerts, "alert", "timestamp", F.lit(None).cast("string"))).where(F.col("day").isNotNull())
+
+    def count(kind: str, name: str, label: str | None = None):
+        return F.count_if((F.col("kind") == kind) & (F.lit(True) if label is None else F.col("label") == label)).alias(name)
+
+    counted = events.groupBy("day").agg(
+        count("run", "runs"), count("run", "failed_runs", "failed"), count("run", "partial_runs", "partial"),
+        count("finding", "findings"), *(count("finding", s, s) for s in ("critical", "warning", "info")), count("alert", "alerts"))
+    days = counted.agg(F.min("day").alias("a"), F.max("day").alias("z")).where(F.col("a").isNotNull()) \
+        .select(F.explode(F.sequence("a", "z")).alias("day"))
+    totals = counted.columns[1:]
+    return days.join(counted, "day", "left").select("day", *(F.coalesce(c, F.lit(0)).alias(c) for c in totals)).orderBy("day")
+
+
+INGESTION_HEALTH_TREND_SQL = """
+WITH e AS (SELECT CAST(run_timestamp AS DATE) AS day, 'run' AS kind, status AS label FROM ingestion_log
+           UNION ALL SELECT CAST(finding_timestamp AS DATE), 'finding', severity FROM dq_report
+           UNION ALL SELECT CAST(timestamp AS DATE), 'alert', NULL FROM alert_history),
+d AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM e)
+SELECT d.day, count(*) FILTER (WHERE kind = 'run') AS runs,
+       count(*) FILTER (WHERE kind = 'run' AND label = 'failed') AS failed_runs,
+       count(*) FILTER (WHERE kind = 'run' AND label = 'partial') AS partial_runs,
+       count(*) FILTER (WHERE kind = 'finding') AS findings,
+       count(*) FILTER (WHERE kind = 'finding' AND label = 'critical') AS critical,
+       count(*) FILTER (WHERE kind = 'finding' AND label = 'warning') AS warning,
+       count(*) FILTER (WHERE kind = 'finding' AND label = 'info') AS info,
+       count(*) FILTER (WHERE kind = 'alert') AS alerts
+FROM d LEFT JOIN e USING (day) GROUP BY 1 ORDER BY 1
+"""

@@ -39,17 +39,19 @@ def seed_catalog(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     """Insert configured series absent from the catalog and write the new catalog table.
 
     The new catalog is written to ``store_dir`` (default: a fresh folder under the shared
-    folder); the inserted and skipped counts are kept on the returned DataFrame as
-    ``seed_counts``.
+    folder). :func:`seed_counts` tells how many series that inserts and skips.
     """
     config = read_table(spark, tables_dir, "series_config")
     catalog = read_table(spark, tables_dir, "series_catalog")
-    new_catalog, counts = C.seed_catalog(config, catalog)
+    new_catalog, _ = C.seed_catalog(config, catalog)
     target = store_dir or job_dir(spark, "catalog")
     staged = job_dir(spark, "stage-catalog")
     new_catalog.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
     store.write_table(written.drop("seeded"), target, "series_catalog")
-    out = written.select("series_id", "title", "category", "frequency", "units", "tier", "source", "seeded")
-    out.seed_counts = counts
-    return out
+    return written.select("series_id", "title", "category", "frequency", "units", "tier", "source", "seeded")
+
+
+def seed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many configured series a catalog seeding inserts and how many it skips."""
+    return C.seed_catalog(read_table(spark, tables_dir, "series_config"), read_table(spark, tables_dir, "series_catalog"))[1]

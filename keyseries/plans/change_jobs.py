@@ -57,6 +57,11 @@ def apply_revision_log(spark: SparkSession, tables_dir: str, store_path: str | N
     return X.reduce_observations(store.read_observations(spark, path))
 
 
+def series_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per observation key, how often the provider revised it and by how much."""
+    return X.series_revision_history(read_table(spark, tables_dir, "revisions"))
+
+
 def revision_counts_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per revision batch: keys inserted, updated and changed."""
     return X.revision_counts_by_run(read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "revisions"))

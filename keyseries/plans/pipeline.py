@@ -27,6 +27,7 @@ from keyseries.operators import catalog as C
 from keyseries.operators import quality as Q
 from keyseries.operators import runs as R
 from keyseries.operators.analytics import OBS_KEY
+from keyseries.operators.quality import valid_observations
 from keyseries.plans import store
 from keyseries.session import job_dir, materialize
 from keyseries.sources import routing as RT
@@ -40,7 +41,8 @@ OBS_STORE = "observations_by_year"
 def prepare_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> str:
     """A store holding the stored tables of ``tables_dir``: copied once, then changed in place.
 
-    Observations are kept partitioned by year under ``observations_by_year``.
+    Observations are kept partitioned by year under ``observations_by_year``. Only valid ones are
+    copied: a catalog series, a date, and one row per key.
     """
     target = store_dir or job_dir(spark, "store")
     for name in STORED_TABLES:
@@ -50,6 +52,8 @@ def prepare_store(spark: SparkSession, tables_dir: str, store_dir: str | None =
                 src = table_path(tables_dir, name)
                 obs = read_table(spark, tables_dir, name) if store.table_exists(spark, src) \
                     else spark.createDataFrame([], SCHEMAS[name])
+                if store.table_exists(spark, table_path(tables_dir, "series_catalog")):
+                    obs = valid_observations(obs, read_table(spark, tables_dir, "series_catalog"))
                 store.store_observations(obs, path)
         elif not store.table_exists(spark, table_path(target, name)):
             src = table_path(tables_dir, name)

@@ -94,3 +94,8 @@ def patch_run_status(spark: SparkSession, tables_dir: str, store_dir: str | None
     patched = R.patch_run_status(_log(spark, tables_dir), _dq(spark, tables_dir))
     after = store.replace_table(spark, target, "ingestion_log", patched)
     return after.select("run_id", "status", "error_message")
+
+
+def ingestion_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, findings and alerts per day, for the health dashboard."""
+    return R.ingestion_health_trend(*(read_table(spark, tables_dir, n) for n in ("ingestion_log", "dq_report", "alert_history")))

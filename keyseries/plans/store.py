@@ -3,8 +3,12 @@
 Observations are stored partitioned by ``year`` of observation_date. A change computes the
 new rows of the touched years only, stages them in a fresh folder, then replaces exactly
 those year partitions with dynamic partition overwrite. Other years are never read or
-written. The staged copy makes a failed replace retryable; this assumes one writer per
-table.
+written.
+
+A replace can stop half-way, when Spark has dropped the old files and not yet put the new
+ones in place. So a journal beside the table notes each complete staged copy before it is
+published and again afterwards, and every change first publishes what an earlier run left
+unfinished. This assumes one writer per table.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from keyseries.session import job_dir
 from keyseries.tables import SCHEMAS, STORED_TABLES, conform, empty_table, table_path
@@ -23,7 +28,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -52,11 +59,37 @@ def append_rows(spark: SparkSession, store_dir: str, name: str, rows: DataFrame,
     return read_stored(spark, store_dir, name)
 
 
+def _note(spark: SparkSession, path: str, staged: str, event: str) -> None:
+    row = spark.createDataFrame([(staged, event)], "staged string, event string").withColumn("at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(f"{path}.journal")
+
+
+def _publish(spark: SparkSession, path: str, staged: str) -> None:
+    """Replace the table, or the years of it that the staged copy holds, and note that it is done."""
+    rows = spark.read.parquet(staged)
+    writer = rows.write.mode("overwrite")
+    if YEAR in rows.columns:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(YEAR)
+    writer.parquet(path)
+    _note(spark, path, staged, "published")
+
+
+def finish_publishing(spark: SparkSession, path: str) -> None:
+    """Publish the staged copies that an interrupted run has noted but not published, oldest first."""
+    if table_exists(spark, f"{path}.journal"):
+        notes = spark.read.parquet(f"{path}.journal").groupBy("staged").agg(
+            F.min("at").alias("at"), F.count_if(F.col("event") == "published").alias("done"))
+        for row in notes.where("done = 0").orderBy("at").collect():
+            _publish(spark, path, row.staged)
+
+
 def replace_table(spark: SparkSession, store_dir: str, name: str, new_table: DataFrame) -> DataFrame:
     """Replace a small table with a new version computed from it: staged first, then moved in."""
     staged = job_dir(spark, f"stage-{name}")
     conform(new_table, SCHEMAS[name]).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(table_path(store_dir, name))
+    path = table_path(store_dir, name)
+    _note(spark, path, staged, "staged")
+    _publish(spark, path, staged)
     return read_stored(spark, store_dir, name)
 
 
@@ -69,7 +102,7 @@ def with_year(df: DataFrame) -> DataFrame:
 def store_observations(observations: DataFrame, path: str) -> str:
     """Write observations partitioned by year, sorted within files by key for Parquet statistics."""
     with_year(observations).repartition(YEAR, "series_id").sortWithinPartitions("series_id", "observation_date") \
-        .write.mode("overwrite").partitionBy(YEAR).parquet(path)
+        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(YEAR).parquet(path)
     return path
 
 
@@ -91,8 +124,8 @@ def rewrite_years(spark: SparkSession, path: str, merged: DataFrame) -> None:
     staged = job_dir(spark, "stage-observations")
     with_year(merged).repartition(YEAR, "series_id").sortWithinPartitions("series_id", "observation_date") \
         .write.mode("overwrite").partitionBy(YEAR).parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(YEAR).parquet(path)
+    _note(spark, path, staged, "staged")
+    _publish(spark, path, staged)
 
 
 def apply_change(spark: SparkSession, path: str, change: DataFrame, merge, extra=()) -> None:
@@ -100,6 +133,7 @@ def apply_change(spark: SparkSession, path: str, change: DataFrame, merge, extra
 
     ``merge(stored_rows_of_those_years, change)`` returns the new rows of those years.
     """
+    finish_publishing(spark, path)
     years = touched_years(change)
     if not years:
         return
@@ -122,7 +156,7 @@ def init_store(spark: SparkSession, store_dir: str) -> DataFrame:
         path = table_path(store_dir, name)
         existed = table_exists(spark, path)
         if not existed:
-            empty_table(spark, name).write.mode("overwrite").parquet(path)
+            empty_table(spark, name).write.mode("errorifexists").parquet(path)
         rows.append((name, existed))
     views.register_views(spark, store_dir)
     status = spark.createDataFrame(rows, "table_name string, existed boolean")
@@ -139,28 +173,37 @@ def init_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
 # CSV settings for exact round trips: RFC 4180 quoting (quotes doubled), NULL written as
 # \N so that it stays distinct from empty text (written as ""), records may span lines,
-# timestamps keep microseconds.
+# blanks at either end stay, timestamps keep microseconds. Text that starts with a backslash
+# gets a second one, so no text reads as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "\\N",
     "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select([change(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name) for f in df.schema])
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a CSV folder with a header; NULL and empty text stay distinct, text may hold quotes and newlines."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    marked = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    marked.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with a fixed schema (no inference)."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return _each_text(rows, lambda c: F.when(c.startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def export_json(df: DataFrame, path: str) -> str:

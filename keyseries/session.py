@@ -14,13 +14,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, AQE for runtime re-planning and
-# skew splitting, and dynamic partition overwrite so rewrites touch only changed years.
+# skew splitting.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -76,20 +75,6 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """Hint a broadcast only after checking the row count; above ``max_rows`` the join stays partitioned.
-
-    Meant for small dimension-like inputs (lists of runs): the count is one short job over
-    an already small table.
-    """
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet to a fresh folder under the shared folder and read it back.
 

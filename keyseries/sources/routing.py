@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keyseries.functions.scalars import KNOWN_SOURCES, is_quota_error, source_name
 from keyseries.operators.catalog import configured_series, request_id
 from keyseries.operators.quality import expected_pairs
-from keyseries.session import broadcast_if_small, materialize
+from keyseries.session import materialize
 from keyseries.sources.providers import provider_rows
 
 OK_STATUSES = [200, 204]
@@ -61,7 +61,7 @@ def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetch
         .dropDuplicates(["run_id", "source", "request_id"])
     # ``asked`` marks each requested (run, source, request) once, so statistics can tell
     # "no rows" from "no response"; its http_error is NULL.
-    runs = broadcast_if_small(materialize(pending_runs(payloads), "pending-runs"))
+    runs = materialize(pending_runs(payloads), "pending-runs")
     return Fetched(routed_series(config), materialize(rows.unionByName(asked), "fetched-rows"), runs)
 
 

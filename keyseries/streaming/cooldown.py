@@ -47,7 +47,7 @@ def _cooldown_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
 def cooldown_stream(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     """The streaming cooldown plan: candidates (alert_id, rule_name, timestamp) joined to rule cooldowns."""
     cool = rules.select(F.col("name").alias("rule_name"), "cooldown_hours")
-    c = candidates.join(F.broadcast(cool), "rule_name", "left").select(
+    c = candidates.join(cool, "rule_name", "left").select(
         "alert_id", "rule_name", "timestamp",
         F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)).alias("cooldown_hours"))
     return c.groupBy("rule_name").applyInPandasWithState(

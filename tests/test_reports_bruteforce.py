@@ -30,7 +30,7 @@ def _expected_findings(tables_dir, run_id, mode):
             rows = [(run_id, "warning", "incremental_no_new_rows", None, 0)] if fetched == 0 else []
         out += [(2, r[1], r[2], None, {"mode": mode, "total_fetched": r[4]}) for r in rows]
     for r in con.execute(Q.CHECK_DUPLICATES_SQL).fetchall():
-        out.append((3, r[2], r[3], r[0], {"duplicate_count": r[4]}))
+        out.append((3, r[2], r[3], r[0], {"observation_date": str(r[1]), "duplicate_count": r[4]}))
     for r in con.execute(Q.CHECK_FRESHNESS_SQL).fetchall():
         meta = {"frequency": r[3]}
         if r[4] is not None:
