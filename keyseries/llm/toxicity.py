@@ -39,7 +39,7 @@ QUOTED, MISSPELLED, ADDRESSED = 1 / 3, 0.7, 1.3
 REPORTING = frozenset("said says called calls wrote quote quoted reported dijo llamó sagte nannte schrieb zitat dit appelé écrit".split())
 ADDRESS = frozenset("you your du dich dein euch tu toi vous tes eres usted ustedes".split())
 QUOTES = re.compile(r"[\"“”„«»]")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Score from which a text counts as toxic.
 TOXIC = 0.5
 
@@ -171,18 +171,13 @@ class ToxicityModel:
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     """The lexicon, and a logistic model over the evidence; None unless both classes were seen.
 
-    Evidence is measured on the half of the sample that its lexicon was not learned from. The lexicon in use comes
-    from the whole sample.
+    The sample must be in random order. Evidence is measured on one half of the sample, with a lexicon learned from the other half. The lexicon in use
+    comes from the whole sample.
     """
     if {label for _, label in sample} != {0, 1}:
         return None
-    halves = sample[::2], sample[1::2]
-    rows, truth = [], []
-    for learned, measured in (halves, halves[::-1]):
-        lexicon = learn_lexicon(learned)
-        rows += [evidence(text, lexicon) for text, _ in measured]
-        truth += [label for _, label in measured]
-    x, y = np.array(rows), np.array(truth)
+    lexicon, measured = learn_lexicon(sample[::2]), sample[1::2]
+    x, y = np.array([evidence(text, lexicon) for text, _ in measured]), np.array([label for _, label in measured])
     weights, ridge = np.zeros(x.shape[1]), 0.05 * np.eye(x.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
