@@ -30,7 +30,7 @@ from keyseries.llm.token_counts import byte_symbols, read_definition
 
 #: How a text is cut before merging: contractions, then letters, digits or other signs with one blank before, then blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_BYTES, CACHED_PIECES = 4096, 1_000_000
+CHUNK_BYTES, CACHED_PIECES = 4096, 400_000
 NEVER = 1 << 60
 BYTES = [bytes([b]) for b in range(256)]
 
@@ -40,7 +40,7 @@ class Transducer:
         spec = json.loads(definition)
         code = {c: b for b, c in enumerate(byte_symbols())}
         self.bytes_of = {i: bytes(code[c] for c in token) for token, i in spec["model"]["vocab"].items()}
-        self.id_of = {b: i for i, b in self.bytes_of.items()}
+        self.code_of = {b: i.to_bytes(4, "little") for i, b in self.bytes_of.items()}
         merges = [tuple(bytes(code[c] for c in part) for part in m) for m in spec["model"]["merges"]]
         self.ranks = {m: i for i, m in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -124,8 +124,10 @@ class Transducer:
         found = self.known.get(piece)
         if found is None:
             data = piece.encode()
-            tokens = self.stream(data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
-            found = b"".join(self.id_of[t].to_bytes(4, "little") for t in tokens)
+            # A piece that fits into the lookahead is stable as a whole.
+            short = len(data) <= self.lookahead
+            tokens = self.merge(data) if short else self.stream(data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
+            found = b"".join(map(self.code_of.__getitem__, tokens))
             if len(piece) <= 64:
                 if len(self.known) > CACHED_PIECES:
                     self.known.clear()

@@ -171,8 +171,8 @@ class ToxicityModel:
 def fit_toxicity(sample: list[tuple[str, int]]) -> ToxicityModel | None:
     """The lexicon, and a logistic model over the evidence; None unless both classes were seen.
 
-    The sample must be in random order. Evidence is measured on one half of the sample, with a lexicon learned from the other half. The lexicon in use
-    comes from the whole sample.
+    The sample must be in random order. Evidence is measured on one half of it, with a lexicon learned from the other
+    half. The lexicon in use comes from the whole sample.
     """
     if {label for _, label in sample} != {0, 1}:
         return None
