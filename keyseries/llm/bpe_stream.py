@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import codecs
 import hashlib
-import heapq
 import json
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -26,13 +25,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from keyseries.llm.corpus import map_rows, read_corpus
-from keyseries.llm.token_counts import byte_symbols, read_definition
+from keyseries.llm.token_counts import Agreement, byte_symbols, read_definition
 
 #: How a text is cut before merging: contractions, then letters, digits or other signs with one blank before, then blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_BYTES, CACHED_PIECES = 4096, 400_000
-NEVER = 1 << 60
-BYTES = [bytes([b]) for b in range(256)]
+WORD_START = re.compile(r"(?= \S)")
+CHUNK_BYTES, CACHED_WORDS = 4096, 600_000
+#: The longest token is looked up by so many first bytes, which spares trying lengths that no token has.
+HEAD = 4
 
 
 class Transducer:
@@ -40,15 +40,20 @@ class Transducer:
         spec = json.loads(definition)
         code = {c: b for b, c in enumerate(byte_symbols())}
         self.bytes_of = {i: bytes(code[c] for c in token) for token, i in spec["model"]["vocab"].items()}
-        self.code_of = {b: i.to_bytes(4, "little") for i, b in self.bytes_of.items()}
         merges = [tuple(bytes(code[c] for c in part) for part in m) for m in spec["model"]["merges"]]
-        self.ranks = {m: i for i, m in enumerate(merges)}
+        self.agree = Agreement({m: i for i, m in enumerate(merges)})
+        # A token whose parts never meet, because earlier merges take them apart, occurs in no text.
+        self.code_of = {b: i.to_bytes(4, "little") for i, b in self.bytes_of.items()
+                        if b not in self.agree.made or self.agree.undone(*(m := self.agree.made[b]), self.agree.ranks[m])}
+        self.longest: dict[bytes, int] = {}
+        for token in self.code_of:
+            self.longest[token[:HEAD]] = max(len(token), self.longest.get(token[:HEAD], 0))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.marks = re.compile("(" + ("|".join(map(re.escape, self.special)) or r"(?!)") + ")")
         self.pieces = regex.compile(PIECES)
         self.lookahead = self.sufficient_lookahead(merges)
-        self.known: dict[str, bytes] = {}
+        self.known = EncodedWords(self)
 
     @staticmethod
     def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -68,40 +73,32 @@ class Transducer:
         return max(reach.values(), default=0)
 
     def merge(self, data: bytes) -> list[bytes]:
-        """Tokens of a short byte string: the merge of lowest rank goes first, the leftmost one on ties."""
-        parts = list(map(BYTES.__getitem__, data))
-        if len(parts) > 100:
-            return self._merge_long(parts)
-        rank = self.ranks.get
-        queue = [rank(pair, NEVER) for pair in zip(parts, parts[1:])]
-        while queue and (best := min(queue)) != NEVER:
-            i = queue.index(best)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del queue[i]
-            if i < len(queue):
-                queue[i] = rank((parts[i], parts[i + 1]), NEVER)
-            if i:
-                queue[i - 1] = rank((parts[i - 1], parts[i]), NEVER)
-        return parts
-
-    def _merge_long(self, parts: list[bytes]) -> list[bytes]:
-        """The same with a heap of merges and linked neighbours, for buffers of many bytes."""
-        ranks = self.ranks
-        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        queue = [(ranks[p], i, p) for i, p in enumerate(zip(parts, parts[1:])) if p in ranks]
-        heapq.heapify(queue)
-        while queue:
-            _, i, pair = heapq.heappop(queue)
-            j = after[i]
-            if j >= len(parts) or (parts[i], parts[j]) != pair:
-                continue
-            parts[i], parts[j], after[i] = parts[i] + parts[j], b"", after[j]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < len(parts) and (p := (parts[a], parts[b])) in ranks:
-                    heapq.heappush(queue, (ranks[p], a, p))
-        return [p for p in parts if p]
+        """Tokens of a byte string as the merges leave them.
+
+        They are the only cut in which all neighbours agree. It is found from the left with the longest token that
+        agrees with the one before. Where none does, the last token is given up for a shorter one; no position is
+        given up twice, so the work grows with the length only.
+        """
+        tokens, agree, longest, end = self.code_of, self.agree, self.longest, len(data)
+        if data in tokens:
+            return [data]
+        out, last, at, dead = [], b"", 0, set()
+        size = min(longest.get(data[:HEAD], HEAD - 1), end)
+        while at < end:
+            while size:
+                token = data[at:at + size]
+                if token in tokens and (not last or agree[last, token]) and at + size not in dead:
+                    break
+                size -= 1
+            if size:
+                out.append(token)
+                last, at = token, at + size
+                size = min(longest.get(data[at:at + HEAD], HEAD - 1), end - at)
+            else:
+                dead.add(at)
+                size = len(out.pop()) - 1
+                last, at = out[-1] if out else b"", at - size - 1
+        return out
 
     def stream(self, data: Iterable[bytes]) -> Iterator[bytes]:
         """Tokens of a byte stream, each as soon as it is stable."""
@@ -119,21 +116,6 @@ class Transducer:
             buffer = buffer[done:]
         yield from self.merge(buffer)
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of one piece as little-endian 32-bit integers."""
-        found = self.known.get(piece)
-        if found is None:
-            data = piece.encode()
-            # A piece that fits into the lookahead is stable as a whole.
-            short = len(data) <= self.lookahead
-            tokens = self.merge(data) if short else self.stream(data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
-            found = b"".join(map(self.code_of.__getitem__, tokens))
-            if len(piece) <= 64:
-                if len(self.known) > CACHED_PIECES:
-                    self.known.clear()
-                self.known[piece] = found
-        return found
-
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text as unsigned 32-bit integers."""
         out = []
@@ -141,7 +123,7 @@ class Transducer:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
             elif part:
-                out.extend(map(self._piece, self.pieces.findall(part)))
+                out.extend(map(self.known.__getitem__, WORD_START.split(part)))
         return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
@@ -155,6 +137,34 @@ class Transducer:
         yield state.decode(b"", final=True)
 
 
+class EncodedWords(dict):
+    """Ids of each word, with the blank before it and signs after it, as little-endian 32-bit integers.
+
+    No piece reaches over a blank that a word follows, so texts can be cut there. Short words are remembered.
+    """
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, word: str) -> bytes:
+        letters = word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
+        if not letters and len(pieces := self.transducer.pieces.findall(word)) > 1:
+            ids = b"".join(map(self.__getitem__, pieces))
+        else:
+            data = word.encode()
+            # A word that fits into the lookahead is stable as a whole.
+            short = len(data) <= self.transducer.lookahead
+            tokens = self.transducer.merge(data) if short else self.transducer.stream(
+                data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
+            ids = b"".join(map(self.transducer.code_of.__getitem__, tokens))
+        if len(word) <= 64:
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
 def load_transducer(definition: str) -> Transducer:
     """The transducer of a vocabulary, kept with its piece cache for the next task of the same Python worker."""

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from keyseries.llm.corpus import map_rows, read_corpus
 
 MODEL_TOKENS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS, CACHED_PAIRS = 400_000, 1_000_000
 
 
 def byte_symbols() -> list[str]:
@@ -41,58 +41,62 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
-class PrefixCounter:
-    """Token counts of words and texts at every prefix."""
+class Agreement(dict):
+    """Whether two tokens can stand side by side: merging the symbols of both together gives them again.
 
-    def __init__(self, definition: str):
-        spec = json.loads(definition)
-        model = spec["model"]
-        self.end = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(m): i for i, m in enumerate(model["merges"])}
-        self.vocabulary = model["vocab"]
-        self.tails = {token[i:] for token in self.vocabulary for i in range(1, len(token))}
-        self.split = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
-        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
-        self.symbols = {i: c for i, c in enumerate(byte_symbols())}
-        self.made = {a + b: (a, b) for a, b in self.ranks}
-        self.agree: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, int] = {}
+    Keys are pairs of tokens; answers are remembered. Tokens may be text or bytes, as in ``ranks``.
+    """
+
+    def __init__(self, ranks: dict[tuple, int]):
+        super().__init__()
+        self.ranks = ranks
+        self.made = {a + b: (a, b) for a, b in ranks}
 
-    def compatible(self, left: str, right: str) -> bool:
-        """Whether the symbols of both tokens, merged together, give these two tokens again.
+    def undone(self, a: str | bytes, b: str | bytes, limit: int) -> bool:
+        """The same with merges below ``limit`` only.
 
         Works backwards from the finished tokens: undoing the later of their last merges each time, no merge across
         the border may have had its turn before the merges that built the tokens.
         """
-        key = (left, right)
-        if (known := self.agree.get(key)) is not None:
-            return known
-        a, b, limit = left, right, len(self.ranks)
-        while True:
-            across = self.ranks.get((a, b), limit)
-            if across < limit:
-                result = False
-                break
+        while self.ranks.get((a, b), limit) >= limit:
             up, down = self.made.get(a), self.made.get(b)
             if up is None and down is None:
-                result = True
-                break
+                return True
             rank_a = self.ranks[up] if up else -1
             rank_b = self.ranks[down] if down else -1
             if rank_a > rank_b:
                 limit, a = rank_a, up[1]
             else:
                 limit, b = rank_b + (rank_a != rank_b), down[0]
-        if len(self.agree) > 2_000_000:
-            self.agree.clear()
-        self.agree[key] = result
+        return False
+
+    def __missing__(self, pair: tuple) -> bool:
+        if len(self) > CACHED_PAIRS:
+            self.clear()
+        self[pair] = result = self.undone(*pair, len(self.ranks))
         return result
 
+
+class PrefixCounter:
+    """Token counts of words and texts at every prefix."""
+
+    def __init__(self, definition: str):
+        spec = json.loads(definition)
+        model = spec["model"]
+        self.end = model["end_of_word_suffix"] or ""
+        self.vocabulary = model["vocab"]
+        self.tails = {token[i:] for token in self.vocabulary for i in range(1, len(token))}
+        self.split = regex.compile(next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"))
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self.symbols = {i: c for i, c in enumerate(byte_symbols())}
+        self.agree = Agreement({tuple(m): i for i, m in enumerate(model["merges"])})
+        self.words: dict[str, int] = {}
+
     def _last(self, word: str, stop: int, end: str, inner: list[int], last: list[str | None]) -> tuple[str | None, int]:
         """Last token of the prefix that ends at ``stop``, and its count; the one that agrees with what precedes it."""
         for start in range(stop - 1, -1, -1):
             token = word[start:stop] + end
-            if token in self.vocabulary and last[start] is not None and (not start or self.compatible(last[start], token)):
+            if token in self.vocabulary and last[start] is not None and (not start or self.agree[last[start], token]):
                 return token, inner[start] + 1
             if token not in self.tails:
                 break
