@@ -271,18 +271,23 @@ def alert_cooldown(candidates: DataFrame, rules: DataFrame, history: DataFrame)
     """Per rule, keep candidates outside the cooldown after the last emitted alert.
 
     Candidates are taken in (timestamp, run_id) order; the first is compared with the
-    rule's newest stored alert. A dropped candidate does not extend the cooldown. The chain
-    is sequential per rule, so each rule's candidates (one per run that fired it) are
-    folded in order with ``aggregate`` on the JVM.
+    rule's newest stored alert. A dropped candidate does not extend the cooldown, so the
+    chain is sequential. It starts anew after every pause of at least the cooldown, since a
+    candidate after such a pause is always kept; each stretch between pauses is folded alone.
     """
     cool = rules.select(F.col("name").alias("rule_name"),
                         F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)).alias("cooldown_hours"))
     last = history.groupBy("rule_name").agg(F.max("timestamp").alias("last_alert"))
-    per_rule = candidates.groupBy("rule_name").agg(
-        F.array_sort(F.collect_list(F.struct(F.unix_micros("timestamp").alias("t"), "run_id", "timestamp"))).alias("cands"))
-    j = per_rule.join(cool, "rule_name", "left").join(last, "rule_name", "left") \
-        .withColumn("gap", (F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)) * 3600 * 1000000).cast("long"))
-    init = F.struct(F.unix_micros("last_alert").alias("last"),
+    due = candidates.select("rule_name", "run_id", "timestamp", F.unix_micros("timestamp").alias("t")) \
+        .join(cool, "rule_name", "left").join(last, "rule_name", "left") \
+        .withColumn("gap", (F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)) * 3600 * 1000000).cast("long")) \
+        .where(F.col("last_alert").isNull() | (F.col("t") >= F.unix_micros("last_alert") + F.col("gap")))
+    w = Window.partitionBy("rule_name").orderBy("t", "run_id")
+    stretches = due.withColumn("pause", F.col("t") - F.lag("t").over(w) >= F.col("gap")) \
+        .withColumn("stretch", F.count_if("pause").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    j = stretches.groupBy("rule_name", "gap", "stretch").agg(
+        F.array_sort(F.collect_list(F.struct("t", "run_id", "timestamp"))).alias("cands"))
+    init = F.struct(F.lit(None).cast("long").alias("last"),
                     F.array().cast("array<struct<t:bigint,run_id:string,timestamp:timestamp>>").alias("out"))
     folded = F.aggregate(
         "cands", init,

@@ -158,12 +158,13 @@ FROM c WHERE pct > 100 ORDER BY series_id
 
 
 def run_quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFrame, stats: DataFrame,
-                       runs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+                       runs: DataFrame, as_of=DEFAULT_AS_OF, table_runs: DataFrame | None = None) -> DataFrame:
     """All checks of several runs at once, as one findings list per run in check order.
 
     ``runs`` holds (run_id, mode). Backfill runs get the missing-series check, other runs
     the no-new-rows check; then duplicates (key order), freshness and rapid change (series
-    order), which look at the whole table and are computed once for all runs. ``seq``
+    order), which look at the whole table and are computed once for all runs. Findings of these
+    three are listed under every run, or only under those in ``table_runs``. ``seq``
     numbers each run's findings from 1 in that order; ``metadata`` is the JSON of each
     check's extra fields.
     """
@@ -186,7 +187,7 @@ def run_quality_checks(config: DataFrame, catalog: DataFrame, observations: Data
     rapid = check_rapid_change(config, observations).select(
         F.lit(5).alias("check_order"), "severity", "code", "series_id",
         F.to_json(F.struct("pct_change")).alias("metadata"), F.col("series_id").alias("o1"), none.alias("o2"))
-    table_wide = expected_pairs(runs.select("run_id"), dups.unionByName(fresh).unionByName(rapid))
+    table_wide = expected_pairs((table_runs or runs).select("run_id"), dups.unionByName(fresh).unionByName(rapid))
     allf = missing.unionByName(no_rows).unionByName(table_wide)
     return _numbered(allf).select("run_id", "seq", "check_order", "severity", "code", "series_id", "metadata",
                                   F.col("o2").alias("finding_key"))

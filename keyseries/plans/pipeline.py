@@ -7,7 +7,8 @@ One plan handles every pending run of a mode and every series at once:
    run and series;
 3. keep rows inside each run's window and drop rows that break the table rules;
 4. upsert them into the observations store, rewriting only the touched years;
-5. run the quality checks per run and append the findings;
+5. append the statistics, run the quality checks and append the findings; what concerns the
+   whole table is stored once, under the run that landed last;
 6. roll each run up to a log row (with the true inserted and updated counts) and append it;
 7. evaluate the alert rules, apply cooldowns from the history and append emitted alerts.
 
@@ -45,7 +46,7 @@ def prepare_store(spark: SparkSession, tables_dir: str, store_dir: str | None =
     copied: a catalog series, a date, and one row per key.
     """
     target = store_dir or job_dir(spark, "store")
-    for name in STORED_TABLES:
+    for name in (*STORED_TABLES, "run_series_stats"):
         if name == "observations":
             path = f"{target}/{OBS_STORE}"
             if not store.table_exists(spark, path):
@@ -151,7 +152,9 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
 
     # 5. quality checks per run, appended once
     check_as_of = as_of if as_of is not None else dt.date.today()
-    findings = Q.run_quality_checks(config, catalog, observations, stats, runs.select("run_id", "mode"), check_as_of)
+    all_stats = store.append_rows(spark, store_dir, "run_series_stats", stats, "run_id", "series_id")
+    last_run = runs.orderBy(F.desc("last_fetch"), F.desc("run_id")).limit(1)
+    findings = Q.run_quality_checks(config, catalog, observations, stats, runs.select("run_id", "mode"), check_as_of, last_run)
     stamped = Q.stamp_findings(findings, check_as_of)
     dq = store.append_rows(spark, store_dir, "dq_report", stamped, "report_id")
 
@@ -161,8 +164,7 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
 
     # 7. alerts over all logged runs, cooldown from history, appended once
     history = _stored(spark, store_dir, "alert_history")
-    cands = AL.candidate_alerts(log, dq, stats.unionByName(read_table(spark, tables_dir, "run_series_stats").select(*stats.columns)),
-                                observations, catalog, rules)
+    cands = AL.candidate_alerts(log, dq, all_stats, observations, catalog, rules)
     details = cands.groupBy("run_id", "rule_name").agg(F.min("details").alias("details"))
     emitted = AL.alert_cooldown(cands.select(*AL.CANDIDATE_COLUMNS).distinct(), rules, history)
     alerts = materialize(AL.alert_rows(emitted, rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))

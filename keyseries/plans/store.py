@@ -45,12 +45,12 @@ def write_table(df: DataFrame, store_dir: str, name: str, mode: str = "overwrite
     return path
 
 
-def append_rows(spark: SparkSession, store_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Append rows whose ``key`` is not stored yet; a rerun appends nothing. Returns the table after."""
+def append_rows(spark: SparkSession, store_dir: str, name: str, rows: DataFrame, *key: str) -> DataFrame:
+    """Append rows whose ``key`` columns are not stored yet; a rerun appends nothing. Returns the table after."""
     path = table_path(store_dir, name)
-    new = conform(rows, SCHEMAS[name]).dropDuplicates([key])
+    new = conform(rows, SCHEMAS[name]).dropDuplicates(list(key))
     if table_exists(spark, path):
-        new = new.join(read_stored(spark, store_dir, name).select(key), key, "left_anti")
+        new = new.join(read_stored(spark, store_dir, name).select(*key), list(key), "left_anti")
         staged = job_dir(spark, f"stage-{name}")
         new.write.mode("overwrite").parquet(staged)
         spark.read.parquet(staged).write.mode("append").parquet(path)
