@@ -29,8 +29,7 @@ from keyseries.llm.token_counts import Agreement, byte_symbols, read_definition
 
 #: How a text is cut before merging: contractions, then letters, digits or other signs with one blank before, then blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-WORD_START = re.compile(r"(?= \S)")
-CHUNK_BYTES, CACHED_WORDS = 4096, 600_000
+CHUNK_BYTES, CACHED_PIECES = 4096, 400_000
 #: The longest token is looked up by so many first bytes, which spares trying lengths that no token has.
 HEAD = 4
 
@@ -53,7 +52,7 @@ class Transducer:
         self.marks = re.compile("(" + ("|".join(map(re.escape, self.special)) or r"(?!)") + ")")
         self.pieces = regex.compile(PIECES)
         self.lookahead = self.sufficient_lookahead(merges)
-        self.known = EncodedWords(self)
+        self.known = EncodedPieces(self)
 
     @staticmethod
     def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -123,7 +122,7 @@ class Transducer:
             if part in self.special:
                 out.append(self.special[part].to_bytes(4, "little"))
             elif part:
-                out.extend(map(self.known.__getitem__, WORD_START.split(part)))
+                out.extend(map(self.known.__getitem__, self.pieces.findall(part)))
         return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
@@ -137,31 +136,24 @@ class Transducer:
         yield state.decode(b"", final=True)
 
 
-class EncodedWords(dict):
-    """Ids of each word, with the blank before it and signs after it, as little-endian 32-bit integers.
-
-    No piece reaches over a blank that a word follows, so texts can be cut there. Short words are remembered.
-    """
+class EncodedPieces(dict):
+    """Ids of each piece as little-endian 32-bit integers; short pieces are remembered."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word.isascii() and word[1:].isalpha() and (word[0] == " " or word[0].isalpha())
-        if not letters and len(pieces := self.transducer.pieces.findall(word)) > 1:
-            ids = b"".join(map(self.__getitem__, pieces))
-        else:
-            data = word.encode()
-            # A word that fits into the lookahead is stable as a whole.
-            short = len(data) <= self.transducer.lookahead
-            tokens = self.transducer.merge(data) if short else self.transducer.stream(
-                data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
-            ids = b"".join(map(self.transducer.code_of.__getitem__, tokens))
-        if len(word) <= 64:
-            if len(self) > CACHED_WORDS:
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode()
+        # A piece that fits into the lookahead is stable as a whole.
+        short = len(data) <= self.transducer.lookahead
+        tokens = self.transducer.merge(data) if short else self.transducer.stream(
+            data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
+        ids = b"".join(map(self.transducer.code_of.__getitem__, tokens))
+        if len(piece) <= 64:
+            if len(self) > CACHED_PIECES:
                 self.clear()
-            self[word] = ids
+            self[piece] = ids
         return ids
 
 
