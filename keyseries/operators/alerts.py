@@ -21,6 +21,8 @@ DEFAULT_AS_OF = dt.date(2026, 12, 31)
 DEFAULT_COOLDOWN_HOURS = 24.0
 DIGEST_CAPS = {"critical": 10, "warning": 10, "info": 5}
 LIST_LIMIT = 5
+#: Days from year 1 to year 9999 fit into so many bits.
+DAY_BITS = 22
 
 CANDIDATE_COLUMNS = ["run_id", "rule_name", "timestamp"]
 
@@ -63,11 +65,15 @@ def _compare(left: Column, op: Column, right: Column, allowed=(">=", ">", "="))
 
 # ---------------------------------------------------------------------------- single rules
 
-def alert_ingestion_status(log: DataFrame, rules: DataFrame) -> DataFrame:
-    """A candidate per (run, rule) whose status is in the rule's status list (an equi-join on status)."""
+def _status_matches(log: DataFrame, rules: DataFrame) -> DataFrame:
     r = enabled_rules(rules, "ingestion_status").select("rule_name", "severity", F.explode("statuses").alias("status"))
     return log.select("run_id", "run_timestamp", "status").join(r, "status") \
-        .select("run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp")).distinct()
+        .select("run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp"), "status").distinct()
+
+
+def alert_ingestion_status(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """A candidate per (run, rule) whose status is in the rule's status list (an equi-join on status)."""
+    return _status_matches(log, rules).drop("status")
 
 
 ALERT_INGESTION_STATUS_SQL = """
@@ -77,8 +83,7 @@ FROM ingestion_log l JOIN alert_rules r
 """
 
 
-def alert_dq_count(log: DataFrame, findings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Fire when a run's count of one severity meets the rule's threshold by '>=', '>' or '='."""
+def _count_matches(log: DataFrame, findings: DataFrame, rules: DataFrame) -> DataFrame:
     r = enabled_rules(rules, "dq_count").select(
         "rule_name", "severity", F.coalesce("cond_severity", F.lit("critical")).alias("count_severity"),
         F.coalesce("operator", F.lit(">=")).alias("op"), F.coalesce("threshold", F.lit(1.0)).alias("thr"))
@@ -86,7 +91,12 @@ def alert_dq_count(log: DataFrame, findings: DataFrame, rules: DataFrame) -> Dat
     j = _each_rule(log.select("run_id", "run_timestamp"), r).join(counts, ["run_id", "count_severity"], "left") \
         .withColumn("count", F.coalesce("found", F.lit(0)).cast("long"))
     return j.where(_compare(F.col("count"), F.col("op"), F.col("thr"))).select(
-        "run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp"), "count")
+        "run_id", "rule_name", "severity", F.col("run_timestamp").alias("timestamp"), "count", "count_severity", "thr")
+
+
+def alert_dq_count(log: DataFrame, findings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Fire when a run's count of one severity meets the rule's threshold by '>=', '>' or '='."""
+    return _count_matches(log, findings, rules).drop("count_severity", "thr")
 
 
 ALERT_DQ_COUNT_SQL = """
@@ -108,27 +118,52 @@ def _series_last_dates(observations: DataFrame, catalog: DataFrame) -> DataFrame
     return catalog.select("series_id").distinct().join(last, "series_id", "left")
 
 
-def _per_last_date(series_dates: DataFrame) -> DataFrame:
-    """Series summarised per latest date: how many, and the five smallest ids.
+def _day_blocks(day: Column) -> Column:
+    """The blocks of 1, 2, 4, ... days that hold a day, as an array of (level, block)."""
+    return F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright(day, k).alias("block")) for k in range(DAY_BITS)])
+
+
+def _blocks_before(day: Column) -> Column:
+    """The few blocks that together hold exactly the days before ``day``: one for each bit that is set in it."""
+    return F.filter(F.array(*[
+        F.when(F.shiftright(day, k).bitwiseAND(1) == 1,
+               F.struct(F.lit(k).alias("level"), (F.shiftright(day, k) - 1).alias("block"))) for k in range(DAY_BITS)]),
+        lambda b: b.isNotNull())
 
-    Its size is bounded by the number of distinct calendar dates (plus one NULL group for
-    series without rows), whatever the number of series, so it is broadcast to the probes.
-    The five smallest ids come from ``row_number`` (a partial top-k before the shuffle).
+
+def _per_block(series_dates: DataFrame) -> DataFrame:
+    """Series summarised per block of latest dates: how many, and the five smallest ids.
+
+    Series are first reduced to one row per date, so everything after that is bounded by the calendar. The five
+    smallest ids come from ``row_number`` (a partial top-k before the shuffle). Series without rows have a block of
+    their own.
     """
     w = Window.partitionBy("last_date").orderBy("series_id")
     firsts = series_dates.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= LIST_LIMIT) \
         .groupBy(F.col("last_date").alias("first_date")).agg(F.collect_list("series_id").alias("ids"))
     counts = series_dates.groupBy("last_date").agg(F.count(F.lit(1)).alias("cnt"))
     # NULL (no rows at all) is a group of its own, so the two summaries join null-safely.
-    return counts.join(firsts, counts.last_date.eqNullSafe(firsts.first_date)).drop("first_date")
+    per_date = counts.join(firsts, counts.last_date.eqNullSafe(firsts.first_date))
+    blocks = F.when(F.col("last_date").isNull(), F.array(_no_rows_block())).otherwise(_day_blocks(_day_number("last_date")))
+    return per_date.select("cnt", "ids", F.explode(blocks).alias("b")).groupBy("b.level", "b.block").agg(
+        F.sum("cnt").alias("cnt"), F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, LIST_LIMIT).alias("ids"))
+
 
+def _no_rows_block() -> Column:
+    return F.struct(F.lit(-1).alias("level"), F.lit(0).alias("block"))
 
-def _probe_counts(per_date: DataFrame, probes: DataFrame) -> DataFrame:
+
+def _day_number(date: str) -> Column:
+    return F.datediff(F.col(date), F.lit("0001-01-01").cast("date"))
+
+
+def _probe_counts(per_block: DataFrame, probes: DataFrame) -> DataFrame:
     """Per probe (run, rule, kind, cut): series with last_date < cut (and, for missing data,
     series without rows), their number and the first five ids in id order."""
-    before = (F.col("last_date") < F.col("cut")) | (F.col("last_date").isNull() & (F.col("kind") == "missing_data"))
-    j = probes.join(per_date, before)
+    blocks = _blocks_before(_day_number("cut"))
+    blocks = F.when(F.col("kind") == "missing_data", F.concat(blocks, F.array(_no_rows_block()))).otherwise(blocks)
     keys = probes.columns
+    j = probes.select(*keys, F.explode(blocks).alias("b")).select(*keys, "b.level", "b.block").join(per_block, ["level", "block"])
     agg = j.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.flatten(F.collect_list("ids")).alias("ids"))
     return agg.select(*keys, "n", F.slice(F.array_sort("ids"), 1, LIST_LIMIT).alias("first_ids"))
 
@@ -145,15 +180,16 @@ def stale_and_missing(observations: DataFrame, catalog: DataFrame, log: DataFram
         F.when(F.col("kind") == "data_freshness", F.coalesce("max_age_days", F.lit(60)))
         .otherwise(F.coalesce("days", F.lit(30))).alias("days"))
     probes = _each_rule(log.select("run_id", "run_timestamp"), r).select(
-        "run_id", "rule_name", "kind", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("days")).alias("cut"))
-    c = _probe_counts(_per_last_date(_series_last_dates(observations, catalog)), probes)
+        "run_id", "rule_name", "kind", "days", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("days")).alias("cut"))
+    c = _probe_counts(_per_block(_series_last_dates(observations, catalog)), probes)
     word = F.when(F.col("kind") == "data_freshness", F.lit("stale")).otherwise(F.lit("missing"))
     more = F.col("n") - F.size("first_ids")
     details = F.concat(F.col("n").cast("string"), F.lit(" series "), word, F.lit(": "), F.array_join("first_ids", ", "),
                        F.when(more > 0, F.concat(F.lit(" and "), more.cast("string"), F.lit(" more"))).otherwise(F.lit("")))
     return c.where(F.col("n") > 0).select(
         "run_id", "rule_name", "kind", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("n"),
-        details.alias("details"))
+        details.alias("details"),
+        F.to_json(F.struct("run_id", F.col("n").alias("count"), "days", F.col("first_ids").alias("series"))).alias("metadata"))
 
 
 def alert_data_freshness(observations: DataFrame, catalog: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
@@ -231,19 +267,28 @@ WHERE (op = '>=' AND rate >= thr) OR (op = '>' AND rate > thr)
 
 def candidate_alerts(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,
                      catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every firing (run, rule) of the enabled rules, with a details text."""
-    status = alert_ingestion_status(log, rules).select(
-        "run_id", "rule_name", "timestamp", F.lit("run status matched").alias("details"))
-    dq = alert_dq_count(log, findings, rules).select(
-        "run_id", "rule_name", "timestamp", F.concat(F.lit("finding count "), F.col("count").cast("string")).alias("details"))
-    ages = stale_and_missing(observations, catalog, log, rules).select("run_id", "rule_name", "timestamp", "details")
-    err = alert_error_rate(stats, log, rules).select(
-        "run_id", "rule_name", "timestamp",
-        F.concat(F.col("failed").cast("string"), F.lit(" of "), F.col("total").cast("string"),
-                 F.lit(" series failed")).alias("details"))
+    """Every firing (run, rule) of the enabled rules, with a details text and its figures as JSON."""
+    def described(fired: DataFrame, details: Column, *figures: Column) -> DataFrame:
+        return fired.select(*CANDIDATE_COLUMNS, details.alias("details"),
+                            F.to_json(F.struct("run_id", *figures)).alias("metadata"))
+
+    count, failed, total = (F.col(c).cast("string") for c in ("count", "failed", "total"))
+    status = described(_status_matches(log, rules), F.concat(F.lit("run ended as "), "status"), F.col("status"))
+    dq = described(_count_matches(log, findings, rules),
+                   F.concat(count, F.lit(" findings of severity "), "count_severity"),
+                   F.col("count"), F.col("count_severity").alias("severity"), F.col("thr").alias("threshold"))
+    ages = stale_and_missing(observations, catalog, log, rules).select(*CANDIDATE_COLUMNS, "details", "metadata")
+    err = described(alert_error_rate(stats, log, rules), F.concat(failed, F.lit(" of "), total, F.lit(" series failed")),
+                    F.col("failed"), F.col("total"), F.col("rate"))
     return status.unionByName(dq).unionByName(ages).unionByName(err)
 
 
+def candidate_details(candidates: DataFrame) -> DataFrame:
+    """One details text and metadata per (run, rule)."""
+    return candidates.groupBy("run_id", "rule_name").agg(F.min(F.struct("details", "metadata")).alias("d")) \
+        .select("run_id", "rule_name", "d.details", "d.metadata")
+
+
 def evaluate_rules(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,
                    catalog: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply every enabled rule to every logged run; unknown condition types never fire."""
@@ -305,14 +350,14 @@ def alert_rows(emitted: DataFrame, rules: DataFrame, details: DataFrame | None =
     r = enabled_rules(rules).select("rule_name", "severity", "description")
     e = emitted.join(r, "rule_name", "left")
     if details is not None:
-        e = e.join(details.select("run_id", "rule_name", "details"), ["run_id", "rule_name"], "left")
+        e = e.join(details.select("run_id", "rule_name", "details", "metadata"), ["run_id", "rule_name"], "left")
     else:
-        e = e.withColumn("details", F.lit(None).cast("string"))
+        e = e.withColumns({c: F.lit(None).cast("string") for c in ("details", "metadata")})
     return e.select(
         stable_id("rule_name", "run_id").alias("alert_id"), "rule_name",
         F.coalesce("severity", F.lit("info")).alias("severity"), "description", "timestamp",
         F.coalesce("details", F.concat(F.lit("run "), F.col("run_id"), F.lit(": condition met"))).alias("details"),
-        F.to_json(F.struct("run_id")).alias("metadata"), F.lit(False).alias("acknowledged"), "run_id")
+        F.coalesce("metadata", F.to_json(F.struct("run_id"))).alias("metadata"), F.lit(False).alias("acknowledged"), "run_id")
 
 
 def append_alerts(history: DataFrame, new_alerts: DataFrame) -> DataFrame:

@@ -59,6 +59,8 @@ FROM observations GROUP BY series_id
 # ---------------------------------------------------------------------------- describe
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+#: Values of a series are cut into so many ranges for each standard deviation; the outermost ones are open.
+RANGES_PER_DEVIATION, RANGE_DEVIATIONS = 64, 8
 
 
 def _moments(observations: DataFrame) -> DataFrame:
@@ -74,15 +76,22 @@ def _moments(observations: DataFrame) -> DataFrame:
 def describe_series(observations: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per series.
 
-    Quartiles interpolate linearly between the order statistics at p*(n-1). Ranks come
-    from a per-series histogram of distinct values (a combining aggregate), so repeated
-    rows never reach the ranking window one by one.
+    Quartiles interpolate linearly between the order statistics at p*(n-1). Equal values are counted first. Then each
+    series is cut into ranges of a fraction of its deviation; running sums over the counts of its ranges tell
+    which of them hold the wanted order statistics, and only those are ranked value by value. So a series that
+    holds a large share of all rows is never sorted in one task.
     """
     moments = _moments(observations)
+    distance = F.when(F.col("stddev") > 0, (F.col("value") - F.col("mean")) / F.col("stddev")).otherwise(0.0)
+    reach = F.lit(float(RANGE_DEVIATIONS))
     hist = (observations.where(F.col("value").isNotNull())
-            .groupBy("series_id", "value").agg(F.count(F.lit(1)).alias("cnt")))
-    w = Window.partitionBy("series_id").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("upto", F.sum("cnt").over(w)).withColumn("start", F.col("upto") - F.col("cnt"))
+            .groupBy("series_id", "value").agg(F.count(F.lit(1)).alias("cnt"))
+            .join(moments.select("series_id", "mean", "stddev"), "series_id")
+            .select("series_id", "value", "cnt",
+                    F.floor(F.greatest(F.least(distance, reach), -reach) * RANGES_PER_DEVIATION).alias("range")))
+    ranges = hist.groupBy("series_id", "range").agg(F.sum("cnt").alias("rows"))
+    lower = Window.partitionBy("series_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.coalesce(F.sum("rows").over(lower), F.lit(0)))
 
     positions = moments.where(F.col("n") > 0).select(
         "series_id",
@@ -99,7 +108,11 @@ def describe_series(observations: DataFrame) -> DataFrame:
         F.struct(F.lit("lo").alias("end"), F.col("lo").alias("rank")),
         F.struct(F.lit("hi").alias("end"), F.col("hi").alias("rank")),
     )).alias("e")).select("series_id", "q", "pos", "lo", "e.end", "e.rank")
-    picked = ends.join(hist, "series_id").where((F.col("rank") >= F.col("start")) & (F.col("rank") < F.col("upto")))
+    ends = ends.join(ranges, "series_id").where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("rows")))
+    upto = F.sum("cnt").over(Window.partitionBy("series_id", "range").orderBy("value"))
+    ranked = hist.join(ends.select("series_id", "range").distinct(), ["series_id", "range"], "left_semi").withColumn("upto", upto)
+    place = F.col("rank") - F.col("before")
+    picked = ends.join(ranked, ["series_id", "range"]).where((place >= F.col("upto") - F.col("cnt")) & (place < F.col("upto")))
     quart = picked.groupBy("series_id", "q").agg(
         F.first("pos").alias("pos"), F.first("lo").alias("lo"),
         F.max(F.when(F.col("end") == "lo", F.col("value"))).alias("v_lo"),
@@ -381,25 +394,14 @@ ORDER BY observation_date, series_id
 
 # ---------------------------------------------------------------------------- wide views
 
-def _chosen_ids(rows: DataFrame) -> list[str]:
-    """Ids of the chosen series, in id order.
-
-    The list becomes pivot columns, so it is collected; it is bounded by the selection
-    (an explicit id list or the explorer pattern), never by the number of rows.
-    """
-    return [r.series_id for r in rows.select("series_id").distinct().orderBy("series_id").collect()]
-
-
 def _grid(rows: DataFrame) -> DataFrame:
     """One row per (date present in any chosen series, chosen series): greatest value or NULL.
 
-    Built as a pivot over the chosen ids and unfolded back to long form.
+    The grid is the product of both lists by definition, each reduced to distinct values before; values join it by key.
     """
-    ids = _chosen_ids(rows)
-    if not ids:
-        return rows.select("observation_date", "series_id", "value").limit(0)
-    wide = rows.groupBy("observation_date").pivot("series_id", ids).agg(F.max("value"))
-    return wide.unpivot("observation_date", ids, "series_id", "value")
+    values = rows.groupBy("observation_date", "series_id").agg(F.max("value").alias("value"))
+    dates, ids = rows.select("observation_date").distinct(), rows.select("series_id").distinct()
+    return ids.crossJoin(dates).join(values, ["observation_date", "series_id"], "left")
 
 
 def pivot_series(observations: DataFrame, series_ids=None) -> DataFrame:

@@ -218,10 +218,18 @@ def quality_checks(config: DataFrame, catalog: DataFrame, observations: DataFram
 
 
 def finding_message() -> F.Column:
-    """A readable message for a finding row (code and series)."""
-    return F.when(F.col("series_id").isNotNull(),
-                  F.concat(F.regexp_replace("code", "_", " "), F.lit(" for "), F.col("series_id"))) \
-        .otherwise(F.concat(F.regexp_replace("code", "_", " "), F.lit(" for run")))
+    """A readable message for a finding row: what was found, with the figures in its metadata."""
+    def figure(name: str) -> F.Column:
+        return F.get_json_object("metadata", f"$.{name}")
+
+    code = F.col("code")
+    figures = F.when(code == "stale_series_data", F.concat(
+        F.lit(": newest value is "), figure("age_days"), F.lit(" days old, "), figure("threshold_days"), F.lit(" allowed"))) \
+        .when(code == "rapid_change_detected", F.concat(F.lit(": "), F.format_number(figure("pct_change").cast("double"), 2), F.lit("%"))) \
+        .when(code == "duplicate_observations", F.concat(
+            F.lit(": "), figure("duplicate_count"), F.lit(" rows on "), figure("observation_date")))
+    subject = F.coalesce("series_id", F.lit("run"))
+    return F.concat(F.regexp_replace("code", "_", " "), F.lit(" for "), subject, F.coalesce(figures, F.lit("")))
 
 
 def stamp_findings(findings: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -237,6 +237,14 @@ ORDER BY run_timestamp DESC, run_id DESC LIMIT 1
 """
 
 
+def latest_findings(log: DataFrame, findings: DataFrame) -> DataFrame:
+    """Every logged run, newest first, with its totals and all fields of its findings; for ad-hoc questions."""
+    runs = log.select("run_id", "run_timestamp", "mode", F.col("status").alias("run_status"), "total_rows_fetched",
+                      "total_rows_inserted", "duration_seconds")
+    found = findings.select("run_id", "report_id", "finding_timestamp", "severity", "code", "series_id", "message", "metadata")
+    return runs.join(found, "run_id", "left").orderBy(F.col("run_timestamp").desc(), F.col("finding_timestamp").desc())
+
+
 def runs_with_findings(log: DataFrame, findings: DataFrame) -> DataFrame:
     """Every logged run with each of its findings; a clean run appears once with NULL finding fields."""
     f = findings.select("run_id", "report_id", "severity", "code", "series_id", "finding_timestamp")

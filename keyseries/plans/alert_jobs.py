@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from keyseries.operators import alerts as AL
 from keyseries.plans import store
@@ -66,7 +65,7 @@ def evaluate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _emitted(t: _Tables, history: DataFrame) -> tuple[DataFrame, DataFrame]:
     cands = materialize(_candidates(t))
     firing = cands.select(*AL.CANDIDATE_COLUMNS).distinct()
-    details = cands.groupBy("run_id", "rule_name").agg(F.min("details").alias("details"))
+    details = AL.candidate_details(cands)
     return AL.alert_cooldown(firing, t.alert_rules, history), details
 
 

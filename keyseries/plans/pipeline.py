@@ -165,7 +165,7 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
     # 7. alerts over all logged runs, cooldown from history, appended once
     history = _stored(spark, store_dir, "alert_history")
     cands = AL.candidate_alerts(log, dq, all_stats, observations, catalog, rules)
-    details = cands.groupBy("run_id", "rule_name").agg(F.min("details").alias("details"))
+    details = AL.candidate_details(cands)
     emitted = AL.alert_cooldown(cands.select(*AL.CANDIDATE_COLUMNS).distinct(), rules, history)
     alerts = materialize(AL.alert_rows(emitted, rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
     store.append_rows(spark, store_dir, "alert_history", alerts.drop("run_id"), "alert_id")

@@ -22,7 +22,7 @@ def register_views(spark: SparkSession, store_dir: str) -> list[str]:
         read_table(spark, store_dir, name).createOrReplaceTempView(name)
     A.yoy_change(obs).createOrReplaceTempView("view_yoy_change")
     A.rolling_avg(obs).createOrReplaceTempView("view_rolling_avg")
-    R.runs_with_findings(log, dq).createOrReplaceTempView("dq_report_latest_runs")
+    R.latest_findings(log, dq).createOrReplaceTempView("dq_report_latest_runs")
     R.dq_summary_by_run(log, dq).createOrReplaceTempView("dq_report_summary_by_run")
     R.dq_trend_by_series(dq).createOrReplaceTempView("dq_report_trend_by_series")
     return VIEW_NAMES

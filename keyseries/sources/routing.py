@@ -7,6 +7,7 @@ to the shared folder and then feeds routing, the fallback decision and the stati
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -44,17 +45,19 @@ class Fetched:
     runs: DataFrame     # pending runs, with a broadcast hint when their number passed the size check
 
 
-def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetched:
-    """Normalise every provider's payloads once and keep the rows (and the run list) in the shared folder.
+def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame, sources: Collection[str] = KNOWN_SOURCES,
+            keep: bool = True) -> Fetched:
+    """Normalise the payloads of the given providers; the run list always covers all of them.
 
-    HTTP failures (a status other than 200 or 204) become error rows of their request.
+    HTTP failures (a status other than 200 or 204) become error rows of their request. With ``keep``, the rows are
+    written once to the shared folder, for jobs that read them several times.
     """
     http_err = payloads.where(~F.col("http_status").isin(OK_STATUSES)).select(
         "run_id", source_name("source").alias("source"), "request_id", "page",
         F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
         F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))).alias("error"),
         F.lit(True).alias("http_error"))
-    rows = provider_rows(payloads, mapping).withColumn("http_error", F.lit(False)).unionByName(http_err)
+    rows = provider_rows(payloads, mapping, sources).withColumn("http_error", F.lit(False)).unionByName(http_err)
     asked = payloads.select("run_id", source_name("source").alias("source"), "request_id", "page",
                             F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
                             F.lit(None).cast("string").alias("error"), F.lit(None).cast("boolean").alias("http_error")) \
@@ -62,7 +65,8 @@ def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> Fetch
     # ``asked`` marks each requested (run, source, request) once, so statistics can tell
     # "no rows" from "no response"; its http_error is NULL.
     runs = materialize(pending_runs(payloads), "pending-runs")
-    return Fetched(routed_series(config), materialize(rows.unionByName(asked), "fetched-rows"), runs)
+    rows = rows.unionByName(asked)
+    return Fetched(routed_series(config), materialize(rows, "fetched-rows") if keep else rows, runs)
 
 
 def _data(f: Fetched) -> DataFrame:
@@ -85,7 +89,7 @@ def route_sources(config: DataFrame, payloads: DataFrame, mapping: DataFrame) ->
     The join runs on (source, request id), so one request can feed several series. A
     series whose source is unknown gets one error row per run; nothing else is affected.
     """
-    return _route(fetched(config, payloads, mapping))
+    return _route(fetched(config, payloads, mapping, keep=False))
 
 
 def _fallback_pairs(f: Fetched) -> DataFrame:
@@ -103,7 +107,7 @@ def source_fallback(config: DataFrame, payloads: DataFrame, mapping: DataFrame)
 
     A switched series whose FRED response is absent or failed counts as ingested with 0 rows.
     """
-    f = fetched(config, payloads, mapping)
+    f = fetched(config, payloads, mapping, sources=("BLS", "FRED"))
     pairs = _fallback_pairs(f)
     data = _data(f).where(~F.col("http_error") & F.col("observation_date").isNotNull())
     fred = data.where(F.col("source") == "FRED").groupBy("run_id", F.col("request_id").alias("series_id")) \

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from pyspark.sql import functions as F
@@ -66,6 +67,40 @@ def test_freshness_and_missing_lists(spark):
     assert (m.missing_count, m.details) == (8, "8 series missing: EMPTY, S0, S1, S2, S3 and 3 more")
 
 
+def test_series_ages_equal_a_plain_count_on_every_date(spark):
+    rng = random.Random(5)
+    last = {f"S{i:03d}": D(1999, 12, 25) + dt.timedelta(rng.randrange(40)) for i in range(60)} | {"EMPTY": None}
+    obs = spark.createDataFrame([(s, d, 1.0, None) for s, d in last.items() if d],
+                                "series_id string, observation_date date, value double, load_timestamp timestamp")
+    cat = spark.createDataFrame([(s,) for s in last], "series_id string")
+    days = [D(1999, 12, 20) + dt.timedelta(i) for i in range(60)]
+    log = _log(spark, [(str(d), T(d.year, d.month, d.day, 5), "success") for d in days])
+    rules = spark.createDataFrame([_rule("stale", "data_freshness", max_age_days=3), _rule("miss", "missing_data", days=3)], RULES)
+    want = {}
+    for day in days:
+        cut = day - dt.timedelta(3)
+        stale = sorted(s for s, d in last.items() if d and d < cut)
+        for rule, ids in (("stale", stale), ("miss", sorted([*stale, "EMPTY"]))):
+            if ids:
+                want[str(day), rule] = {"run_id": str(day), "count": len(ids), "days": 3, "series": ids[:5]}
+    got = AL.stale_and_missing(obs, cat, log, rules).collect()
+    assert {(r.run_id, r.rule_name): json.loads(r.metadata) for r in got} == want
+
+
+def test_alerts_keep_their_figures(spark):
+    log = _log(spark, [("r1", T(2026, 1, 1), "failed")])
+    dq = spark.createDataFrame([("f1", "r1", T(2026, 1, 1), "critical", "c", None, "m", None)], DQ)
+    stats = spark.createDataFrame([("r1", "a", "error"), ("r1", "b", "ok")], "run_id string, series_id string, outcome string")
+    obs = spark.createDataFrame([], "series_id string, observation_date date, value double, load_timestamp timestamp")
+    rules = spark.createDataFrame([_rule("fail", "ingestion_status", statuses=["failed"]), _rule("dq", "dq_count"),
+                                   _rule("rate", "error_rate", threshold=0.2, operator=">=")], RULES)
+    cands = AL.candidate_alerts(log, dq, stats, obs, spark.createDataFrame([], "series_id string"), rules)
+    rows = {r.rule_name: r for r in AL.alert_rows(cands.select(*AL.CANDIDATE_COLUMNS), rules, AL.candidate_details(cands)).collect()}
+    assert {n: r.details for n, r in rows.items()} == {
+        "fail": "run ended as failed", "dq": "1 findings of severity critical", "rate": "1 of 2 series failed"}
+    assert json.loads(rows["dq"].metadata) == {"run_id": "r1", "count": 1, "severity": "critical", "threshold": 1.0}
+
+
 def test_error_rate_never_fires_without_series(spark):
     stats = spark.createDataFrame([("r1", "a", 1, 1, "error", "e"), ("r1", "b", 1, 1, "ok", None),
                                    ("r1", "c", 1, 1, "ok", None), ("r1", "d", 1, 1, "ok", None), ("r1", "e", 1, 1, "ok", None)],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import statistics
 
 import pytest
 
@@ -97,3 +99,19 @@ def test_recent_yoy_maps_prior_leap_day_forward(spark):
                       ("S", D(2025, 3, 1), 3.0, None)])
     got = sorted((r.observation_date, r.prior_value, r.yoy_pct) for r in A.recent_yoy(df, as_of=D(2025, 12, 31)).collect())
     assert got == [(D(2025, 2, 28), 10.0, pytest.approx(20.0)), (D(2025, 3, 1), 0.0, None)]
+
+
+def test_quartiles_of_a_series_with_most_rows_equal_a_sorted_list(spark):
+    rng = random.Random(3)
+    values = [rng.gauss(0, 1) ** 3 for _ in range(3000)] + [5.0] * 500 + [1e9, -1e7]
+    df = _obs(spark, [("HOT", D(2024, 1, 1), v, None) for v in values] + [("ONE", D(2024, 1, 1), 2.0, None), ("NONE", D(2024, 1, 1), None, None)])
+    got = {r.series_id: (r.n, r.q1, r.median, r.q3) for r in A.describe_series(df).collect()}
+    assert got["HOT"] == pytest.approx((len(values), *statistics.quantiles(values, n=4, method="inclusive")))
+    assert got["ONE"] == (1, 2.0, 2.0, 2.0) and got["NONE"] == (0, None, None, None)
+
+
+def test_grid_holds_every_date_of_thousands_of_series(spark):
+    rows = [(f"S{i:04d}", D(2024, 1, 1 + i % 3), float(i), None) for i in range(3000)] + [("S0000", D(2024, 1, 1), 7.0, None)]
+    got = {(r.observation_date.day, r.series_id): r.value for r in A.pivot_series(_obs(spark, rows), [r[0] for r in rows]).collect()}
+    assert len(got) == 9000
+    assert (got[1, "S0000"], got[2, "S0000"], got[2, "S0001"]) == (7.0, None, 1.0)

@@ -106,6 +106,9 @@ def test_stamped_findings_have_stable_ids(spark):
     two = Q.stamp_findings(Q.quality_checks(cfg, cat, obs, stats, "r", "incremental")).collect()
     assert sorted(r.report_id for r in one) == sorted(r.report_id for r in two)
     assert len({r.report_id for r in one}) == len(one)
+    assert "duplicate observations for A: 2 rows on 2024-01-01" in {r.message for r in one}
+    stale = next(r for r in one if r.code == "stale_series_data")
+    assert stale.message == "stale series data for A: newest value is 1064 days old, 90 allowed"
 
 
 def test_check_constraints_rules(spark):

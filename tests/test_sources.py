@@ -148,3 +148,9 @@ def test_series_without_payload_reports_no_response(spark):
     stats = {r.series_id: (r.rows_fetched, r.rows_processed, r.outcome, r.error)
              for r in RT.series_fetch_stats(cfg, df, spark.createDataFrame([], MAPPING)).collect()}
     assert stats == {"A": (3, 1, "ok", None), "Z": (0, 0, "error", "Z: no response")}
+
+
+def test_only_payloads_of_the_provider_reach_the_parser(spark, sf01, capsys):
+    payloads = spark.read.parquet(f"{sf01}/payloads.parquet")
+    P.normalize_bls(payloads).explain()
+    assert "StringStartsWith(source,B)" in capsys.readouterr().out
