@@ -9,7 +9,7 @@ from keyseries.operators import analytics as A
 from keyseries.plans import alert_jobs, analytics_jobs, change_jobs, quality_jobs, report_jobs, source_jobs
 from keyseries.tables import read_table
 
-from conftest import same_rows
+from comparison import same_rows
 
 BATCH_JOBS = [analytics_jobs.rolling_avg, analytics_jobs.yoy_change, analytics_jobs.latest_values, analytics_jobs.describe_series,
               analytics_jobs.pct_change, change_jobs.dedupe_revisions, change_jobs.revision_counts_by_run,

@@ -10,7 +10,7 @@ import pytest
 from keyseries.operators import quality as Q
 from keyseries.plans import quality_jobs, report_jobs
 
-from conftest import duck
+from comparison import duck
 from test_sources_bruteforce import _rows
 
 
