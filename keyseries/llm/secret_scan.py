@@ -7,8 +7,8 @@ Patterns, each matched leftmost and without overlap over the whole text:
 * ``hex``: 32 or more digits or letters a-f
 
 ``entropy`` spans are runs of 20 or more key characters that no pattern covers, in which some window of 20
-characters has a Shannon entropy at or over the bound of its character class. The window moves one character at a
-time and adjusts two counts. Runs that the allow-list matches (plain words, UUIDs, documented example keys) are
+characters has a Shannon entropy at or over the bound of its character class. The bound is what 99 % of random windows
+over the same alphabet reach. The window moves one character at a time and adjusts two counts. Runs that the allow-list matches (plain words, UUIDs, documented example keys) are
 not reported; the allow-list never removes a pattern's match.
 
 Positions are code points, end exclusive. A null text counts as empty and has no spans. Repeated rows and repeated
@@ -18,6 +18,8 @@ ids are scanned row by row. Everything is a column expression: one pass over the
 from __future__ import annotations
 
 import math
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +38,13 @@ KINDS = (*(p[0] for p in PATTERNS), "entropy")
 
 WINDOW = 20
 KEY_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Least entropy in bits of a window of hexadecimal digits and of one of any key characters.
-HEX_BITS, KEY_BITS = 3.0, 3.8
+#: Groups of key characters that tell the alphabets of keys apart.
+UPPER, LOWER, DIGITS, SIGNS = ("ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"), ("abcdef", "ghijklmnopqrstuvwxyz"), ("234567", "0189"), ("+/_=-",)
+GROUPS = (*UPPER, *LOWER, *DIGITS, *SIGNS)
+#: Share of random windows that may stay under the bound of their alphabet.
+MISSED = 0.01
+#: Least entropy in bits of a window that looks like joined words: without digits, or with signs and one case only.
+WORD_BITS = 3.8
 #: Runs that are no secrets: words and paths of words, UUIDs, keys that documentation uses as examples.
 ALLOWED = (
     r"^[A-Za-z/_=+-]+$",
@@ -65,13 +72,58 @@ def _matches(text: Column, rank: int, pattern: str, group: int, least: int) -> C
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
-def window_entropy(run: Column) -> Column:
-    """Largest entropy in bits of any ``WINDOW`` characters in a row of ``run`` (made of key characters only).
+def _partitions(total: int, most: int) -> Iterator[list[int]]:
+    """All ways to write ``total`` as a sum of falling numbers up to ``most``."""
+    if not total:
+        yield []
+    for first in range(min(total, most), 0, -1):
+        for rest in _partitions(total - first, first):
+            yield [first, *rest]
+
+
+def random_bits(letters: int) -> float:
+    """Entropy that all but ``MISSED`` of the random windows over an alphabet of so many letters reach.
+
+    Exact: each way to split a window into counts of equal letters has a known entropy and probability.
+    """
+    chances = []
+    for counts in _partitions(WINDOW, WINDOW):
+        same = math.prod(map(math.factorial, [*counts, *Counter(counts).values()]))
+        chance = math.factorial(WINDOW) * math.perm(letters, len(counts)) / same / letters**WINDOW
+        chances.append((math.log2(WINDOW) - sum(c * math.log2(c) for c in counts) / WINDOW, chance))
+    below = 0.0
+    for bits, chance in sorted(chances):
+        below += chance
+        if below > MISSED:
+            break
+    return bits - 1e-9  # sums that were adjusted step by step differ in the last digits
+
+
+def _least_bits(tally: Column) -> Column:
+    """The bound of a window: that of the smallest alphabet of keys that has all its characters.
+
+    ``tally`` holds the number of characters of each group in 5 bits each.
+    """
+    def has(*groups: str) -> Column:
+        return tally.bitwiseAND(F.lit(sum(31 << 5 * GROUPS.index(g) for g in groups)).cast("long")) != 0
+
+    return (F.when(~has(*UPPER, *LOWER, *SIGNS), random_bits(10))
+            .when(~has(UPPER[1], LOWER[1], *SIGNS), random_bits(16))
+            .when(~has(*DIGITS), WORD_BITS)
+            .when(~has(*LOWER, DIGITS[1], *SIGNS), random_bits(32))
+            .when(~has(*LOWER, *SIGNS) | ~has(*UPPER, *SIGNS), random_bits(36))
+            .when(has(*LOWER) & has(*UPPER), F.when(has(*SIGNS), random_bits(64)).otherwise(random_bits(62)))
+            .otherwise(WORD_BITS))
+
+
+def has_random_window(run: Column) -> Column:
+    """Whether any ``WINDOW`` characters in a row of ``run`` (made of key characters only) reach their bound.
 
     With counts c of the characters in a window of w, the entropy is log2(w) - sum(c * log2(c)) / w. Moving the
     window by one raises one count and lowers another, so the sum changes by four terms of a small table.
     """
     terms = F.array(*(F.lit(c * math.log2(c) if c else 0.0) for c in range(WINDOW + 2)))
+    units = F.array(*(F.lit(u).cast("long") for u in (0, *(1 << 5 * next(i for i, g in enumerate(GROUPS) if c in g) for c in KEY_CHARACTERS))))
     codes = F.transform(F.split(run, ""), lambda c: F.instr(F.lit(KEY_CHARACTERS), c))
     padded = F.concat(F.array_repeat(F.lit(0), WINDOW), codes)
 
@@ -84,14 +136,19 @@ def window_entropy(run: Column) -> Column:
         counts = F.transform(state["counts"], lambda n, k: n + (k == new).cast("int") - (k == old).cast("int"))
         change = term(more + 1) - term(more) + F.when(old > 0, term(fewer - 1) - term(fewer)).otherwise(0.0)
         total = state["total"] + F.when(new == old, 0.0).otherwise(change)
+        tally = state["tally"] + F.get(units, new) - F.get(units, old)
         seen = state["seen"] + 1
-        bits = F.when(seen >= WINDOW, math.log2(WINDOW) - total / WINDOW).otherwise(0.0)
-        return F.struct(counts.alias("counts"), total.alias("total"), seen.alias("seen"), F.greatest(state["most"], bits).alias("most"))
+        # Each window is judged one step later, from the state, so that its sums are not worked out twice.
+        return F.struct(counts.alias("counts"), total.alias("total"), tally.alias("tally"), seen.alias("seen"),
+                        (state["found"] | reached(state)).alias("found"))
+
+    def reached(state: Column) -> Column:
+        return F.when(state["seen"] >= WINDOW, math.log2(WINDOW) - state["total"] / WINDOW >= _least_bits(state["tally"])).otherwise(False)
 
     start = F.struct(F.array_repeat(F.lit(0), len(KEY_CHARACTERS) + 1).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(0).alias("seen"), F.lit(0.0).alias("most"))
+                     F.lit(0).cast("long").alias("tally"), F.lit(0).alias("seen"), F.lit(False).alias("found"))
     steps = F.arrays_zip(codes.alias("new"), F.slice(padded, 1, F.size(codes)).alias("old"))
-    return F.aggregate(steps, start, move, lambda s: s["most"])
+    return F.aggregate(steps, start, move, lambda s: s["found"] | reached(s))
 
 
 def _high_entropy(text: Column, known: Column) -> Column:
@@ -103,8 +160,7 @@ def _high_entropy(text: Column, known: Column) -> Column:
     def secret(x: Column) -> Column:
         allowed = reduce(lambda a, b: a | b, (x["run"].rlike(p) for p in ALLOWED))
         apart = ~F.exists(known, lambda k: (k["start"] < x["span"]["end"]) & (x["span"]["start"] < k["end"]))
-        bound = F.when(x["run"].rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(KEY_BITS)
-        return F.when(allowed | ~apart, False).otherwise(window_entropy(x["run"]) >= bound)
+        return F.when(allowed | ~apart, False).otherwise(has_random_window(x["run"]))
 
     found = F.transform(F.filter(runs, secret), lambda x: x["span"])
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
