@@ -6,10 +6,11 @@ Patterns, each matched leftmost and without overlap over the whole text:
 * ``access``: ``AKIA`` and further capitals or digits, 16 or more characters in all
 * ``hex``: 32 or more digits or letters a-f
 
-``entropy`` spans are runs of 20 or more key characters that no pattern covers, in which some window of 20
-characters has a Shannon entropy at or over the bound of its character class. The bound is what 99 % of random windows
-over the same alphabet reach. The window moves one character at a time and adjusts two counts. Runs that the allow-list matches (plain words, UUIDs, documented example keys) are
-not reported; the allow-list never removes a pattern's match.
+``entropy`` spans are runs of 20 or more key characters in which some window of 20 characters has a Shannon entropy
+at or over the bound of its character class. The bound is what 99 % of random windows over the same alphabet reach.
+The window moves one character at a time and adjusts two counts. Where a pattern covers part of a run, each part
+outside it is a run of its own, so a key joined to an id is found too. Runs that the allow-list matches (plain words,
+UUIDs, documented example keys) are not reported; the allow-list never removes a pattern's match.
 
 Positions are code points, end exclusive. A null text counts as empty and has no spans. Repeated rows and repeated
 ids are scanned row by row. Everything is a column expression: one pass over the texts, no shuffle.
@@ -51,7 +52,8 @@ ALLOWED = (
     r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$",
     r"EXAMPLE",
 )
-SPANS = "array<struct<start:int,rank:int,end:int>>"
+SPAN = "struct<start:int,rank:int,end:int>"
+SPANS = f"array<{SPAN}>"
 
 
 def _matches(text: Column, rank: int, pattern: str, group: int, least: int) -> Column:
@@ -151,18 +153,35 @@ def has_random_window(run: Column) -> Column:
     return F.aggregate(steps, start, move, lambda s: s["found"] | reached(s))
 
 
+def _outside(x: Column, known: Column) -> Column:
+    """The parts of a run that no known span covers, as (span, run) like the run itself; ``known`` is sorted by start."""
+    whole = x["span"]
+
+    def part(start: Column, end: Column) -> Column:
+        span = F.struct(start.alias("start"), whole["rank"].alias("rank"), end.alias("end"))
+        return F.struct(span.alias("span"), F.substring(x["run"], start - whole["start"] + 1, end - start).alias("run"))
+
+    def skip(state: Column, k: Column) -> Column:
+        parts = F.concat(state["parts"], F.array(part(state["at"], k["start"])))
+        return F.struct(F.greatest(state["at"], k["end"]).alias("at"), parts.alias("parts"))
+
+    touching = F.filter(known, lambda k: (k["start"] < whole["end"]) & (whole["start"] < k["end"]))
+    start = F.struct(whole["start"].alias("at"), F.array().cast(f"array<struct<span:{SPAN},run:string>>").alias("parts"))
+    return F.aggregate(touching, start, skip, lambda s: F.concat(s["parts"], F.array(part(s["at"], whole["end"]))))
+
+
 def _high_entropy(text: Column, known: Column) -> Column:
-    """Spans of runs with a window of high entropy that are not allowed and touch no known span."""
+    """Spans of runs, or of their parts outside known spans, with a window of high entropy that are not allowed."""
     pattern = f"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
     runs = F.arrays_zip(_matches(text, len(PATTERNS), pattern, 0, WINDOW).alias("span"),
                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("run"))
 
     def secret(x: Column) -> Column:
         allowed = reduce(lambda a, b: a | b, (x["run"].rlike(p) for p in ALLOWED))
-        apart = ~F.exists(known, lambda k: (k["start"] < x["span"]["end"]) & (x["span"]["start"] < k["end"]))
-        return F.when(allowed | ~apart, False).otherwise(has_random_window(x["run"]))
+        return F.when(allowed | (F.length(x["run"]) < WINDOW), False).otherwise(has_random_window(x["run"]))
 
-    found = F.transform(F.filter(runs, secret), lambda x: x["span"])
+    parts = F.flatten(F.transform(runs, lambda x: _outside(x, known)))
+    found = F.transform(F.filter(parts, secret), lambda x: x["span"])
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
