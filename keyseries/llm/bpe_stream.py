@@ -29,12 +29,11 @@ from keyseries.llm.token_counts import Agreement, byte_symbols, read_definition
 
 #: How a text is cut before merging: contractions, then letters, digits or other signs with one blank before, then blanks.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_BYTES, CACHED_PIECES = 4096, 400_000
-#: Pieces of up to so many bytes are merged side by side; texts are taken together up to so many characters for it.
-SHORT_BYTES, GROUP_CHARS = 48, 1_000_000
+CHUNK_BYTES = 4096
+#: The ids of pieces of up to so many bytes are remembered, for so many pieces.
+SHORT_BYTES, CACHED_PIECES = 48, 400_000
 #: The longest token is looked up by so many first bytes, which spares trying lengths that no token has.
 HEAD = 4
-NO_TOKEN = 2**31 - 1
 
 
 class Transducer:
@@ -52,12 +51,6 @@ class Transducer:
             self.longest[token[:HEAD]] = max(len(token), self.longest.get(token[:HEAD], 0))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
-        ids = {b: i for i, b in self.bytes_of.items() if b in self.code_of}
-        self.id_of_byte = np.array([ids.get(bytes([b]), 0) for b in range(256)])
-        usable = [(ids[u] << 32 | ids[v], ids[u + v]) for u, v in merges if u in ids and v in ids and u + v in ids]
-        pairs, self.merged = np.array(usable, np.int64).reshape(-1, 2).T
-        self.rank_of_pair = np.append(np.argsort(pairs), len(pairs))
-        self.pairs = np.append(pairs[self.rank_of_pair[:-1]], -1)
         self.marks = re.compile("(" + ("|".join(map(re.escape, self.special)) or r"(?!)") + ")")
         self.pieces = regex.compile(PIECES)
         self.lookahead = self.sufficient_lookahead(merges)
@@ -108,40 +101,6 @@ class Transducer:
                 last, at = out[-1] if out else b"", at - size - 1
         return out
 
-    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Rank of the merge of each two token ids; the number of merges where there is none."""
-        pairs = left << 32 | right
-        found = np.searchsorted(self.pairs[:-1], pairs)
-        return np.where(self.pairs[found] == pairs, self.rank_of_pair[found], len(self.merged))
-
-    def merge_side_by_side(self, pieces: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Token ids of many short pieces, as pairs of piece positions and a matrix with one row for each of them.
-
-        Pieces with equally many tokens form a matrix. Each piece in the longest ones does its first merge, which makes
-        it one token shorter, so that it joins the next matrix; pieces without a merge are finished. A last column
-        that merges with nothing marks the end.
-        """
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        symbols, starts = self.id_of_byte[np.frombuffer(b"".join(pieces), np.uint8)], np.cumsum(sizes) - sizes
-        longest = int(sizes.max(initial=0))
-        rows, tokens, ranks = np.empty(0, np.int64), np.empty((0, longest + 1), np.int64), np.empty((0, longest), np.int64)
-        for size in range(longest, 0, -1):
-            new = np.flatnonzero(sizes == size)
-            added = np.full((len(new), size + 1), NO_TOKEN)
-            added[:, :-1] = symbols[starts[new][:, None] + np.arange(size)]
-            rows, tokens = np.concatenate([rows, new]), np.concatenate([tokens, added])
-            ranks = np.concatenate([ranks, self.rank(added[:, :-1], added[:, 1:])])
-            at = ranks.argmin(1)
-            lowest = ranks[np.arange(len(rows)), at]
-            going = lowest < len(self.merged)
-            yield rows[~going], tokens[~going, :-1]
-            rows, at = rows[going], at[going]
-            kept, line = np.arange(size + 1) != at[:, None] + 1, np.arange(len(rows))
-            tokens, ranks = tokens[going][kept].reshape(-1, size), ranks[going][kept[:, :-1]].reshape(len(rows), size - 1)
-            tokens[line, at] = self.merged[lowest[going]]
-            for changed in (np.maximum(at - 1, 0), at):
-                ranks[line, changed] = self.rank(tokens[line, changed], tokens[line, changed + 1])
-
     def stream(self, data: Iterable[bytes]) -> Iterator[bytes]:
         """Tokens of a byte stream, each as soon as it is stable."""
         buffer = b""
@@ -158,23 +117,15 @@ class Transducer:
             buffer = buffer[done:]
         yield from self.merge(buffer)
 
-    def cut(self, text: str) -> list[str]:
-        """Special tokens of a text and the pieces between them."""
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text as unsigned 32-bit integers."""
         out = []
         for part in self.marks.split(text):
-            out.extend([part] if part in self.special else self.pieces.findall(part))
-        return out
-
-    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
-        """Token ids of each text as unsigned 32-bit integers."""
-        group, size = [], 0
-        for text in texts:
-            group.append(self.cut(text))
-            size += len(text)
-            if size >= GROUP_CHARS:
-                yield from self.known.encode(group)
-                group, size = [], 0
-        yield from self.known.encode(group)
+            if part in self.special:
+                out.append(self.special[part].to_bytes(4, "little"))
+            else:
+                out.extend(map(self.known.__getitem__, self.pieces.findall(part)))
+        return np.frombuffer(b"".join(out), "<u4")
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
         """Text of the ids, a few thousand tokens at a time.
@@ -188,31 +139,21 @@ class Transducer:
 
 
 class EncodedPieces(dict):
-    """Ids of pieces and special tokens as little-endian 32-bit integers; those of short pieces are remembered."""
+    """Ids of pieces as little-endian 32-bit integers; those of short pieces are remembered."""
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
 
-    def encode(self, texts: list[list[str]]) -> list[np.ndarray]:
-        """Ids of texts that are cut into pieces. The short pieces that are new in them are merged together."""
-        if len(self) > CACHED_PIECES:
-            self.clear()
-        new = [p for p in set().union(*texts).difference(self) if p not in self.transducer.special]
-        data = [p.encode() for p in new]
-        short = [i for i, d in enumerate(data) if len(d) <= SHORT_BYTES]
-        for rows, tokens in self.transducer.merge_side_by_side([data[i] for i in short]):
-            ids, width = tokens.astype("<u4").tobytes(), 4 * tokens.shape[1]
-            for k, row in enumerate(rows.tolist()):
-                self[new[short[row]]] = ids[k * width:(k + 1) * width]
-        return [np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4") for pieces in texts]
-
     def __missing__(self, piece: str) -> bytes:
-        if piece in self.transducer.special:
-            return self.transducer.special[piece].to_bytes(4, "little")
         data = piece.encode()
         tokens = self.transducer.stream(data[i:i + CHUNK_BYTES] for i in range(0, len(data), CHUNK_BYTES))
-        return b"".join(map(self.transducer.code_of.__getitem__, tokens))
+        ids = b"".join(map(self.transducer.code_of.__getitem__, tokens))
+        if len(data) <= SHORT_BYTES:
+            if len(self) >= CACHED_PIECES:
+                self.clear()
+            self[piece] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -230,8 +171,8 @@ def encode_documents(documents: DataFrame, definition: str, with_ids: bool = Tru
 
         def step(rows: dict[str, list]) -> dict[str, list]:
             out: dict[str, list] = {"doc_id": rows["doc_id"], "n_tokens": [], "ids_sha256": [], "decoded_sha256": [], "ids": []}
-            for ids in transducer.encode(text or "" for text in rows["text"]):
-                decoded = hashlib.sha256()
+            for text in rows["text"]:
+                ids, decoded = transducer.encode(text or ""), hashlib.sha256()
                 for piece in transducer.decode(ids):
                     decoded.update(piece.encode())
                 out["n_tokens"].append(len(ids))
