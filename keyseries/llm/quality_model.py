@@ -100,6 +100,6 @@ def predict_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a fifth of the documents, by a hash of their ids, is never learned from."""
     documents, held_out = read_corpus(spark, folder), id_remainder(5) == 0
     labels = read_corpus(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    weights = fit_quality(training_sample(documents, labels, SAMPLE_PER_CLASS))
+    weights = fit_quality(training_sample(documents, labels, SAMPLE_PER_CLASS, (0, 1)))
     return score_quality(documents, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"))

@@ -203,7 +203,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel | None) -> Callable
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """A model from the labelled documents that are not held out, a fifth of them by a hash of their ids."""
     known = labels.filter(id_remainder(5) != 0).select("doc_id", F.col("toxic").alias("label"))
-    return fit_toxicity(training_sample(documents, known, SAMPLE_PER_CLASS))
+    return fit_toxicity(training_sample(documents, known, SAMPLE_PER_CLASS, (0, 1)))
 
 
 def predict_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from keyseries.llm import bpe_stream, language_id, mixing, near_duplicates, neighbours, quality_model, quality_rules, secret_scan, token_counts, toxicity
+from keyseries.llm.corpus import sample_ids
 
 SOUNDS = {"aa": ["ka", "to", "mi", "ra"], "bb": ["esch", "ung", "pfer", "ich"]}
 
@@ -45,6 +46,14 @@ def test_toxic_texts_misspelled_and_quoted():
     assert 0 <= model.score(None) == model.score("") < 0.5
 
 
+def test_samples_are_shortened_before_the_shuffle(spark):
+    labelled = spark.range(9000).selectExpr("id as doc_id", "int(id % 3 = 0) as label")
+    picked = sample_ids(labelled, 2500, (0, 1))
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
+    assert sorted(picked.collect()) == sorted(sample_ids(labelled, 2500).collect())
+
+
 def test_quality_model_separates_junk():
     sample = [(text("aa", i) if i % 2 else text("aa", i).replace(" ", "### "), i % 2) for i in range(200)]
     weights, tokens = quality_model.fit_quality(sample), quality_model.Tokens()
