@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from keyseries.functions.scalars import stable_id
 from keyseries.operators.runs import SEVERITIES
+from keyseries.session import materialize
 
 DEFAULT_AS_OF = dt.date(2026, 12, 31)
 DEFAULT_COOLDOWN_HOURS = 24.0
+DEFAULT_ERROR_RATE = 0.2
 DIGEST_CAPS = {"critical": 10, "warning": 10, "info": 5}
 LIST_LIMIT = 5
 #: Days from year 1 to year 9999 fit into so many bits.
@@ -182,21 +184,20 @@ def stale_and_missing(observations: DataFrame, catalog: DataFrame, log: DataFram
     probes = _each_rule(log.select("run_id", "run_timestamp"), r).select(
         "run_id", "rule_name", "kind", "days", "run_timestamp", F.date_sub(F.to_date("run_timestamp"), F.col("days")).alias("cut"))
     c = _probe_counts(_per_block(_series_last_dates(observations, catalog)), probes)
-    word = F.when(F.col("kind") == "data_freshness", F.lit("stale")).otherwise(F.lit("missing"))
     more = F.col("n") - F.size("first_ids")
-    details = F.concat(F.col("n").cast("string"), F.lit(" series "), word, F.lit(": "), F.array_join("first_ids", ", "),
-                       F.when(more > 0, F.concat(F.lit(" and "), more.cast("string"), F.lit(" more"))).otherwise(F.lit("")))
+    listed = F.concat(F.array_join("first_ids", ", "),
+                      F.when(more > 0, F.concat(F.lit(" and "), more.cast("string"), F.lit(" more"))).otherwise(F.lit("")))
     return c.where(F.col("n") > 0).select(
-        "run_id", "rule_name", "kind", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("n"),
-        details.alias("details"),
-        F.to_json(F.struct("run_id", F.col("n").alias("count"), "days", F.col("first_ids").alias("series"))).alias("metadata"))
+        "run_id", "rule_name", "kind", F.col("run_timestamp").alias("timestamp"), F.col("n").cast("long").alias("n"), "days",
+        listed.alias("series"))
 
 
 def alert_data_freshness(observations: DataFrame, catalog: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
     """Fire when catalog series with rows are older than max_age_days at the run date; list the first five."""
     r = rules.where(F.col("condition.type") == "data_freshness")
     return stale_and_missing(observations, catalog, log, r).select(
-        "run_id", "rule_name", "timestamp", F.col("n").alias("stale_count"), "details")
+        "run_id", "rule_name", "timestamp", F.col("n").alias("stale_count"),
+        F.concat(F.col("n").cast("string"), F.lit(" series stale: "), "series").alias("details"))
 
 
 ALERT_DATA_FRESHNESS_SQL = """
@@ -219,7 +220,8 @@ def alert_missing_data(observations: DataFrame, catalog: DataFrame, log: DataFra
     """Fire when catalog series have no row on or after the run date minus ``days``; list the first five."""
     r = rules.where(F.col("condition.type") == "missing_data")
     return stale_and_missing(observations, catalog, log, r).select(
-        "run_id", "rule_name", "timestamp", F.col("n").alias("missing_count"), "details")
+        "run_id", "rule_name", "timestamp", F.col("n").alias("missing_count"),
+        F.concat(F.col("n").cast("string"), F.lit(" series missing: "), "series").alias("details"))
 
 
 ALERT_MISSING_DATA_SQL = """
@@ -244,7 +246,8 @@ def alert_error_rate(stats: DataFrame, log: DataFrame, rules: DataFrame) -> Data
                                           F.count_if(F.col("outcome") == "error").alias("failed"))
     runs = log.select("run_id", "run_timestamp").join(per_run, "run_id").where(F.col("total") > 0) \
         .withColumn("rate", F.col("failed") / F.col("total"))
-    r = enabled_rules(rules, "error_rate").select("rule_name", F.col("operator").alias("op"), F.col("threshold").alias("thr"))
+    r = enabled_rules(rules, "error_rate").select("rule_name", F.coalesce("operator", F.lit(">=")).alias("op"),
+                                                    F.coalesce("threshold", F.lit(DEFAULT_ERROR_RATE)).alias("thr"))
     j = _each_rule(runs, r)
     return j.where(_compare(F.col("rate"), F.col("op"), F.col("thr"), allowed=(">=", ">"))).select(
         "run_id", "rule_name", F.col("run_timestamp").alias("timestamp"),
@@ -254,8 +257,8 @@ def alert_error_rate(stats: DataFrame, log: DataFrame, rules: DataFrame) -> Data
 ALERT_ERROR_RATE_SQL = """
 WITH s AS (SELECT run_id, count(*) AS total, count(*) FILTER (WHERE outcome = 'error') AS failed
            FROM run_series_stats GROUP BY run_id),
-r AS (SELECT name AS rule_name, condition.operator AS op, condition.threshold AS thr FROM alert_rules
-      WHERE coalesce(enabled, true) AND condition.type = 'error_rate'),
+r AS (SELECT name AS rule_name, coalesce(condition.operator, '>=') AS op, coalesce(condition.threshold, 0.2) AS thr
+      FROM alert_rules WHERE coalesce(enabled, true) AND condition.type = 'error_rate'),
 c AS (SELECT l.run_id, l.run_timestamp, s.failed, s.total, s.failed / s.total AS rate, r.*
       FROM ingestion_log l JOIN s USING (run_id) CROSS JOIN r WHERE s.total > 0)
 SELECT run_id, rule_name, run_timestamp AS timestamp, failed, total, rate FROM c
@@ -267,26 +270,39 @@ WHERE (op = '>=' AND rate >= thr) OR (op = '>' AND rate > thr)
 
 def candidate_alerts(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,
                      catalog: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every firing (run, rule) of the enabled rules, with a details text and its figures as JSON."""
-    def described(fired: DataFrame, details: Column, *figures: Column) -> DataFrame:
-        return fired.select(*CANDIDATE_COLUMNS, details.alias("details"),
-                            F.to_json(F.struct("run_id", *figures)).alias("metadata"))
-
-    count, failed, total = (F.col(c).cast("string") for c in ("count", "failed", "total"))
-    status = described(_status_matches(log, rules), F.concat(F.lit("run ended as "), "status"), F.col("status"))
+    """Every firing (run, rule) of the enabled rules, with a message, the series that it lists, and its figures as JSON."""
+    def described(fired: DataFrame, details: tuple, *figures: Column, series: Column = F.lit(None)) -> DataFrame:
+        text = F.concat(*(F.lit(part) if isinstance(part, str) else part.cast("string") for part in details))
+        return fired.select(*CANDIDATE_COLUMNS, text.alias("details"), series.cast("string").alias("series"),
+                            F.to_json(F.struct(*figures)).alias("metadata"))
+
+    count, severity, failed, total, n, days, series = map(F.col, ("count", "count_severity", "failed", "total", "n", "days", "series"))
+    status = described(_status_matches(log, rules), ("Ingestion run completed with status: ", F.col("status")),
+                       F.col("run_id"), F.col("status"))
+    plain_threshold = F.regexp_replace(F.col("thr").cast("decimal(38,9)").cast("string"), r"\.?0+$", "")
     dq = described(_count_matches(log, findings, rules),
-                   F.concat(count, F.lit(" findings of severity "), "count_severity"),
-                   F.col("count"), F.col("count_severity").alias("severity"), F.col("thr").alias("threshold"))
-    ages = stale_and_missing(observations, catalog, log, rules).select(*CANDIDATE_COLUMNS, "details", "metadata")
-    err = described(alert_error_rate(stats, log, rules), F.concat(failed, F.lit(" of "), total, F.lit(" series failed")),
-                    F.col("failed"), F.col("total"), F.col("rate"))
-    return status.unionByName(dq).unionByName(ages).unionByName(err)
-
-
-def candidate_details(candidates: DataFrame) -> DataFrame:
-    """One details text and metadata per (run, rule)."""
-    return candidates.groupBy("run_id", "rule_name").agg(F.min(F.struct("details", "metadata")).alias("d")) \
-        .select("run_id", "rule_name", "d.details", "d.metadata")
+                   (count, " ", severity, " DQ findings detected (threshold: ", plain_threshold, ")"),
+                   count, severity.alias("severity"), F.col("thr").alias("threshold"))
+    percent = F.bround(F.lit(100) * failed / total, 1).cast("decimal(5,1)")
+    err = described(alert_error_rate(stats, log, rules), ("High API error rate: ", percent, "% (", failed, "/", total, " series failed)"),
+                    F.col("rate").alias("error_rate"), failed, total)
+    ages = stale_and_missing(observations, catalog, log, rules)
+    stale = described(ages.where(F.col("kind") == "data_freshness"), (n, " series haven't been updated in ", days, " days"),
+                      n.alias("stale_count"), days.alias("max_age_days"), series, series=series)
+    missing = described(ages.where(F.col("kind") == "missing_data"), (n, " series have no data in the last ", days, " days"),
+                        n.alias("missing_count"), days, series, series=series)
+    return status.unionByName(dq).unionByName(err).unionByName(stale).unionByName(missing)
+
+
+def alert_notifications(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,
+                        catalog: DataFrame, rules: DataFrame, history: DataFrame) -> DataFrame:
+    """Every alert that the cooldown lets through, with its rule's severity and description, message and figures."""
+    found = materialize(candidate_alerts(log, findings, stats, observations, catalog, rules), "alert-candidates")
+    texts = found.groupBy("run_id", "rule_name").agg(F.min(F.struct("details", "series", "metadata")).alias("d"))
+    emitted = alert_cooldown(found.select(*CANDIDATE_COLUMNS).distinct(), rules, history)
+    return emitted.join(texts, ["run_id", "rule_name"]).join(
+        enabled_rules(rules).select("rule_name", "severity", "description"), "rule_name").select(
+        "run_id", "rule_name", "severity", "description", "timestamp", "d.details", "d.series", "d.metadata")
 
 
 def evaluate_rules(log: DataFrame, findings: DataFrame, stats: DataFrame, observations: DataFrame,
@@ -312,60 +328,71 @@ FROM c JOIN alert_rules r ON r.name = c.rule_name JOIN ingestion_log l USING (ru
 
 # ---------------------------------------------------------------------------- cooldown
 
+def _next_allowed(moments: DataFrame) -> DataFrame:
+    """For every moment (rule_name, t, gap), the rule's first moment at least its gap later, as ``next`` (NULL: none).
+
+    Moments and the times that look for one are dealt by minute. Within a minute a window finds the answer; a time with
+    nothing after it in its own minute takes the first moment of the rule's next minute that has any. So no task sorts
+    more than one minute of a rule, or the minutes of its history.
+    """
+    minute = F.floor(F.col("at") / 60_000_000)
+    marks = moments.select("rule_name", F.col("t").alias("at"), "t", F.lit(None).cast("long").alias("asker")).unionByName(
+        moments.select("rule_name", (F.col("t") + F.col("gap")).alias("at"), F.lit(None).cast("long").alias("t"),
+                       F.col("t").alias("asker"))).withColumn("minute", minute)
+    later = Window.partitionBy("rule_name", "minute").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    after = Window.partitionBy("rule_name").orderBy("minute").rowsBetween(1, Window.unboundedFollowing)
+    minutes = marks.groupBy("rule_name", "minute").agg(F.min("t").alias("first")) \
+        .select("rule_name", "minute", F.min("first").over(after).alias("beyond"))
+    return marks.withColumn("within", F.min("t").over(later)).where(F.col("asker").isNotNull()) \
+        .join(minutes, ["rule_name", "minute"]).select(
+            "rule_name", F.col("asker").alias("t"), F.coalesce("within", "beyond").alias("next"))
+
+
+def _reached(starts: DataFrame, jumps: DataFrame) -> DataFrame:
+    """Every (rule_name, t) that the jumps lead to from the starts, these included.
+
+    Each pass also joins the jumps with themselves, which doubles their length, so the number of passes grows with the
+    logarithm of the longest chain.
+    """
+    reached, jumps = starts, materialize(jumps.where(F.col("next").isNotNull()), "cooldown-jumps")
+    while not jumps.isEmpty():
+        landed = reached.join(jumps, ["rule_name", "t"]).select("rule_name", F.col("next").alias("t"))
+        reached = materialize(reached.unionByName(landed).distinct(), "cooldown-reached")
+        onward = jumps.select("rule_name", F.col("t").alias("next"), F.col("next").alias("last"))
+        jumps = materialize(jumps.join(onward, ["rule_name", "next"]).select("rule_name", "t", F.col("last").alias("next")),
+                            "cooldown-jumps")
+    return reached
+
+
 def alert_cooldown(candidates: DataFrame, rules: DataFrame, history: DataFrame) -> DataFrame:
     """Per rule, keep candidates outside the cooldown after the last emitted alert.
 
     Candidates are taken in (timestamp, run_id) order; the first is compared with the
-    rule's newest stored alert. A dropped candidate does not extend the cooldown, so the
-    chain is sequential. It starts anew after every pause of at least the cooldown, since a
-    candidate after such a pause is always kept; each stretch between pauses is folded alone.
+    rule's newest stored alert. A dropped candidate does not extend the cooldown. So each
+    candidate has one successor, the first that is allowed after it, and those are kept that
+    the rule's first one leads to. Without a cooldown every candidate is kept.
     """
-    cool = rules.select(F.col("name").alias("rule_name"),
-                        F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)).alias("cooldown_hours"))
+    cool = rules.groupBy(F.col("name").alias("rule_name")).agg(F.first("cooldown_hours").alias("hours"))
     last = history.groupBy("rule_name").agg(F.max("timestamp").alias("last_alert"))
-    due = candidates.select("rule_name", "run_id", "timestamp", F.unix_micros("timestamp").alias("t")) \
-        .join(cool, "rule_name", "left").join(last, "rule_name", "left") \
-        .withColumn("gap", (F.coalesce("cooldown_hours", F.lit(DEFAULT_COOLDOWN_HOURS)) * 3600 * 1000000).cast("long")) \
-        .where(F.col("last_alert").isNull() | (F.col("t") >= F.unix_micros("last_alert") + F.col("gap")))
-    w = Window.partitionBy("rule_name").orderBy("t", "run_id")
-    stretches = due.withColumn("pause", F.col("t") - F.lag("t").over(w) >= F.col("gap")) \
-        .withColumn("stretch", F.count_if("pause").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    j = stretches.groupBy("rule_name", "gap", "stretch").agg(
-        F.array_sort(F.collect_list(F.struct("t", "run_id", "timestamp"))).alias("cands"))
-    init = F.struct(F.lit(None).cast("long").alias("last"),
-                    F.array().cast("array<struct<t:bigint,run_id:string,timestamp:timestamp>>").alias("out"))
-    folded = F.aggregate(
-        "cands", init,
-        lambda acc, x: F.when(acc["last"].isNull() | (x["t"] >= acc["last"] + F.col("gap")),
-                              F.struct(x["t"].alias("last"), F.array_append(acc["out"], x).alias("out")))
-        .otherwise(acc))
-    return j.select("rule_name", F.explode(folded["out"]).alias("e")).select(
-        F.col("e.run_id").alias("run_id"), "rule_name", F.col("e.timestamp").alias("timestamp"))
+    due = candidates.join(cool, "rule_name", "left").join(last, "rule_name", "left").select(
+        "run_id", "rule_name", "timestamp", F.unix_micros("timestamp").alias("t"), F.unix_micros("last_alert").alias("last"),
+        F.round(F.coalesce("hours", F.lit(DEFAULT_COOLDOWN_HOURS)) * 3_600_000_000).cast("long").alias("gap")) \
+        .where(F.col("last").isNull() | (F.col("t") >= F.col("last") + F.col("gap")))
+    due = materialize(due, "cooldown-due")
+    # Of candidates at the same time, the first run stands for all.
+    moments = due.where("gap > 0").groupBy("rule_name", "t").agg(F.min("run_id").alias("run_id"), F.first("gap").alias("gap"))
+    starts = moments.groupBy("rule_name").agg(F.min("t").alias("t"))
+    kept = _reached(starts, _next_allowed(moments)).join(moments, ["rule_name", "t"]).select("run_id", "rule_name", "t")
+    return due.join(kept, ["run_id", "rule_name", "t"], "left_semi").unionByName(due.where("gap <= 0")).select(*CANDIDATE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------- history
 
-def alert_rows(emitted: DataFrame, rules: DataFrame, details: DataFrame | None = None) -> DataFrame:
-    """Emitted alerts in the stored alert_history schema, with deterministic ids."""
-    r = enabled_rules(rules).select("rule_name", "severity", "description")
-    e = emitted.join(r, "rule_name", "left")
-    if details is not None:
-        e = e.join(details.select("run_id", "rule_name", "details", "metadata"), ["run_id", "rule_name"], "left")
-    else:
-        e = e.withColumns({c: F.lit(None).cast("string") for c in ("details", "metadata")})
-    return e.select(
-        stable_id("rule_name", "run_id").alias("alert_id"), "rule_name",
-        F.coalesce("severity", F.lit("info")).alias("severity"), "description", "timestamp",
-        F.coalesce("details", F.concat(F.lit("run "), F.col("run_id"), F.lit(": condition met"))).alias("details"),
-        F.coalesce("metadata", F.to_json(F.struct("run_id"))).alias("metadata"), F.lit(False).alias("acknowledged"), "run_id")
-
-
-def append_alerts(history: DataFrame, new_alerts: DataFrame) -> DataFrame:
-    """History plus new alerts whose id is not stored yet, unacknowledged."""
-    cols = history.columns
-    fresh = new_alerts.select(*cols).join(history.select("alert_id"), "alert_id", "left_anti") \
-        .dropDuplicates(["alert_id"]).withColumn("acknowledged", F.lit(False))
-    return history.unionByName(fresh.select(*cols))
+def alert_rows(notifications: DataFrame) -> DataFrame:
+    """Emitted alerts in the stored alert_history schema, with deterministic ids, and their run."""
+    return notifications.select(
+        stable_id("rule_name", "run_id").alias("alert_id"), "rule_name", "severity", "description", "timestamp", "details",
+        "metadata", F.lit(False).alias("acknowledged"), "run_id")
 
 
 def acknowledge_alerts(history: DataFrame, alert_ids=None) -> DataFrame:
@@ -427,17 +454,21 @@ FROM r WHERE position <= cap
 """
 
 
-def daily_digest(history: DataFrame, day=dt.date(2026, 12, 30)) -> DataFrame:
-    """The digest of one day: its counts with the top alerts of each severity."""
-    d = F.lit(day).cast("date")
-    h = history.where(F.to_date("timestamp") == d)
-    return digest_top_alerts(h).join(alert_digest(h), "day").select(
-        "day", "severity", "position", "alert_id", "total").orderBy("severity", "position")
+def daily_digest(history: DataFrame, day: dt.date | None = None) -> DataFrame:
+    """The digest of one day (default: that of the newest alert): its counts with the top alerts of each severity."""
+    if day is None:
+        newest = history.agg(F.to_date(F.max("timestamp")).alias("day"))
+        of_day = history.withColumn("day", F.to_date("timestamp")).join(newest, "day", "left_semi").drop("day")
+    else:
+        of_day = history.where(F.to_date("timestamp") == F.lit(day).cast("date"))
+    return digest_top_alerts(of_day).join(alert_digest(of_day), "day").select(
+        "day", "severity", "position", "alert_id", *SEVERITIES, "total").orderBy("severity", "position")
 
 
 DAILY_DIGEST_SQL = """
 WITH t AS (""" + DIGEST_TOP_ALERTS_SQL + """), d AS (""" + ALERT_DIGEST_SQL + """)
-SELECT t.day, t.severity, t.position, t.alert_id, d.total FROM t JOIN d USING (day) WHERE t.day = DATE '2026-12-30'
+SELECT t.day, t.severity, t.position, t.alert_id, d.critical, d.warning, d.info, d.total FROM t JOIN d USING (day)
+WHERE t.day = (SELECT CAST(max(timestamp) AS DATE) FROM alert_history)
 """
 
 

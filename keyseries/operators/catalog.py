@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyseries.functions.scalars import KNOWN_SOURCES, default_category, source_name, strip_text
@@ -161,6 +161,45 @@ FROM configured WHERE title IS NOT NULL AND units IS NOT NULL AND frequency IS N
 """
 
 
+#: Fields that a stored series shares with its configuration.
+SHARED_FIELDS = ["title", "units", "frequency", "seasonal_adjustment", "tier", "source"]
+
+
+def catalog_drift(config: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Where the stored catalog and the configuration disagree: one row per missing or retired series or changed field.
+
+    Values compare exactly, NULL with NULL too; only sources are normalised first. Both are shown as text.
+    """
+    def fields(rows: DataFrame, name: str) -> DataFrame:
+        values = [source_name("source") if f == "source" else F.col(f).cast("string") for f in SHARED_FIELDS]
+        return rows.select("series_id", F.array(*values).alias(name))
+
+    sides = fields(configured_series(config), "new").join(fields(catalog, "old"), "series_id", "full")
+    new, old, none = F.col("new"), F.col("old"), F.lit(None).cast("string")
+
+    def difference(kind: str, field: str = "", configured: Column = none, stored: Column = none) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.lit(field).alias("field"), configured.alias("configured"), stored.alias("stored"))
+
+    changed = F.array(*(F.when(~new[k].eqNullSafe(old[k]), difference("changed", f, new[k], old[k])) for k, f in enumerate(SHARED_FIELDS)))
+    found = F.when(old.isNull(), F.array(difference("missing"))).when(new.isNull(), F.array(difference("retired"))) \
+        .otherwise(F.array_compact(changed))
+    return sides.select("series_id", F.explode(found).alias("d")).select("series_id", "d.*")
+
+
+CATALOG_DRIFT_SQL = "WITH " + _CONFIGURED_SQL + """,
+c AS (SELECT series_id, unnest([{'f': 'title', 'v': title}, {'f': 'units', 'v': units}, {'f': 'frequency', 'v': frequency},
+        {'f': 'seasonal_adjustment', 'v': seasonal_adjustment}, {'f': 'tier', 'v': CAST(tier AS VARCHAR)},
+        {'f': 'source', 'v': coalesce(nullif(upper(trim(source)), ''), 'FRED')}]) AS x FROM configured),
+s AS (SELECT series_id, unnest([{'f': 'title', 'v': title}, {'f': 'units', 'v': units}, {'f': 'frequency', 'v': frequency},
+        {'f': 'seasonal_adjustment', 'v': seasonal_adjustment}, {'f': 'tier', 'v': CAST(tier AS VARCHAR)},
+        {'f': 'source', 'v': coalesce(nullif(upper(trim(source)), ''), 'FRED')}]) AS x FROM series_catalog)
+SELECT c.series_id, 'changed' AS kind, c.x.f AS field, c.x.v AS configured, s.x.v AS stored
+FROM c JOIN s ON s.series_id = c.series_id AND s.x.f = c.x.f AND s.x.v IS DISTINCT FROM c.x.v
+UNION ALL SELECT series_id, 'missing', '', NULL, NULL FROM configured WHERE series_id NOT IN (SELECT series_id FROM series_catalog)
+UNION ALL SELECT series_id, 'retired', '', NULL, NULL FROM series_catalog WHERE series_id NOT IN (SELECT series_id FROM configured)
+"""
+
+
 def filter_catalog(catalog: DataFrame, source="bls", tier=None, series_id=None) -> DataFrame:
     """Catalog rows by source (any case, trimmed), tier and id, each with a display label."""
     out = catalog

@@ -41,6 +41,45 @@ SELECT batch_id, series_id, observation_date, value, load_timestamp, copies FROM
 """
 
 
+def build_vintages(observations: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every version of each observation with the time that it held.
+
+    The stored row comes first and has no start (``valid_from`` NULL); the last-arrived row of each batch follows in
+    order of load time, the greatest batch among equal times. A row that repeats the value before it starts no new
+    version. The current version has no end. Windows run over one key, so a series re-sent in every batch spreads out.
+    """
+    stored = reduce_observations(observations).select(*OBS_KEY, F.lit(None).cast("timestamp").alias("valid_from"), "value")
+    arrived = dedupe_revisions(revisions).groupBy(*OBS_KEY, F.col("load_timestamp").alias("valid_from")).agg(
+        F.max_by("value", "batch_id").alias("value"))
+    by_time = Window.partitionBy(*OBS_KEY).orderBy(F.asc_nulls_first("valid_from"))
+    first = F.row_number().over(by_time) == 1
+    starts = stored.unionByName(arrived).withColumn("starts", first | ~F.col("value").eqNullSafe(F.lag("value").over(by_time)))
+    return starts.where("starts").select(*OBS_KEY, F.row_number().over(by_time).cast("long").alias("version"), "value", "valid_from",
+                                         F.lead("valid_from").over(by_time).alias("valid_to"))
+
+
+def as_of(vintages: DataFrame, moment) -> DataFrame:
+    """The observations as they stood at a moment, from their versions."""
+    at = F.lit(moment).cast("timestamp")
+    return vintages.where((F.col("valid_from").isNull() | (F.col("valid_from") <= at))
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > at))).select(*OBS_KEY, "value")
+
+
+BUILD_VINTAGES_SQL = "WITH d AS (" + DEDUPE_REVISIONS_SQL + """),
+r AS (SELECT series_id, observation_date, load_timestamp AS valid_from, arg_max(struct_pack(v := value), batch_id).v AS value
+      FROM d GROUP BY ALL
+      UNION ALL
+      SELECT series_id, observation_date, NULL, value FROM (
+        SELECT *, row_number() OVER (PARTITION BY series_id, observation_date
+            ORDER BY load_timestamp DESC NULLS LAST, value DESC NULLS LAST) AS rn FROM observations) WHERE rn = 1),
+s AS (SELECT *, lag(value) OVER w AS before, row_number() OVER w AS n FROM r
+      WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY valid_from NULLS FIRST))
+SELECT series_id, observation_date, row_number() OVER w AS version, value, valid_from, lead(valid_from) OVER w AS valid_to
+FROM s WHERE n = 1 OR value IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY series_id, observation_date ORDER BY valid_from NULLS FIRST)
+"""
+
+
 def series_revision_history(revisions: DataFrame) -> DataFrame:
     """Per key: how often it arrived, how often its value changed, and by how much in all and at most."""
     order = F.struct("load_timestamp", "batch_id")

@@ -17,14 +17,13 @@ RAPID_CHANGE_PCT = 100.0
 RAPID_CHANGE_MIN_BASE = 0.1
 
 
-def expected_pairs(runs: DataFrame, series: DataFrame, checked: bool = False) -> DataFrame:
+def expected_pairs(runs: DataFrame, series: DataFrame) -> DataFrame:
     """Every (run, series) pair a run is expected to report on.
 
     The output is by definition the product of the two sets. The run side is the list of
-    runs being checked (one per schedule tick); it is broadcast after a size check (already
-    done when ``checked``), so the series side stays partitioned and is never shuffled.
+    runs being checked, one per schedule tick.
     """
-    return series.crossJoin(runs if checked else runs)
+    return series.crossJoin(runs)
 
 
 def check_missing_series(config: DataFrame, stats: DataFrame, log: DataFrame) -> DataFrame:

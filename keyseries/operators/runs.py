@@ -157,15 +157,15 @@ def run_rollup(stats: DataFrame, findings: DataFrame) -> DataFrame:
 
     Status: failed with any critical finding, else partial with any series error, else
     success. The error message lists the series errors (already 'series_id: text') ordered
-    by series id, then 'dq_critical=N' and a summary of the critical findings.
+    by series id, then 'dq_critical=' and a summary of the critical findings.
     """
     per_run = stats.groupBy("run_id").agg(
         F.sum("rows_fetched").alias("total_rows_fetched"),
         F.sum("rows_processed").alias("total_rows_processed"),
         F.array_sort(F.array_distinct(F.collect_list(F.when(F.col("outcome") == "ok", F.col("series_id"))))).alias("series_ingested"),
         F.count_if(F.col("outcome") == "error").alias("errors"),
-        F.sort_array(F.collect_list(F.when(F.col("outcome") == "error",
-                                           F.struct("series_id", F.coalesce("error", F.concat(F.col("series_id"), F.lit(": error"))).alias("e"))))).alias("errs"),
+        F.sort_array(F.collect_list(F.when((F.col("outcome") == "error") & F.col("error").isNotNull(),
+                                           F.struct("series_id", F.col("error").alias("e"))))).alias("errs"),
     )
     critical = findings.where(F.col("severity") == "critical")
     crit_summary = summarize(critical, ["run_id"], [F.col("finding_timestamp"), F.col("report_id")]) \
@@ -173,7 +173,7 @@ def run_rollup(stats: DataFrame, findings: DataFrame) -> DataFrame:
     joined = per_run.join(crit_summary, "run_id", "left").withColumn("critical", F.coalesce("critical", F.lit(0)).cast("long"))
     error_texts = F.transform("errs", lambda x: x["e"])
     parts = F.concat(error_texts, F.when(F.col("critical") > 0, F.array(
-        F.concat(F.lit("dq_critical="), F.col("critical").cast("string"), F.lit(" ("), F.col("critical_summary"), F.lit(")"))))
+        F.concat(F.lit("dq_critical="), "critical_summary")))
         .otherwise(F.array().cast("array<string>")))
     status = F.when(F.col("critical") > 0, "failed").when(F.col("errors") > 0, "partial").otherwise("success")
     return joined.select(
@@ -260,38 +260,61 @@ ORDER BY l.run_timestamp DESC, l.run_id, d.finding_timestamp
 """
 
 
+def _with_status(log: DataFrame, status: Column, message: Column) -> DataFrame:
+    new = {"status": status, "error_message": message}
+    return log.withColumns(new)
+
+
 def patch_run_status(log: DataFrame, findings: DataFrame) -> DataFrame:
-    """Mark runs with critical findings failed and append 'dq_critical=N' to their message once.
+    """Mark runs with critical findings failed and end their message in 'dq_critical=N'.
 
-    Returns the whole log with patched status and error_message; other columns unchanged.
+    Returns the whole log with patched status and error_message; other columns unchanged. A message that ends so
+    already is kept, whatever else it holds.
     """
-    patch = findings.where(F.col("severity") == "critical").groupBy("run_id").agg(F.count(F.lit(1)).alias("n"))
-    j = log.join(patch, "run_id", "left")
-    suffix = F.concat(F.lit("dq_critical="), F.col("n").cast("string"))
-    msg = F.col("error_message")
-    already = F.regexp_extract(msg, r"dq_critical=(\d+)", 1) == F.col("n").cast("string")
-    new_msg = F.when(F.col("n").isNull(), msg) \
-        .when(msg.isNull(), suffix) \
-        .when(already, msg) \
-        .otherwise(F.concat(msg, F.lit("; "), suffix))
-    cols = [c for c in log.columns]
-    return j.select(*[
-        (F.when(F.col("n").isNotNull(), F.lit("failed")).otherwise(F.col("status")).alias("status") if c == "status"
-         else new_msg.alias("error_message") if c == "error_message" else F.col(c))
-        for c in cols])
+    patch = findings.where(F.col("severity") == "critical").groupBy("run_id").agg(F.count(F.lit(1)).alias("_n"))
+    note, message = F.concat(F.lit("dq_critical="), F.col("_n").cast("string")), F.col("error_message")
+    ended = (message == note) | message.endswith(F.concat(F.lit("; "), note))
+    patched = F.when(F.col("_n").isNull() | ended, message).otherwise(F.concat_ws("; ", message, note))
+    return _with_status(log.join(patch, "run_id", "left"), F.when(F.col("_n").isNull(), F.col("status")).otherwise("failed"),
+                        patched).select(*log.columns)
 
 
 PATCH_RUN_STATUS_SQL = """
-WITH p AS (SELECT run_id, count(*) AS n FROM dq_report WHERE severity = 'critical' GROUP BY run_id)
+WITH p AS (SELECT run_id, 'dq_critical=' || count(*) AS note FROM dq_report WHERE severity = 'critical' GROUP BY run_id)
 SELECT l.run_id,
-       CASE WHEN p.n IS NOT NULL THEN 'failed' ELSE l.status END AS status,
-       CASE WHEN p.n IS NULL THEN l.error_message
-            WHEN l.error_message IS NULL THEN 'dq_critical=' || p.n
-            WHEN regexp_extract(l.error_message, 'dq_critical=([0-9]+)', 1) = CAST(p.n AS VARCHAR) THEN l.error_message
-            ELSE l.error_message || '; dq_critical=' || p.n END AS error_message
+       CASE WHEN p.note IS NOT NULL THEN 'failed' ELSE l.status END AS status,
+       CASE WHEN p.note IS NULL OR l.error_message = p.note OR ends_with(l.error_message, '; ' || p.note) THEN l.error_message
+            ELSE concat_ws('; ', l.error_message, p.note) END AS error_message
 FROM ingestion_log l LEFT JOIN p USING (run_id)
 """
 
+UNSTORED = "dq_report_logging_failed"
+
+
+def flag_unstored_findings(log: DataFrame, findings: DataFrame) -> DataFrame:
+    """Find runs whose message tells of critical findings, but that have none stored.
+
+    Returns the whole log and ``flagged``. A flagged run is partial, unless it failed, and its message says so once.
+    """
+    stored = findings.where(F.col("severity") == "critical").select("run_id").distinct().withColumn("_stored", F.lit(True))
+    message = F.col("error_message")
+    flagged = F.coalesce(message.contains("dq_critical=") & F.col("_stored").isNull(), F.lit(False))
+    rows = log.join(stored, "run_id", "left").withColumn("flagged", flagged)
+    return _with_status(
+        rows, F.when(F.col("flagged") & ~F.col("status").eqNullSafe("failed"), "partial").otherwise(F.col("status")),
+        F.when(F.col("flagged") & ~message.endswith(UNSTORED), F.concat(message, F.lit(f"; {UNSTORED}"))).otherwise(message),
+    ).select(*log.columns, "flagged")
+
+
+FLAG_UNSTORED_FINDINGS_SQL = """
+WITH f AS (SELECT *, coalesce(contains(error_message, 'dq_critical='), false)
+                     AND run_id NOT IN (SELECT run_id FROM dq_report WHERE severity = 'critical') AS flagged FROM ingestion_log)
+SELECT run_id, CASE WHEN flagged AND status <> 'failed' THEN 'partial' ELSE status END AS status,
+       CASE WHEN flagged AND NOT ends_with(error_message, 'dq_report_logging_failed')
+            THEN error_message || '; dq_report_logging_failed' ELSE error_message END AS error_message, flagged
+FROM f
+"""
+
 
 def ingestion_health_trend(log: DataFrame, findings: DataFrame, alerts: DataFrame) -> DataFrame:
     """Runs, findings and alerts per day, each on its own day; days without any of them show zeros."""

@@ -62,18 +62,33 @@ def evaluate_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
                              t.alert_rules)
 
 
-def _emitted(t: _Tables, history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cands = materialize(_candidates(t))
-    firing = cands.select(*AL.CANDIDATE_COLUMNS).distinct()
-    details = AL.candidate_details(cands)
-    return AL.alert_cooldown(firing, t.alert_rules, history), details
-
-
 def alert_cooldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Candidate alerts left after each rule's cooldown, starting from the stored history."""
     t = _Tables(spark, tables_dir)
-    emitted, _ = _emitted(t, t.alert_history)
-    return emitted
+    return AL.alert_cooldown(_candidates(t).select(*AL.CANDIDATE_COLUMNS).distinct(), t.alert_rules, t.alert_history)
+
+
+def _notifications(t: _Tables, history: DataFrame) -> DataFrame:
+    return AL.alert_notifications(t.ingestion_log, t.dq_report, t.run_series_stats, t.observations, t.series_catalog,
+                                  t.alert_rules, history)
+
+
+def _store_alerts(spark: SparkSession, tables_dir: str, target: str) -> tuple[DataFrame, DataFrame]:
+    """Append the alerts that are due to the history in ``target``. Returns the alerts that were new, and the history."""
+    store.copy_table(spark, tables_dir, target, "alert_history")
+    history = read_table(spark, target, "alert_history")
+    alerts = AL.alert_rows(_notifications(_Tables(spark, tables_dir), history))
+    fresh = materialize(alerts.join(history.select("alert_id"), "alert_id", "left_anti"), "alerts")
+    return fresh, store.append_rows(spark, target, "alert_history", fresh, "alert_id")
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The message of every alert that is due, with the figures that made its rule fire. The alerts are stored with them."""
+    target = store_dir or job_dir(spark, "alerts")
+    store.copy_table(spark, tables_dir, target, "alert_history")
+    notes = materialize(_notifications(_Tables(spark, tables_dir), read_table(spark, target, "alert_history")), "notifications")
+    store.append_rows(spark, target, "alert_history", AL.alert_rows(notes), "alert_id")
+    return notes
 
 
 def raise_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -82,34 +97,22 @@ def raise_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     The history is copied to ``store_dir`` (default: a fresh folder) on first use; a rerun
     on the updated history emits nothing new.
     """
-    t = _Tables(spark, tables_dir)
-    target = store_dir or job_dir(spark, "alerts")
-    if not store.table_exists(spark, f"{target}/alert_history.parquet"):
-        store.write_table(t.alert_history, target, "alert_history")
-    history = store.read_stored(spark, target, "alert_history")
-    emitted, details = _emitted(t, history)
-    fresh = materialize(AL.alert_rows(emitted, t.alert_rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
-    store.append_rows(spark, target, "alert_history", fresh.drop("run_id"), "alert_id")
+    fresh, _ = _store_alerts(spark, tables_dir, store_dir or job_dir(spark, "alerts"))
     return fresh.select("alert_id", "run_id", "rule_name", "timestamp", "acknowledged")
 
 
 def append_alerts(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """The alert history with the newly emitted alerts appended, unacknowledged, without repeated ids."""
-    t = _Tables(spark, tables_dir)
-    history = t.alert_history
-    emitted, details = _emitted(t, history)
-    new_rows = AL.alert_rows(emitted, t.alert_rules, details).drop("run_id")
-    target = store_dir or job_dir(spark, "alert-history")
-    after = store.replace_table(spark, target, "alert_history", AL.append_alerts(history, new_rows))
+    _, after = _store_alerts(spark, tables_dir, store_dir or job_dir(spark, "alert-history"))
     return after.select("alert_id", "rule_name", "severity", "timestamp", "acknowledged")
 
 
 def acknowledge_alerts(spark: SparkSession, tables_dir: str, alert_ids=None, store_dir: str | None = None) -> DataFrame:
     """Mark alerts acknowledged (default: every info alert) and rewrite the history table."""
-    t = _Tables(spark, tables_dir)
     target = store_dir or job_dir(spark, "alert-history")
-    after = store.replace_table(spark, target, "alert_history", AL.acknowledge_alerts(t.alert_history, alert_ids))
-    return after.select("alert_id", "acknowledged")
+    store.copy_table(spark, tables_dir, target, "alert_history")
+    marked = AL.acknowledge_alerts(read_table(spark, target, "alert_history"), alert_ids)
+    return store.write_table(marked, target, "alert_history").select("alert_id", "acknowledged")
 
 
 def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,8 +125,8 @@ def digest_top_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return AL.digest_top_alerts(read_table(spark, tables_dir, "alert_history"))
 
 
-def daily_digest(spark: SparkSession, tables_dir: str, day=dt.date(2026, 12, 30)) -> DataFrame:
-    """The digest of one day: top alerts with the day's totals."""
+def daily_digest(spark: SparkSession, tables_dir: str, day: dt.date | None = None) -> DataFrame:
+    """The digest of one day (default: that of the newest alert): top alerts with the day's counts."""
     return AL.daily_digest(read_table(spark, tables_dir, "alert_history"), day)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keyseries.operators import analytics as A
+from keyseries.operators import signals as G
 from keyseries.tables import read_table
 
 
@@ -91,3 +92,18 @@ def explorer_view(spark: SparkSession, tables_dir: str, series_ids=None, years:
                   as_of=A.DEFAULT_AS_OF) -> DataFrame:
     """Explorer chart data: last five years, filled values and 12-step percent change."""
     return A.explorer_view(_obs(spark, tables_dir), series_ids, years, as_of)
+
+
+def find_series_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stretch of missing periods inside each catalog series."""
+    return G.find_series_gaps(_obs(spark, tables_dir), _cat(spark, tables_dir))
+
+
+def indicator_correlation(spark: SparkSession, tables_dir: str, indicator: str = G.INDICATOR) -> DataFrame:
+    """Correlation of every catalog series with one indicator, month by month."""
+    return G.indicator_correlation(_obs(spark, tables_dir), _cat(spark, tables_dir), indicator)
+
+
+def recession_signal(spark: SparkSession, tables_dir: str, series_ids: list[str] | None = None) -> DataFrame:
+    """Months in which a monthly rate has risen half a point above its low of the past year."""
+    return G.recession_signal(_obs(spark, tables_dir), _cat(spark, tables_dir), series_ids)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyseries.operators import catalog as C
 from keyseries.plans import store
-from keyseries.session import job_dir
+from keyseries.session import job_dir, materialize
 from keyseries.tables import read_table
 
 
@@ -45,9 +45,7 @@ def seed_catalog(spark: SparkSession, tables_dir: str, store_dir: str | None = N
     catalog = read_table(spark, tables_dir, "series_catalog")
     new_catalog, _ = C.seed_catalog(config, catalog)
     target = store_dir or job_dir(spark, "catalog")
-    staged = job_dir(spark, "stage-catalog")
-    new_catalog.write.mode("overwrite").parquet(staged)
-    written = spark.read.parquet(staged)
+    written = materialize(new_catalog, "catalog-rows")
     store.write_table(written.drop("seeded"), target, "series_catalog")
     return written.select("series_id", "title", "category", "frequency", "units", "tier", "source", "seeded")
 
@@ -55,3 +53,8 @@ def seed_catalog(spark: SparkSession, tables_dir: str, store_dir: str | None = N
 def seed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many configured series a catalog seeding inserts and how many it skips."""
     return C.seed_catalog(read_table(spark, tables_dir, "series_config"), read_table(spark, tables_dir, "series_catalog"))[1]
+
+
+def catalog_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the stored catalog no longer matches the configuration."""
+    return C.catalog_drift(read_table(spark, tables_dir, "series_config"), read_table(spark, tables_dir, "series_catalog"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from keyseries.operators import changes as X
 from keyseries.plans import store
@@ -26,18 +27,19 @@ def _working_store(spark: SparkSession, tables_dir: str, store_path: str | None)
     """The observations store to change: given, or a fresh copy of the tables' observations."""
     if store_path:
         return store_path
-    path = job_dir(spark, "observations")
-    return store.store_observations(read_table(spark, tables_dir, "observations"), path)
+    return store.store_observations(read_table(spark, tables_dir, "observations"), job_dir(spark, "observations"))
 
 
-def upsert_observations(spark: SparkSession, tables_dir: str, batch_id=None, store_path: str | None = None) -> DataFrame:
+def upsert_observations(spark: SparkSession, tables_dir: str, batch_id=None, store_path: str | None = None,
+                        whole: bool = False) -> DataFrame:
     """Merge one revision batch (default: the newest) into the observations store.
 
-    Only the years the batch touches are read and rewritten. Returns the whole table after.
+    Only the years the batch touches are read and rewritten, unless ``whole`` is set, which also leaves one row per key
+    in the other years. Returns the whole table after.
     """
     path = _working_store(spark, tables_dir, store_path)
     batch = X.reduce_observations(_batch(read_table(spark, tables_dir, "revisions"), batch_id))
-    store.apply_change(spark, path, batch, X.upsert_observations)
+    store.apply_change(spark, path, batch, X.upsert_observations, whole=whole)
     after = store.read_observations(spark, path)
     return X.reduce_observations(after)
 
@@ -57,6 +59,12 @@ def apply_revision_log(spark: SparkSession, tables_dir: str, store_path: str | N
     return X.reduce_observations(store.read_observations(spark, path))
 
 
+def build_vintages(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Write every version of each observation with the time that it held, and return that table."""
+    vintages = X.build_vintages(read_table(spark, tables_dir, "observations"), read_table(spark, tables_dir, "revisions"))
+    return store.write_table(vintages, store_dir or job_dir(spark, "vintages"), "vintages")
+
+
 def series_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per observation key, how often the provider revised it and by how much."""
     return X.series_revision_history(read_table(spark, tables_dir, "revisions"))
@@ -78,8 +86,8 @@ def land_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """Read landed revision files with the fixed schema, quarantine bad rows, keep the clean batch table.
 
     A row is bad when a key field or the load time is NULL, or its series is not in the
-    catalog. Exact repeats are kept once. Quarantined rows are written with a ``reason``
-    column next to the clean table.
+    catalog. Exact repeats are kept once. Quarantined rows keep their ``reason`` and lie beside
+    the clean ones, in ``state=quarantine``.
     """
     out_dir = out_dir or job_dir(spark, "landed-revisions")
     raw = read_table(spark, tables_dir, "revisions")
@@ -92,7 +100,8 @@ def land_revisions(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         .when(F.col("_known").isNull(), F.lit("unknown series"))
     tagged = rows.withColumn("reason", reason)
     cols = [f.name for f in SCHEMAS["revisions"].fields]
-    tagged.where(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    tagged.where(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(f"{out_dir}/clean")
-    return spark.read.parquet(f"{out_dir}/clean").select(*cols)
-
+    # One pass writes both: clean rows and quarantined ones lie in folders of their own.
+    tagged.select(*cols, "reason", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine").alias("state")) \
+        .write.partitionBy("state").parquet(out_dir)
+    landed = spark.read.schema(StructType([*SCHEMAS["revisions"].fields, StructField("state", StringType())])).parquet(out_dir)
+    return landed.where("state = 'clean'").select(*cols)

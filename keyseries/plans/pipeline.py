@@ -3,11 +3,11 @@
 One plan handles every pending run of a mode and every series at once:
 
 1. seed the catalog with configured series it lacks;
-2. normalise the landed payloads (routing, aliases, BLS quota fallback) and count rows per
-   run and series;
+2. split the payloads by provider, normalise them (routing, aliases, BLS quota fallback) and
+   append the row counts per run and series;
 3. keep rows inside each run's window and drop rows that break the table rules;
-4. upsert them into the observations store, rewriting only the touched years;
-5. append the statistics, run the quality checks and append the findings; what concerns the
+4. upsert them into the stored observations, rewriting only the touched years;
+5. run the quality checks and append the findings; what concerns the
    whole table is stored once, under the run that landed last;
 6. roll each run up to a log row (with the true inserted and updated counts) and append it;
 7. evaluate the alert rules, apply cooldowns from the history and append emitted alerts.
@@ -23,6 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyseries import versions
 from keyseries.operators import alerts as AL
 from keyseries.operators import catalog as C
 from keyseries.operators import quality as Q
@@ -32,56 +33,35 @@ from keyseries.operators.quality import valid_observations
 from keyseries.plans import store
 from keyseries.session import job_dir, materialize
 from keyseries.sources import routing as RT
-from keyseries.tables import SCHEMAS, STORED_TABLES, read_table, table_path
-
-OBS_STORE = "observations_by_year"
-
+from keyseries.tables import STORED_TABLES, read_table, table_path
 
 # ---------------------------------------------------------------------------- store
 
 def prepare_store(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> str:
-    """A store holding the stored tables of ``tables_dir``: copied once, then changed in place.
+    """A store that starts with the stored tables of ``tables_dir``; tables that it has already stay.
 
-    Observations are kept partitioned by year under ``observations_by_year``. Only valid ones are
-    copied: a catalog series, a date, and one row per key.
+    Only valid observations are taken: a catalog series, a date, and one row per key.
     """
     target = store_dir or job_dir(spark, "store")
     for name in (*STORED_TABLES, "run_series_stats"):
-        if name == "observations":
-            path = f"{target}/{OBS_STORE}"
-            if not store.table_exists(spark, path):
-                src = table_path(tables_dir, name)
-                obs = read_table(spark, tables_dir, name) if store.table_exists(spark, src) \
-                    else spark.createDataFrame([], SCHEMAS[name])
-                if store.table_exists(spark, table_path(tables_dir, "series_catalog")):
-                    obs = valid_observations(obs, read_table(spark, tables_dir, "series_catalog"))
-                store.store_observations(obs, path)
-        elif not store.table_exists(spark, table_path(target, name)):
-            src = table_path(tables_dir, name)
-            df = read_table(spark, tables_dir, name) if store.table_exists(spark, src) \
-                else spark.createDataFrame([], SCHEMAS[name])
-            store.write_table(df, target, name)
+        if name != "observations":
+            store.copy_table(spark, tables_dir, target, name)
+        elif not versions.exists(spark, table_path(target, name)) and versions.exists(spark, table_path(tables_dir, name)):
+            observations = read_table(spark, tables_dir, name)
+            store.write_table(valid_observations(observations, read_table(spark, target, "series_catalog")), target, name)
+        else:
+            store.copy_table(spark, tables_dir, target, name)
     return target
 
 
-def _stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    if name == "observations":
-        return store.read_observations(spark, f"{store_dir}/{OBS_STORE}")
-    return store.read_stored(spark, store_dir, name)
-
-
 # ---------------------------------------------------------------------------- steps
 
-def windowed_rows(fetched: RT.Fetched, catalog: DataFrame) -> DataFrame:
-    """Normalised data rows of each pending run inside its window, valid for the store.
+def windowed_rows(series: RT.SeriesRows, catalog: DataFrame) -> DataFrame:
+    """Data rows of each pending run inside its window, valid for the store.
 
-    Window: the run's requested start to the date of its last response. Rows need a date
-    and a catalog series; repeats of a key keep the greatest value.
+    Rows need a date and a catalog series; repeats of a key keep the greatest value.
     """
-    rows, _ = RT.series_rows(fetched)
-    j = rows.where(F.col("observation_date").isNotNull()).join(fetched.runs, "run_id")
-    inside = (F.col("observation_date") >= F.col("requested_start")) & (F.col("observation_date") <= F.to_date("last_fetch"))
-    kept = j.where(inside).join(catalog.select("series_id"), "series_id", "left_semi")
+    kept = series.rows.where("in_window").join(catalog.select("series_id"), "series_id", "left_semi")
     return kept.groupBy("run_id", *OBS_KEY).agg(
         F.max("value").alias("value"), F.max("last_fetch").alias("load_timestamp"), F.max("first_fetch").alias("first_fetch"))
 
@@ -131,44 +111,42 @@ def ingest(spark: SparkSession, tables_dir: str, store_dir: str, mode: str = "in
     payloads_all = read_table(spark, tables_dir, "payloads")
     mapping = read_table(spark, tables_dir, "source_mapping")
     rules = read_table(spark, tables_dir, "alert_rules")
-    log_before = _stored(spark, store_dir, "ingestion_log")
+    log_before = read_table(spark, store_dir, "ingestion_log")
     payloads = payloads_all.where(F.col("mode") == mode).join(log_before.select("run_id"), "run_id", "left_anti")
 
     # 1. seed the catalog
-    new_catalog, _ = C.seed_catalog(config, _stored(spark, store_dir, "series_catalog"))
-    catalog = store.replace_table(spark, store_dir, "series_catalog", new_catalog.drop("seeded"))
+    new_catalog, _ = C.seed_catalog(config, read_table(spark, store_dir, "series_catalog"))
+    catalog = store.write_table(new_catalog.drop("seeded"), store_dir, "series_catalog")
 
-    # 2-3. normalise once, then window and validate
+    # 2-3. normalise once, join to the series once, then window and validate
     fetched = RT.fetched(config, payloads, mapping)
-    runs = fetched.runs
-    stats = materialize(RT.fetch_stats(fetched))
-    run_rows = materialize(windowed_rows(fetched, catalog))
-
-    # 4. upsert, touched years only; counts are taken against the table before the write
-    obs_path = f"{store_dir}/{OBS_STORE}"
-    counts = materialize(key_counts(run_rows, store.read_observations(spark, obs_path)))
-    store.apply_change(spark, obs_path, run_rows, merge_runs)
-    observations = store.read_observations(spark, obs_path)
+    runs, series = fetched.runs, RT.series_rows(fetched)
+    all_stats = store.append_rows(spark, store_dir, "run_series_stats", RT.fetch_stats(series), "run_id", "series_id")
+    stats = all_stats.join(runs.select("run_id"), "run_id", "left_semi")
+    run_rows = materialize(windowed_rows(series, catalog), "run-rows")
+
+    # 4. upsert, touched years only. Counts are stored before the rows, and a rerun keeps them: a stop in between
+    # cannot make new keys look like updated ones.
+    counts = store.append_rows(spark, store_dir, "run_key_counts",
+                               key_counts(run_rows, read_table(spark, store_dir, "observations")), "run_id")
+    store.apply_change(spark, table_path(store_dir, "observations"), run_rows, merge_runs)
+    observations = read_table(spark, store_dir, "observations")
 
     # 5. quality checks per run, appended once
     check_as_of = as_of if as_of is not None else dt.date.today()
-    all_stats = store.append_rows(spark, store_dir, "run_series_stats", stats, "run_id", "series_id")
     last_run = runs.orderBy(F.desc("last_fetch"), F.desc("run_id")).limit(1)
     findings = Q.run_quality_checks(config, catalog, observations, stats, runs.select("run_id", "mode"), check_as_of, last_run)
-    stamped = Q.stamp_findings(findings, check_as_of)
-    dq = store.append_rows(spark, store_dir, "dq_report", stamped, "report_id")
+    dq = store.append_rows(spark, store_dir, "dq_report", Q.stamp_findings(findings, check_as_of), "report_id")
 
     # 6. run log
     new_log = log_rows(stats, dq.join(runs.select("run_id"), "run_id", "left_semi"), runs, counts)
     log = store.append_rows(spark, store_dir, "ingestion_log", new_log, "run_id")
 
     # 7. alerts over all logged runs, cooldown from history, appended once
-    history = _stored(spark, store_dir, "alert_history")
-    cands = AL.candidate_alerts(log, dq, all_stats, observations, catalog, rules)
-    details = AL.candidate_details(cands)
-    emitted = AL.alert_cooldown(cands.select(*AL.CANDIDATE_COLUMNS).distinct(), rules, history)
-    alerts = materialize(AL.alert_rows(emitted, rules, details).join(history.select("alert_id"), "alert_id", "left_anti"))
-    store.append_rows(spark, store_dir, "alert_history", alerts.drop("run_id"), "alert_id")
+    history = read_table(spark, store_dir, "alert_history")
+    notes = AL.alert_notifications(log, dq, all_stats, observations, catalog, rules, history)
+    alerts = materialize(AL.alert_rows(notes).join(history.select("alert_id"), "alert_id", "left_anti"), "alerts")
+    store.append_rows(spark, store_dir, "alert_history", alerts, "alert_id")
 
     f_counts = dq.join(runs.select("run_id"), "run_id", "left_semi").groupBy("run_id").agg(
         F.count(F.lit(1)).alias("findings"), F.count_if(F.col("severity") == "critical").alias("critical"))
@@ -200,7 +178,7 @@ def daily_flow(spark: SparkSession, tables_dir: str, store_dir: str | None = Non
     """Scheduled daily entry point: prepare the store, ingest incrementally, report run health with gates."""
     target = prepare_store(spark, tables_dir, store_dir)
     done = ingest(spark, tables_dir, target, "incremental", as_of)
-    health = R.run_health(_stored(spark, target, "ingestion_log"), _stored(spark, target, "dq_report"),
+    health = R.run_health(read_table(spark, target, "ingestion_log"), read_table(spark, target, "dq_report"),
                           fail_on_status, fail_on_critical, fail_on_warning)
     return health.join(done.select("run_id"), "run_id", "left_semi")
 
@@ -212,20 +190,24 @@ def append_run_log(spark: SparkSession, tables_dir: str, store_dir: str | None =
     mapping = read_table(spark, tables_dir, "source_mapping")
     catalog = read_table(spark, tables_dir, "series_catalog")
     target = store_dir or job_dir(spark, "log")
-    if not store.table_exists(spark, table_path(target, "ingestion_log")):
-        store.write_table(read_table(spark, tables_dir, "ingestion_log"), target, "ingestion_log")
-    log = store.read_stored(spark, target, "ingestion_log")
-    pending = payloads.join(log.select("run_id"), "run_id", "left_anti")
+    store.copy_table(spark, tables_dir, target, "ingestion_log")
+    pending = payloads.join(read_table(spark, target, "ingestion_log").select("run_id"), "run_id", "left_anti")
     fetched = RT.fetched(config, pending, mapping)
-    runs = fetched.runs
-    stats = RT.fetch_stats(fetched)
-    rows = windowed_rows(fetched, catalog)
-    counts = key_counts(rows, read_table(spark, tables_dir, "observations"))
-    new_log = log_rows(stats, read_table(spark, tables_dir, "dq_report"), runs, counts)
+    series = RT.series_rows(fetched)
+    counts = key_counts(windowed_rows(series, catalog), read_table(spark, tables_dir, "observations"))
+    new_log = log_rows(RT.fetch_stats(series), read_table(spark, tables_dir, "dq_report"), fetched.runs, counts)
     after = store.append_rows(spark, target, "ingestion_log", new_log, "run_id")
     return after.select("run_id", "run_timestamp", "mode", "total_rows_fetched", "status")
 
 
+def append_run_series_stats(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the fetch statistics of pending runs, so that roll-ups and error rates see them. Stored pairs stay."""
+    target = store_dir or job_dir(spark, "stats")
+    store.copy_table(spark, tables_dir, target, "run_series_stats")
+    fresh = RT.series_fetch_stats(*(read_table(spark, tables_dir, n) for n in ("series_config", "payloads", "source_mapping")))
+    return store.append_rows(spark, target, "run_series_stats", fresh, "run_id", "series_id")
+
+
 def init_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create absent stored tables in ``tables_dir`` and register the analytical views."""
     return store.init_store(spark, tables_dir)

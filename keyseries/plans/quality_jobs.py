@@ -87,7 +87,6 @@ def append_findings(spark: SparkSession, tables_dir: str, run_id: str = "adhoc-2
                                 run_id, mode, as_of)
     stamped = Q.stamp_findings(findings, as_of)
     target = store_dir or job_dir(spark, "findings")
-    if not store.table_exists(spark, f"{target}/dq_report.parquet"):
-        store.write_table(_t(spark, tables_dir, "dq_report"), target, "dq_report")
+    store.copy_table(spark, tables_dir, target, "dq_report")
     after = store.append_rows(spark, target, "dq_report", stamped, "report_id")
     return after.select("report_id", "run_id", "severity", "code", "series_id")

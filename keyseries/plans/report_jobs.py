@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keyseries.operators import runs as R
-from keyseries.plans import store
-from keyseries.session import job_dir
+from keyseries.plans import store, views
+from keyseries.session import job_dir, materialize
 from keyseries.tables import read_table
 
 
@@ -54,8 +56,7 @@ def export_run_health_json(spark: SparkSession, tables_dir: str, output_path: st
     out = R.run_health(_log(spark, tables_dir), _dq(spark, tables_dir))
     path = output_path or job_dir(spark, "run-health-json")
     store.export_json(out, path)
-    back = store.read_json(spark, path, out.schema)
-    return back.select("run_id", "status", "dq_total", "verdict")
+    return store.read_json(spark, path, out.schema)
 
 
 def summarize_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,9 +92,26 @@ def runs_with_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patch_run_status(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Fail runs with critical findings and rewrite the log table."""
     target = store_dir or job_dir(spark, "log")
-    patched = R.patch_run_status(_log(spark, tables_dir), _dq(spark, tables_dir))
-    after = store.replace_table(spark, target, "ingestion_log", patched)
-    return after.select("run_id", "status", "error_message")
+    store.copy_table(spark, tables_dir, target, "ingestion_log")
+    patched = R.patch_run_status(_log(spark, target), _dq(spark, tables_dir))
+    return store.write_table(patched, target, "ingestion_log").select("run_id", "status", "error_message")
+
+
+def flag_unstored_findings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Mark logged runs whose critical findings were never stored, and rewrite the log table."""
+    target = store_dir or job_dir(spark, "log")
+    store.copy_table(spark, tables_dir, target, "ingestion_log")
+    rows = materialize(R.flag_unstored_findings(_log(spark, target), _dq(spark, tables_dir)), "flagged-runs")
+    store.write_table(rows, target, "ingestion_log")
+    return rows.select("run_id", "status", "error_message", "flagged")
+
+
+def publish_views(spark: SparkSession, tables_dir: str, as_of=dt.date(2026, 12, 31)) -> DataFrame:
+    """Make the analytical views readable by name in SQL; one row per view with its columns and number of rows."""
+    names = views.register_views(spark, tables_dir, as_of)
+    rows = [spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("view_name"), F.array(*map(F.lit, spark.table(name).columns)).alias("columns"), "row_count") for name in names]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def ingestion_health_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,117 +1,75 @@
 """The table store: creating, appending to and rewriting stored tables, and exports.
 
-Observations are stored partitioned by ``year`` of observation_date. A change computes the
-new rows of the touched years only, stages them in a fresh folder, then replaces exactly
-those year partitions with dynamic partition overwrite. Other years are never read or
-written.
-
-A replace can stop half-way, when Spark has dropped the old files and not yet put the new
-ones in place. So a journal beside the table notes each complete staged copy before it is
-published and again afterwards, and every change first publishes what an earlier run left
-unfinished. This assumes one writer per table.
+Every table of a store lies at ``<store>/<name>.parquet`` as a row of changes (:mod:`keyseries.versions`), so jobs read a
+store like any folder of tables. Observations are split by year: a change reads the years that it touches and writes
+their new content; other years are neither read nor written.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from keyseries.session import job_dir
-from keyseries.tables import SCHEMAS, STORED_TABLES, conform, empty_table, table_path
+from keyseries import versions
+from keyseries.tables import SCHEMAS, STORED_TABLES, conform, empty_table, read_table, table_path
 
 YEAR = "year"
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return False
-
-
-def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    return conform(spark.read.parquet(table_path(store_dir, name)), SCHEMAS[name])
-
-
-def write_table(df: DataFrame, store_dir: str, name: str, mode: str = "overwrite") -> str:
-    """Write a whole table (small tables: catalog, logs, findings, alerts)."""
-    path = table_path(store_dir, name)
-    conform(df, SCHEMAS[name]).write.mode(mode).parquet(path)
-    return path
+def write_table(df: DataFrame, store_dir: str, name: str) -> DataFrame:
+    """Make ``df`` the new content of a table and return it as stored."""
+    spark, path = df.sparkSession, table_path(store_dir, name)
+    if name == "observations":
+        store_observations(df, path)
+    else:
+        versions.write(spark, path, conform(df, SCHEMAS[name]))
+    return read_table(spark, store_dir, name)
 
 
-def append_rows(spark: SparkSession, store_dir: str, name: str, rows: DataFrame, *key: str) -> DataFrame:
-    """Append rows whose ``key`` columns are not stored yet; a rerun appends nothing. Returns the table after."""
+def append_rows(spark: SparkSession, store_dir: str, name: str, rows: DataFrame, *key: str, part: str | None = None) -> DataFrame:
+    """Add the rows whose ``key`` columns are not stored yet; a rerun adds nothing. Returns the table after."""
     path = table_path(store_dir, name)
     new = conform(rows, SCHEMAS[name]).dropDuplicates(list(key))
-    if table_exists(spark, path):
-        new = new.join(read_stored(spark, store_dir, name).select(*key), list(key), "left_anti")
-        staged = job_dir(spark, f"stage-{name}")
-        new.write.mode("overwrite").parquet(staged)
-        spark.read.parquet(staged).write.mode("append").parquet(path)
-    else:
-        new.write.mode("overwrite").parquet(path)
-    return read_stored(spark, store_dir, name)
+    if versions.exists(spark, path):
+        new = new.join(read_table(spark, store_dir, name).select(*key), list(key), "left_anti")
+    if part:
+        new = new.withColumn(part, F.upper(F.trim(part)))
+    versions.write(spark, path, new, versions.ADD)
+    return read_table(spark, store_dir, name)
 
 
-def _note(spark: SparkSession, path: str, staged: str, event: str) -> None:
-    row = spark.createDataFrame([(staged, event)], "staged string, event string").withColumn("at", F.current_timestamp())
-    row.coalesce(1).write.mode("append").parquet(f"{path}.journal")
+def copy_table(spark: SparkSession, tables_dir: str, store_dir: str, name: str) -> None:
+    """Start a table of a store with the rows of another folder, none if it has no such table. A started table stays."""
+    if not versions.exists(spark, table_path(store_dir, name)):
+        given = versions.exists(spark, table_path(tables_dir, name))
+        write_table(read_table(spark, tables_dir, name) if given else empty_table(spark, name), store_dir, name)
 
 
-def _publish(spark: SparkSession, path: str, staged: str) -> None:
-    """Replace the table, or the years of it that the staged copy holds, and note that it is done."""
-    rows = spark.read.parquet(staged)
-    writer = rows.write.mode("overwrite")
-    if YEAR in rows.columns:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(YEAR)
-    writer.parquet(path)
-    _note(spark, path, staged, "published")
-
-
-def finish_publishing(spark: SparkSession, path: str) -> None:
-    """Publish the staged copies that an interrupted run has noted but not published, oldest first."""
-    if table_exists(spark, f"{path}.journal"):
-        notes = spark.read.parquet(f"{path}.journal").groupBy("staged").agg(
-            F.min("at").alias("at"), F.count_if(F.col("event") == "published").alias("done"))
-        for row in notes.where("done = 0").orderBy("at").collect():
-            _publish(spark, path, row.staged)
-
-
-def replace_table(spark: SparkSession, store_dir: str, name: str, new_table: DataFrame) -> DataFrame:
-    """Replace a small table with a new version computed from it: staged first, then moved in."""
-    staged = job_dir(spark, f"stage-{name}")
-    conform(new_table, SCHEMAS[name]).write.mode("overwrite").parquet(staged)
-    path = table_path(store_dir, name)
-    _note(spark, path, staged, "staged")
-    _publish(spark, path, staged)
-    return read_stored(spark, store_dir, name)
+def undo_change(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """Take back the last change of a table and return it as it was before. Doing so twice takes back two changes."""
+    versions.undo(spark, table_path(store_dir, name))
+    return read_table(spark, store_dir, name)
 
 
 # ---------------------------------------------------------------------------- observations
 
-def with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn(YEAR, F.year("observation_date"))
+def _by_year(df: DataFrame) -> DataFrame:
+    """Rows with their year, dealt so that files are of like size even where one series fills a year."""
+    return df.withColumn(YEAR, F.year("observation_date")).hint("rebalance", F.col(YEAR)) \
+        .sortWithinPartitions(YEAR, "series_id", "observation_date")
 
 
 def store_observations(observations: DataFrame, path: str) -> str:
-    """Write observations partitioned by year, sorted within files by key for Parquet statistics."""
-    with_year(observations).repartition(YEAR, "series_id").sortWithinPartitions("series_id", "observation_date") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(YEAR).parquet(path)
+    """Write a whole observations table, split by year and sorted within files by key for Parquet statistics."""
+    versions.write(observations.sparkSession, path, _by_year(observations), part=YEAR)
     return path
 
 
-def read_observations(spark: SparkSession, path: str, years: list[int] | None = None, extra=()) -> DataFrame:
-    df = spark.read.parquet(path)
-    if years is not None:
-        df = df.where(F.col(YEAR).isin(years))
-    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["observations"].fields]
-    return df.select(*cols, *[F.col(c) for c in extra])
+def read_observations(spark: SparkSession, path: str, years: list[int] | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Stored observations, of the given years only where named, with further text columns that the store keeps."""
+    schema = StructType([*SCHEMAS["observations"].fields, *(StructField(c, StringType()) for c in extra)])
+    return versions.read(spark, path, schema, years)
 
 
 def touched_years(changes: DataFrame) -> list[int]:
@@ -119,26 +77,16 @@ def touched_years(changes: DataFrame) -> list[int]:
     return sorted(r[0] for r in changes.select(F.year("observation_date")).distinct().collect() if r[0] is not None)
 
 
-def rewrite_years(spark: SparkSession, path: str, merged: DataFrame) -> None:
-    """Replace the year partitions present in ``merged`` and leave every other year alone."""
-    staged = job_dir(spark, "stage-observations")
-    with_year(merged).repartition(YEAR, "series_id").sortWithinPartitions("series_id", "observation_date") \
-        .write.mode("overwrite").partitionBy(YEAR).parquet(staged)
-    _note(spark, path, staged, "staged")
-    _publish(spark, path, staged)
-
-
-def apply_change(spark: SparkSession, path: str, change: DataFrame, merge, extra=()) -> None:
-    """Merge ``change`` into the stored observations at ``path``, rewriting only its years.
+def apply_change(spark: SparkSession, path: str, change: DataFrame, merge, extra: tuple[str, ...] = (), whole: bool = False) -> None:
+    """Merge ``change`` into the stored observations at ``path``, writing only the years that it touches.
 
-    ``merge(stored_rows_of_those_years, change)`` returns the new rows of those years.
+    ``merge(stored_rows_of_those_years, change)`` returns the new rows of those years. With ``whole``, it gets and
+    returns the whole table.
     """
-    finish_publishing(spark, path)
-    years = touched_years(change)
-    if not years:
-        return
-    stored = read_observations(spark, path, years, extra)
-    rewrite_years(spark, path, merge(stored, change))
+    years = None if whole else touched_years(change)
+    if years != []:
+        merged = merge(read_observations(spark, path, years, extra), change)
+        versions.write(spark, path, _by_year(merged), versions.ALL if whole else versions.PARTS, YEAR)
 
 
 # ---------------------------------------------------------------------------- store setup
@@ -153,16 +101,15 @@ def init_store(spark: SparkSession, store_dir: str) -> DataFrame:
 
     rows = []
     for name in STORED_TABLES:
-        path = table_path(store_dir, name)
-        existed = table_exists(spark, path)
+        existed = versions.exists(spark, table_path(store_dir, name))
         if not existed:
-            empty_table(spark, name).write.mode("errorifexists").parquet(path)
+            write_table(empty_table(spark, name), store_dir, name)
         rows.append((name, existed))
     views.register_views(spark, store_dir)
     status = spark.createDataFrame(rows, "table_name string, existed boolean")
     counts = None
     for name in STORED_TABLES:
-        c = spark.read.parquet(table_path(store_dir, name)).select(F.lit(name).alias("table_name"), F.lit(1).alias("one"))
+        c = read_table(spark, store_dir, name).select(F.lit(name).alias("table_name"), F.lit(1).alias("one"))
         counts = c if counts is None else counts.unionByName(c)
     totals = counts.groupBy("table_name").agg(F.count("one").alias("row_count"))
     return status.join(totals, "table_name", "left").select(
@@ -196,7 +143,7 @@ def _each_text(df: DataFrame, change) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> str:
     """Write a CSV folder with a header; NULL and empty text stay distinct, text may hold quotes and newlines."""
     marked = _each_text(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
-    marked.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    marked.write.options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
     return path
 
 
@@ -207,7 +154,7 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def export_json(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    df.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
     return path
 
 

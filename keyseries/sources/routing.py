@@ -1,8 +1,8 @@
 """Routing configured series to their provider's rows, the BLS quota fallback and per-series fetch statistics.
 
-Every job here parses the landed payloads once: :func:`fetched` normalises all providers
-into one row set (data rows, provider error rows and HTTP failures), which is written once
-to the shared folder and then feeds routing, the fallback decision and the statistics.
+Every job here reads the landed payloads once: one pass splits them by provider, and :func:`fetched` normalises each
+provider's folder into one row set (data rows, provider error rows and HTTP failures), which is written once to the
+shared folder and then feeds routing, the fallback decision and the statistics.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from keyseries.functions.scalars import KNOWN_SOURCES, is_quota_error, source_name
 from keyseries.operators.catalog import configured_series, request_id
 from keyseries.operators.quality import expected_pairs
-from keyseries.session import materialize
+from keyseries.session import job_dir, materialize
+from keyseries.sources.landing import land, landed
 from keyseries.sources.providers import provider_rows
 
 OK_STATUSES = [200, 204]
@@ -42,45 +43,32 @@ class Fetched:
 
     series: DataFrame   # configured series: series_id, ordinal, source, request_id
     rows: DataFrame     # run_id, source, request_id, page, observation_date, value, error, http_error
-    runs: DataFrame     # pending runs, with a broadcast hint when their number passed the size check
+    runs: DataFrame     # pending runs
 
 
 def fetched(config: DataFrame, payloads: DataFrame, mapping: DataFrame, sources: Collection[str] = KNOWN_SOURCES,
             keep: bool = True) -> Fetched:
     """Normalise the payloads of the given providers; the run list always covers all of them.
 
-    HTTP failures (a status other than 200 or 204) become error rows of their request. With ``keep``, the rows are
-    written once to the shared folder, for jobs that read them several times.
+    HTTP failures (a status other than 200 or 204) become error rows of their request. One row with a NULL
+    ``http_error`` marks each request that got any response, so statistics can tell "no rows" from "no response". With
+    ``keep``, the rows are written once to the shared folder, for jobs that read them several times.
     """
-    http_err = payloads.where(~F.col("http_status").isin(OK_STATUSES)).select(
-        "run_id", source_name("source").alias("source"), "request_id", "page",
-        F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
-        F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))).alias("error"),
-        F.lit(True).alias("http_error"))
-    rows = provider_rows(payloads, mapping, sources).withColumn("http_error", F.lit(False)).unionByName(http_err)
-    asked = payloads.select("run_id", source_name("source").alias("source"), "request_id", "page",
-                            F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
-                            F.lit(None).cast("string").alias("error"), F.lit(None).cast("boolean").alias("http_error")) \
-        .dropDuplicates(["run_id", "source", "request_id"])
-    # ``asked`` marks each requested (run, source, request) once, so statistics can tell
-    # "no rows" from "no response"; its http_error is NULL.
-    runs = materialize(pending_runs(payloads), "pending-runs")
-    rows = rows.unionByName(asked)
-    return Fetched(routed_series(config), materialize(rows, "fetched-rows") if keep else rows, runs)
-
-
-def _data(f: Fetched) -> DataFrame:
-    return f.rows.where(F.col("http_error").isNotNull())
-
-
-def _route(f: Fetched) -> DataFrame:
-    known = f.series.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
-    data = _data(f).where(~F.col("http_error")).join(known, ["source", "request_id"]).select(
-        "run_id", "series_id", "observation_date", "value", "error")
-    unknown = expected_pairs(f.runs.select("run_id"), f.series.where(~F.col("source").isin(KNOWN_SOURCES)), True).select(
-        "run_id", "series_id", F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
-        F.concat(F.lit("unknown source: "), F.col("source")).alias("error"))
-    return data.unionByName(unknown)
+    spark, path = payloads.sparkSession, job_dir(payloads.sparkSession, "payloads")
+    land(payloads, path)
+    responses = materialize(landed(spark, path).drop("body"), "responses")
+    failed = ~F.col("http_status").isin(OK_STATUSES)
+    answers = responses.groupBy("run_id", source_name("source").alias("source"), "request_id",
+                                F.when(failed, F.col("page")).alias("page"), failed.alias("http_error")).agg(
+        F.min(F.when(failed, F.coalesce("error", F.concat(F.lit("HTTP "), F.col("http_status").cast("string"))))).alias("error"))
+    marks = answers.select("run_id", "source", "request_id").distinct().withColumns(
+        {"page": F.lit(None).cast("int"), "error": F.lit(None).cast("string"), "http_error": F.lit(None).cast("boolean")})
+    others = answers.where("http_error").unionByName(marks).withColumns(
+        {"observation_date": F.lit(None).cast("date"), "value": F.lit(None).cast("double")})
+    rows = provider_rows(lambda name: landed(spark, path, name), mapping, sources) \
+        .withColumn("http_error", F.lit(False)).unionByName(others)
+    return Fetched(routed_series(config), materialize(rows, "fetched-rows") if keep else rows,
+                   materialize(pending_runs(responses), "pending-runs"))
 
 
 def route_sources(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -89,17 +77,30 @@ def route_sources(config: DataFrame, payloads: DataFrame, mapping: DataFrame) ->
     The join runs on (source, request id), so one request can feed several series. A
     series whose source is unknown gets one error row per run; nothing else is affected.
     """
-    return _route(fetched(config, payloads, mapping, keep=False))
+    f = fetched(config, payloads, mapping, keep=False)
+    known = F.col("source").isin(KNOWN_SOURCES)
+    data = f.rows.where(~F.col("http_error")).join(f.series.where(known).drop("ordinal"), ["source", "request_id"]).select(
+        "run_id", "series_id", "observation_date", "value", "error")
+    unknown = expected_pairs(f.runs.select("run_id"), f.series.where(~known)).select(
+        "run_id", "series_id", F.lit(None).cast("date").alias("observation_date"), F.lit(None).cast("double").alias("value"),
+        F.concat(F.lit("unknown source: "), F.col("source")).alias("error"))
+    return data.unionByName(unknown)
+
 
+def _requests(f: Fetched) -> DataFrame:
+    """Per run and configured series: the source and request that it takes its rows from.
 
-def _fallback_pairs(f: Fetched) -> DataFrame:
-    """(run, configured BLS series) with the source it uses after the run's first quota error."""
-    bls = f.series.where(F.col("source") == "BLS")
-    quota = _data(f).where((F.col("source") == "BLS") & ~F.col("http_error") & F.col("observation_date").isNull()
-                           & is_quota_error(F.col("error"))).select("run_id", "request_id").distinct()
-    cut = quota.join(bls.select("request_id", "ordinal"), "request_id").groupBy("run_id").agg(F.min("ordinal").alias("cut"))
-    pairs = expected_pairs(f.runs.select("run_id"), bls, True).join(cut, "run_id", "left")
-    return pairs.withColumn("used_source", F.when(F.col("ordinal") >= F.col("cut"), F.lit("FRED")).otherwise(F.lit("BLS")))
+    After a run's first BLS quota error in config order, that and all later BLS series are ``switched``: they take the
+    FRED response requested under their own id.
+    """
+    quota = f.rows.where((F.col("source") == "BLS") & (F.col("http_error") == F.lit(False)) & F.col("observation_date").isNull()
+                         & is_quota_error(F.col("error"))).select("run_id", "source", "request_id").distinct()
+    cut = quota.join(f.series, ["source", "request_id"]).groupBy("run_id").agg(F.min("ordinal").alias("cut"))
+    switched = F.coalesce((F.col("source") == "BLS") & (F.col("ordinal") >= F.col("cut")), F.lit(False))
+    return expected_pairs(f.runs.join(cut, "run_id", "left"), f.series).select(
+        "run_id", "series_id", F.col("source").alias("own_source"), switched.alias("switched"),
+        F.when(switched, F.lit("FRED")).otherwise(F.col("source")).alias("source"),
+        F.when(switched, F.col("series_id")).otherwise(F.col("request_id")).alias("request_id"))
 
 
 def source_fallback(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -108,61 +109,53 @@ def source_fallback(config: DataFrame, payloads: DataFrame, mapping: DataFrame)
     A switched series whose FRED response is absent or failed counts as ingested with 0 rows.
     """
     f = fetched(config, payloads, mapping, sources=("BLS", "FRED"))
-    pairs = _fallback_pairs(f)
-    data = _data(f).where(~F.col("http_error") & F.col("observation_date").isNotNull())
-    fred = data.where(F.col("source") == "FRED").groupBy("run_id", F.col("request_id").alias("series_id")) \
-        .agg(F.count(F.lit(1)).alias("fred_rows"))
-    bls = data.where(F.col("source") == "BLS").groupBy("run_id", "request_id").agg(F.count(F.lit(1)).alias("bls_rows"))
-    j = pairs.join(fred, ["run_id", "series_id"], "left").join(bls, ["run_id", "request_id"], "left")
-    fetched_rows = F.when(F.col("used_source") == "FRED", F.col("fred_rows")).otherwise(F.col("bls_rows"))
-    return j.select("run_id", "series_id", "used_source", F.coalesce(fetched_rows, F.lit(0)).cast("long").alias("rows_fetched"))
+    got = f.rows.where(F.col("observation_date").isNotNull()).groupBy("run_id", "source", "request_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    return _requests(f).where(F.col("own_source") == "BLS").join(got, ["run_id", "source", "request_id"], "left").select(
+        "run_id", "series_id", F.col("source").alias("used_source"), F.coalesce("n", F.lit(0)).alias("rows_fetched"))
+
+
+@dataclass
+class SeriesRows:
+    """What each series of each pending run got: the requests, and their rows joined to the series once."""
+
+    requests: DataFrame  # run_id, series_id, own_source, switched, source, request_id, and the columns of the run
+    rows: DataFrame      # run_id, series_id, page, observation_date, value, error, answered, in_window, fetch times
 
 
-def series_rows(f: Fetched) -> tuple[DataFrame, DataFrame]:
-    """Per (run, series): rows after the fallback (data and errors), and the (run, series) pairs that got a response.
+def series_rows(f: Fetched) -> SeriesRows:
+    """Rows of every configured series after the fallback. Failures of a switched series are soft: no error, no rows.
 
-    Switched BLS series read the FRED response requested under their own id; its failures
-    are soft (no error, no rows).
+    ``in_window`` rows lie between the run's requested start and the date of its last response.
     """
-    fb = _fallback_pairs(f).select("run_id", "series_id", "used_source")
-    known = f.series.where(F.col("source").isin(KNOWN_SOURCES)).select("series_id", "source", "request_id")
-    mine = f.rows.join(known, ["source", "request_id"]).join(fb, ["run_id", "series_id"], "left") \
-        .where(F.col("used_source").isNull() | (F.col("used_source") == "BLS"))
-    switched = fb.where(F.col("used_source") == "FRED").select("run_id", "series_id")
-    fred = f.rows.where((F.col("source") == "FRED") & (F.col("http_error") == F.lit(False))
-                        & F.col("observation_date").isNotNull()) \
-        .withColumnRenamed("request_id", "series_id").join(switched, ["run_id", "series_id"])
-    unknown = _route(f).where(F.col("error").startswith("unknown source: ")) \
-        .withColumn("page", F.lit(None).cast("int")).withColumn("http_error", F.lit(False))
-    cols = ["run_id", "series_id", "page", "observation_date", "value", "error", "http_error"]
-    rows = mine.select(*cols).unionByName(fred.select(*cols)).unionByName(unknown.select(*cols))
-    asked = mine.where(F.col("http_error").isNull()).select("run_id", "series_id").unionByName(switched).distinct()
-    return rows.where(F.col("http_error").isNotNull()).drop("http_error"), asked
-
-
-def fetch_stats(f: Fetched) -> DataFrame:
+    requests = materialize(_requests(f), "series-requests")
+    known = requests.where(F.col("source").isin(KNOWN_SOURCES))
+    date = F.col("observation_date")
+    rows = f.rows.join(known, ["run_id", "source", "request_id"]).where(~F.col("switched") | date.isNotNull()) \
+        .join(f.runs, "run_id").select(
+            "run_id", "series_id", "page", "observation_date", "value", "error", F.col("http_error").isNull().alias("answered"),
+            F.coalesce((date >= F.col("requested_start")) & (date <= F.to_date("last_fetch")), F.lit(False)).alias("in_window"),
+            "first_fetch", "last_fetch")
+    return SeriesRows(requests, materialize(rows, "series-rows"))
+
+
+def fetch_stats(s: SeriesRows) -> DataFrame:
     """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error."""
-    rows, asked = series_rows(f)
-    j = rows.join(f.runs.select("run_id", "requested_start", "last_fetch"), "run_id")
-    has_date = F.col("observation_date").isNotNull()
-    in_window = has_date & (F.col("observation_date") >= F.col("requested_start")) & \
-        (F.col("observation_date") <= F.to_date("last_fetch"))
-    per = j.groupBy("run_id", "series_id").agg(
-        F.count_if(has_date).alias("rows_fetched"),
-        F.count_distinct(F.when(in_window, F.col("observation_date"))).alias("rows_processed"),
-        F.min(F.when(F.col("error").isNotNull(), F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error"))).alias("first_error"))
-    pairs = expected_pairs(f.runs.select("run_id"), f.series.select("series_id"), True)
-    out = pairs.join(per, ["run_id", "series_id"], "left").join(
-        asked.withColumn("asked", F.lit(True)), ["run_id", "series_id"], "left")
-    err_text = F.coalesce(F.col("first_error.error"), F.when(F.col("asked").isNull(), F.lit("no response")))
-    return out.select(
-        "run_id", "series_id",
-        F.coalesce("rows_fetched", F.lit(0)).cast("long").alias("rows_fetched"),
-        F.coalesce("rows_processed", F.lit(0)).cast("long").alias("rows_processed"),
-        F.when(err_text.isNotNull(), F.lit("error")).otherwise(F.lit("ok")).alias("outcome"),
-        F.when(err_text.isNotNull(), F.concat(F.col("series_id"), F.lit(": "), err_text)).alias("error"))
+    per = s.rows.groupBy("run_id", "series_id").agg(
+        F.count("observation_date").alias("fetched"),
+        F.count_distinct(F.when(F.col("in_window"), F.col("observation_date"))).alias("processed"),
+        F.max("answered").alias("answered"),
+        F.min(F.when(F.col("error").isNotNull(), F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error"))).alias("first"))
+    error = F.when(~F.col("own_source").isin(KNOWN_SOURCES), F.concat(F.lit("unknown source: "), F.col("own_source"))) \
+        .when(F.col("first").isNotNull(), F.col("first.error")) \
+        .when(~F.col("switched") & ~F.coalesce("answered", F.lit(False)), F.lit("no response"))
+    return s.requests.join(per, ["run_id", "series_id"], "left").select(
+        "run_id", "series_id", F.coalesce("fetched", F.lit(0)).alias("rows_fetched"),
+        F.coalesce("processed", F.lit(0)).alias("rows_processed"),
+        F.when(error.isNull(), "ok").otherwise("error").alias("outcome"),
+        F.concat("series_id", F.lit(": "), error).alias("error"))
 
 
 def series_fetch_stats(config: DataFrame, payloads: DataFrame, mapping: DataFrame) -> DataFrame:
     """Per pending run and configured series: rows fetched, rows kept, outcome and error text."""
-    return fetch_stats(fetched(config, payloads, mapping))
+    return fetch_stats(series_rows(fetched(config, payloads, mapping)))

@@ -1,9 +1,13 @@
 """Daily alert digest counts as a stream with one-day windows.
 
-Alerts are deduplicated by id within the watermark and counted per one-day tumbling window
-in update mode. Each micro-batch appends the windows it changed, tagged with the batch id,
-to the output folder; the current digest is the newest row per day. Once the watermark
-passes a day its window state is dropped: the day is final.
+Alerts are deduplicated by id and counted per one-day tumbling window in update mode. Each
+micro-batch appends the windows it changed, tagged with the batch id, to the output folder; the
+current digest is the newest row per day. Files may land in any order: a late alert corrects its
+day, and an id counts once, whenever and with whatever time it comes again. A day that later
+alerts have passed is final unless such a late one lands.
+
+The state holds every alert id and one row per day. Alerts are rare next to observations; a
+session with very many of them should keep state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
@@ -15,14 +19,12 @@ from keyseries.operators.runs import SEVERITIES
 from keyseries.session import job_dir
 from keyseries.tables import SCHEMAS, stream_path
 
-WATERMARK = "1 day"
 RESULT_SCHEMA = "day date, critical long, warning long, info long, total long, epoch long"
 
 
 def digest_stream(alerts: DataFrame) -> DataFrame:
     """The streaming aggregation: counts per one-day window of the alert timestamp."""
-    a = alerts.withWatermark("timestamp", WATERMARK).dropDuplicates(["alert_id", "timestamp"])
-    return a.groupBy(F.window("timestamp", "1 day").alias("w")).agg(
+    return alerts.dropDuplicates(["alert_id"]).groupBy(F.window("timestamp", "1 day").alias("w")).agg(
         *[F.count_if(F.col("severity") == s).alias(s) for s in SEVERITIES], F.count(F.lit(1)).alias("total")
     ).select(F.to_date(F.col("w.start")).alias("day"), *SEVERITIES, "total")
 

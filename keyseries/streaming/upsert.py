@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyseries import versions
 from keyseries.operators.analytics import OBS_KEY
 from keyseries.operators.changes import OBS_COLUMNS
 from keyseries.plans import store
@@ -73,7 +74,7 @@ def stream_upsert(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     """Stream the revisions of ``tables_dir`` into a copy of its observations and return the final table."""
     work = work_dir or job_dir(spark, "stream-upsert")
     path = f"{work}/observations_by_year"
-    if not store.table_exists(spark, path):
+    if not versions.exists(spark, path):
         seed_store(read_table(spark, tables_dir, "observations"), path)
     q = start_upsert_stream(spark, stream_path(tables_dir, "revisions"), path, f"{work}/checkpoint")
     q.awaitTermination()

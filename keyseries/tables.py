@@ -1,7 +1,7 @@
 """Fixed schemas of the stored and landed tables, and a typed reader.
 
-Tables are stored as ``<folder>/<name>.parquet``. Reads never infer: every table is read
-with the schema below, so a file written with ``TIMESTAMP_NTZ`` columns reads as session-zone
+Tables are stored as ``<folder>/<name>.parquet``, either plain or as changes (see :mod:`keyseries.versions`).
+Reads never infer: every table is read with the schema below, so a file written with ``TIMESTAMP_NTZ`` columns reads as session-zone
 (UTC) timestamps that watermarks and time windows accept.
 """
 
@@ -23,6 +23,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from keyseries import versions
+
 
 def _schema(*fields) -> StructType:
     return StructType([StructField(name, dtype, nullable) for name, dtype, nullable in fields])
@@ -77,6 +79,13 @@ RUN_SERIES_STATS = _schema(
     ("run_id", S, True), ("series_id", S, True), ("rows_fetched", LONG, True), ("rows_processed", LONG, True),
     ("outcome", S, True), ("error", S, True),
 )
+#: Observation keys that each run inserted and updated, counted before its rows were stored.
+RUN_KEY_COUNTS = _schema(("run_id", S, False), ("total_rows_inserted", LONG, False), ("total_rows_updated", LONG, False))
+#: Versions of observations with the time that each held.
+VINTAGES = _schema(
+    ("series_id", S, False), ("observation_date", D, False), ("version", LONG, False), ("value", DBL, True),
+    ("valid_from", TS, True), ("valid_to", TS, True),
+)
 ALERT_RULES = _schema(
     ("name", S, True), ("enabled", BOOL, True), ("severity", S, True), ("description", S, True),
     ("cooldown_hours", DBL, True),
@@ -97,6 +106,8 @@ SCHEMAS: dict[str, StructType] = {
     "payloads": PAYLOADS,
     "source_mapping": SOURCE_MAPPING,
     "run_series_stats": RUN_SERIES_STATS,
+    "run_key_counts": RUN_KEY_COUNTS,
+    "vintages": VINTAGES,
     "alert_rules": ALERT_RULES,
 }
 
@@ -121,7 +132,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     from keyseries.session import apply_settings
 
     apply_settings(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return versions.read(spark, table_path(folder, name), SCHEMAS[name])
 
 
 def stream_path(folder: str, name: str) -> str:

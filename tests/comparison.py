@@ -14,10 +14,12 @@ from keyseries.tables import SCHEMAS
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with every table of the folder registered as a view under its own name."""
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
         path = os.path.join(tables_dir, f"{name}.parquet")
         if os.path.exists(path):
-            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{path}'")
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{files}'")
     return con
 
 
@@ -60,6 +62,7 @@ def assert_matches_sql(df, sql: str, tables_dir: str) -> None:
     res = duck(tables_dir).execute(sql)
     cols = [d[0] for d in res.description]
     expected = res.fetchall()
+    assert expected, "the comparison would hold for an empty result"
     got = [tuple(r) for r in df.collect()]
     assert df.columns == cols
     bad = same_rows(got, expected)

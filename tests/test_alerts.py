@@ -82,23 +82,37 @@ def test_series_ages_equal_a_plain_count_on_every_date(spark):
         stale = sorted(s for s, d in last.items() if d and d < cut)
         for rule, ids in (("stale", stale), ("miss", sorted([*stale, "EMPTY"]))):
             if ids:
-                want[str(day), rule] = {"run_id": str(day), "count": len(ids), "days": 3, "series": ids[:5]}
+                want[str(day), rule] = (len(ids), 3, ", ".join(ids[:5]) + (f" and {len(ids) - 5} more" if len(ids) > 5 else ""))
     got = AL.stale_and_missing(obs, cat, log, rules).collect()
-    assert {(r.run_id, r.rule_name): json.loads(r.metadata) for r in got} == want
+    assert {(r.run_id, r.rule_name): (r.n, r.days, r.series) for r in got} == want
 
 
-def test_alerts_keep_their_figures(spark):
+def test_notifications_tell_what_made_each_rule_fire(spark):
     log = _log(spark, [("r1", T(2026, 1, 1), "failed")])
     dq = spark.createDataFrame([("f1", "r1", T(2026, 1, 1), "critical", "c", None, "m", None)], DQ)
-    stats = spark.createDataFrame([("r1", "a", "error"), ("r1", "b", "ok")], "run_id string, series_id string, outcome string")
-    obs = spark.createDataFrame([], "series_id string, observation_date date, value double, load_timestamp timestamp")
-    rules = spark.createDataFrame([_rule("fail", "ingestion_status", statuses=["failed"]), _rule("dq", "dq_count"),
-                                   _rule("rate", "error_rate", threshold=0.2, operator=">=")], RULES)
-    cands = AL.candidate_alerts(log, dq, stats, obs, spark.createDataFrame([], "series_id string"), rules)
-    rows = {r.rule_name: r for r in AL.alert_rows(cands.select(*AL.CANDIDATE_COLUMNS), rules, AL.candidate_details(cands)).collect()}
-    assert {n: r.details for n, r in rows.items()} == {
-        "fail": "run ended as failed", "dq": "1 findings of severity critical", "rate": "1 of 2 series failed"}
-    assert json.loads(rows["dq"].metadata) == {"run_id": "r1", "count": 1, "severity": "critical", "threshold": 1.0}
+    stats = spark.createDataFrame([("r1", str(i), "error" if i < 1 else "ok") for i in range(16)], "run_id string, series_id string, outcome string")
+    obs = spark.createDataFrame([("OLD", D(2020, 1, 1), 1.0, None)],
+                                "series_id string, observation_date date, value double, load_timestamp timestamp")
+    cat = spark.createDataFrame([(s,) for s in ("OLD", "E1", "E2", "E3", "E4", "E5")], "series_id string")
+    rules = spark.createDataFrame([
+        _rule("fail", "ingestion_status", statuses=["failed"]), _rule("dq", "dq_count", severity=None),
+        _rule("half", "dq_count", threshold=0.5, operator=">"), _rule("rate", "error_rate", threshold=0.05),
+        _rule("stale", "data_freshness"), _rule("miss", "missing_data", days=10)], RULES)
+    got = {r.rule_name: r for r in AL.alert_notifications(log, dq, stats, obs, cat, rules, spark.createDataFrame([], HISTORY)).collect()}
+    listed = "E1, E2, E3, E4, E5 and 1 more"
+    assert {n: (r.details, r.series) for n, r in got.items()} == {
+        "fail": ("Ingestion run completed with status: failed", None),
+        "dq": ("1 critical DQ findings detected (threshold: 1)", None),
+        "half": ("1 critical DQ findings detected (threshold: 0.5)", None),
+        "rate": ("High API error rate: 6.2% (1/16 series failed)", None),
+        "stale": ("1 series haven't been updated in 60 days", "OLD"),
+        "miss": ("6 series have no data in the last 10 days", listed)}
+    assert got["dq"].severity == "info" and got["fail"].description == "d"
+    assert {n: json.loads(r.metadata) for n, r in got.items()} == {
+        "fail": {"run_id": "r1", "status": "failed"}, "dq": {"count": 1, "severity": "critical", "threshold": 1.0},
+        "half": {"count": 1, "severity": "critical", "threshold": 0.5}, "rate": {"error_rate": 0.0625, "failed": 1, "total": 16},
+        "stale": {"stale_count": 1, "max_age_days": 60, "series": "OLD"},
+        "miss": {"missing_count": 6, "days": 10, "series": listed}}
 
 
 def test_error_rate_never_fires_without_series(spark):
@@ -143,6 +157,17 @@ def test_cooldown_matches_brute_force_with_history(spark):
     assert got == _brute_cooldown(cands, cooldowns, {"a": base + dt.timedelta(minutes=600)})
 
 
+def test_cooldown_of_long_chains_ties_and_rules_without_one(spark):
+    rng = random.Random(1)
+    base = T(2026, 1, 1)
+    cands = [(f"r{i}", rng.choice("abc"), base + dt.timedelta(seconds=rng.randrange(40) * rng.choice([1, 60, 3600]))) for i in range(400)]
+    cands += [(f"s{i}", "a", base + dt.timedelta(hours=50 + i)) for i in range(300)]
+    hours = {"a": 1.0, "b": 0.01, "c": 0.0}
+    rules = spark.createDataFrame([_rule(r, "dq_count", cooldown=h) for r, h in hours.items()], RULES)
+    got = sorted(tuple(r) for r in AL.alert_cooldown(spark.createDataFrame(cands, CANDS), rules, spark.createDataFrame([], HISTORY)).collect())
+    assert got == _brute_cooldown(cands, hours, {}) and sum(r == "a" for _, r, _ in got) > 300
+
+
 def test_digest_counts_and_top_caps(spark):
     rows = [(f"a{i:02d}", "r", "info", None, T(2026, 12, 30, 1, i), "d", "{}", None) for i in range(7)]
     rows += [("c1", "r", "critical", None, T(2026, 12, 30, 2), "d", "{}", True), ("x1", "r", "debug", None, T(2026, 12, 30, 3), "d", "{}", False),
@@ -153,7 +178,8 @@ def test_digest_counts_and_top_caps(spark):
     top = [(r.severity, r.position, r.alert_id, r.left_out) for r in AL.digest_top_alerts(h).where("day = '2026-12-30'").collect()]
     assert sorted(top) == [("critical", 1, "c1", 0)] + [("info", i + 1, f"a{i:02d}", 2) for i in range(5)]
     daily = AL.daily_digest(h, D(2026, 12, 30)).collect()
-    assert len(daily) == 6 and {r.total for r in daily} == {9}
+    assert len(daily) == 6 and {(r.critical, r.warning, r.info, r.total) for r in daily} == {(1, 0, 7, 9)}
+    assert AL.daily_digest(h).collect() == daily and AL.daily_digest(h.limit(0)).collect() == []
 
 
 def test_alert_summary_zero_row_and_acknowledgement(spark):
@@ -190,6 +216,28 @@ def test_patch_run_status_is_idempotent(spark):
     assert got == {"r1": ("failed", "A: boom; dq_critical=1"), "r2": ("failed", "dq_critical=1")}
 
 
+def test_patched_messages_end_in_the_number_of_findings(spark):
+    messages = ["dq_critical=5", "x; dq_critical=3", "dq_critical=3; later", "dq_critical=3", "xdq_critical=3", ""]
+    log = spark.createDataFrame([(f"r{i}", "partial", m) for i, m in enumerate(messages)], "run_id string, status string, error_message string")
+    dq = spark.createDataFrame([(f"r{i}", "critical") for i in range(len(messages)) for _ in range(3)], "run_id string, severity string")
+    once = R.patch_run_status(log, dq)
+    expected = ["dq_critical=5; dq_critical=3", "x; dq_critical=3", "dq_critical=3; later; dq_critical=3", "dq_critical=3",
+                "xdq_critical=3; dq_critical=3", "; dq_critical=3"]
+    for rows in (once, R.patch_run_status(once, dq)):
+        assert [r.error_message for r in rows.orderBy("run_id").collect()] == expected
+
+
+def test_runs_whose_findings_were_not_stored_are_flagged_once(spark):
+    log = spark.createDataFrame([("lost", "success", "a; dq_critical=c(S)"), ("failed", "failed", "dq_critical=2"), ("clean", "success", None),
+                                 ("kept", "failed", "dq_critical=1")], "run_id string, status string, error_message string")
+    dq = spark.createDataFrame([("kept", "critical"), ("lost", "warning"), ("other", "critical")], "run_id string, severity string")
+    once = R.flag_unstored_findings(log, dq)
+    expected = {("lost", "partial", "a; dq_critical=c(S); dq_report_logging_failed", True), ("clean", "success", None, False),
+                ("failed", "failed", "dq_critical=2; dq_report_logging_failed", True), ("kept", "failed", "dq_critical=1", False)}
+    assert {tuple(r) for r in once.collect()} == expected
+    assert {tuple(r) for r in R.flag_unstored_findings(once.drop("flagged"), dq).collect()} == expected
+
+
 def test_summaries(spark):
     log = _log(spark, [("r1", T(2026, 1, 1), "partial"), ("r2", T(2026, 1, 2), "success")])
     dq = spark.createDataFrame([(f"f{i}", "r1", T(2026, 1, 1, 0, i), "warning", f"c{i}", None if i == 0 else "S", "m", None)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from keyseries import versions
 from keyseries.operators import changes as X
 from keyseries.plans import change_jobs, pipeline, store
 from keyseries.tables import SCHEMAS, STORED_TABLES, read_table
@@ -54,7 +55,6 @@ def test_init_store_creates_absent_tables_and_keeps_present_ones(spark, sf01, sc
     for view in ("view_yoy_change", "view_rolling_avg", "dq_report_latest_runs", "dq_report_summary_by_run",
                  "dq_report_trend_by_series"):
         spark.table(view).limit(1).collect()
-    assert spark.read.parquet(os.path.join(scratch, "observations.parquet")).schema.fieldNames() == SCHEMAS["observations"].fieldNames()
 
 
 def test_append_runs_once(spark, sf01, scratch):
@@ -68,16 +68,13 @@ def test_append_runs_once(spark, sf01, scratch):
 def test_upsert_job_rewrites_only_touched_years(spark, sf01, scratch):
     path = os.path.join(scratch, "obs")
     store.store_observations(read_table(spark, sf01, "observations"), path)
-    before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("year=")}
+    before = set(versions.folders(spark, path))
     revisions = read_table(spark, sf01, "revisions")
     newest = revisions.agg({"batch_id": "max"}).collect()[0][0]
-    touched = {f"year={r[0]}" for r in revisions.where(revisions.batch_id == newest).selectExpr("year(observation_date)").distinct().collect()}
+    touched = {r[0] for r in revisions.where(revisions.batch_id == newest).selectExpr("year(observation_date)").distinct().collect()}
     out = change_jobs.upsert_observations(spark, sf01, store_path=path)
-    after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("year=")}
-    for year, files in before.items():
-        if year not in touched:
-            assert after[year] == files
-    assert any(after[y] != before.get(y) for y in touched)
+    replaced = before - set(versions.folders(spark, path))
+    assert {int(f.rpartition("=")[2]) for f in replaced} == touched and len(before) > len(touched)
     expected = X.upsert_observations(X.reduce_observations(read_table(spark, sf01, "observations")),
                                      X.reduce_observations(revisions.where(revisions.batch_id == newest)))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
@@ -86,11 +83,11 @@ def test_upsert_job_rewrites_only_touched_years(spark, sf01, scratch):
 def test_ingestion_job_is_rerunnable(spark, sf01, scratch):
     first = pipeline.run_ingestion(spark, sf01, store_dir=scratch).collect()
     assert first and all(r.status in ("success", "partial", "failed") for r in first)
-    log = store.read_stored(spark, scratch, "ingestion_log")
+    log = read_table(spark, scratch, "ingestion_log")
     logged = {r.run_id for r in log.collect()}
     assert {r.run_id for r in first} <= logged
-    alerts = store.read_stored(spark, scratch, "alert_history").count()
+    alerts = read_table(spark, scratch, "alert_history").count()
     again = pipeline.run_ingestion(spark, sf01, store_dir=scratch).collect()
     assert again == []
-    assert store.read_stored(spark, scratch, "alert_history").count() == alerts
-    assert store.read_stored(spark, scratch, "ingestion_log").count() == len(logged)
+    assert read_table(spark, scratch, "alert_history").count() == alerts
+    assert read_table(spark, scratch, "ingestion_log").count() == len(logged)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from keyseries import versions
 from keyseries.operators import alerts as A
 from keyseries.operators import changes as X
 from keyseries.operators import quality as Q
@@ -15,30 +18,62 @@ from keyseries.tables import SCHEMAS
 D = dt.date
 
 
+AT = dt.datetime(2026, 1, 1)
+
+
+def observed(spark, *rows):
+    return spark.createDataFrame([(series, day, value, AT) for series, day, value in rows], SCHEMAS["observations"])
+
+
 def rows_of(spark, path):
     return sorted(tuple(r)[:3] for r in store.read_observations(spark, path).collect())
 
 
-def test_a_publish_that_stopped_half_way_is_finished_before_the_next_change(spark, scratch):
+def test_a_change_that_stops_before_its_end_changes_nothing(spark, scratch):
     path = f"{scratch}/obs"
-    at = dt.datetime(2026, 1, 1)
-    old = spark.createDataFrame([("a", D(2025, 1, 1), 1.0, at), ("a", D(2026, 1, 1), 2.0, at)], SCHEMAS["observations"])
-    store.store_observations(old, path)
-    # A stop after the year's files were dropped: the staged copy is complete and noted, the year is gone.
-    staged, left = f"{scratch}/staged", f"{scratch}/left"
-    store.with_year(spark.createDataFrame([("a", D(2026, 1, 1), 3.0, at)], SCHEMAS["observations"])).write.partitionBy("year").parquet(staged)
-    spark.read.parquet(path).where("year = 2025").write.partitionBy("year").parquet(left)
-    store._note(spark, left, staged, "staged")
-    change = spark.createDataFrame([("b", D(2026, 2, 1), 5.0, at)], SCHEMAS["observations"])
-    store.apply_change(spark, left, change, X.upsert_observations)
-    assert rows_of(spark, left) == [("a", D(2025, 1, 1), 1.0), ("a", D(2026, 1, 1), 3.0), ("b", D(2026, 2, 1), 5.0)]
-    store.apply_change(spark, left, change, X.upsert_observations)
-    assert len(rows_of(spark, left)) == 3
+    store.store_observations(observed(spark, ("a", D(2025, 1, 1), 1.0), ("a", D(2026, 1, 1), 2.0)), path)
+    change = observed(spark, ("a", D(2026, 1, 1), 3.0), ("b", D(2026, 2, 1), 5.0))
+    old, new = rows_of(spark, path), [("a", D(2025, 1, 1), 1.0), ("a", D(2026, 1, 1), 3.0), ("b", D(2026, 2, 1), 5.0)]
+    store.apply_change(spark, path, change, X.upsert_observations)
+    assert rows_of(spark, path) == new
+    # Stopped at the last step: all files are there, only the marker is missing.
+    os.remove(f"{path}/change-000000002-parts/_SUCCESS")
+    assert rows_of(spark, path) == old
+    store.apply_change(spark, path, change, X.upsert_observations)
+    store.apply_change(spark, path, change, X.upsert_observations)
+    assert rows_of(spark, path) == new
+
+
+def test_changes_are_taken_back_one_by_one(spark, scratch):
+    path = f"{scratch}/obs"
+    states = []
+    for value in (1.0, 2.0, 3.0):
+        change = observed(spark, ("a", D(2026, 1, 1), value), ("a", D(2020 + int(value), 1, 1), value))
+        if states:
+            store.apply_change(spark, path, change, X.upsert_observations)
+        else:
+            store.store_observations(change, path)
+        states.append(rows_of(spark, path))
+    for before in reversed(states[:-1]):
+        versions.undo(spark, path)
+        assert rows_of(spark, path) == before
+    with pytest.raises(ValueError):
+        versions.undo(spark, path)
+    store.apply_change(spark, path, observed(spark, ("a", D(2026, 1, 1), 2.0), ("a", D(2022, 1, 1), 2.0)), X.upsert_observations)
+    assert rows_of(spark, path) == states[1]
+
+
+def test_a_stopped_first_write_leaves_no_table(spark, scratch):
+    path = f"{scratch}/obs"
+    store.store_observations(observed(spark, ("a", D(2025, 1, 1), 1.0)), path)
+    os.remove(f"{path}/change-000000001-all/_SUCCESS")
+    assert not versions.exists(spark, path)
+    store.store_observations(observed(spark), path)
+    assert versions.exists(spark, path) and rows_of(spark, path) == []
 
 
 def test_storing_observations_again_leaves_no_old_year(spark, scratch):
-    at = dt.datetime(2026, 1, 1)
-    two = spark.createDataFrame([("a", D(2025, 1, 1), 1.0, at), ("a", D(2026, 1, 1), 2.0, at)], SCHEMAS["observations"])
+    two = observed(spark, ("a", D(2025, 1, 1), 1.0), ("a", D(2026, 1, 1), 2.0))
     store.store_observations(two, f"{scratch}/obs")
     store.store_observations(two.limit(1), f"{scratch}/obs")
     assert store.read_observations(spark, f"{scratch}/obs").count() == 1
