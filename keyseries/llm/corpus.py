@@ -8,7 +8,6 @@ name, so further columns, whatever they are called, never clash with the columns
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,31 +36,31 @@ def id_remainder(n: int, column: str = "doc_id") -> Column:
     return F.crc32(F.col(column).cast("string")) % n
 
 
-def sample_ids(labelled: DataFrame, per_label: int, labels: tuple = ()) -> DataFrame:
-    """doc_id and label of the first ``per_label`` rows of each label by a hash of the id.
+def sample_ids(labelled: DataFrame, per_label: int) -> DataFrame:
+    """doc_id and label of the first ``per_label`` distinct ids of each label by a hash of the id.
 
-    With ``labels``, only these count, and each partition hands on no more than ``per_label`` rows of each, however
-    many there are. Without them the rows are ranked by a window, which Spark shortens like that for small samples
-    only (``spark.sql.optimizer.windowGroupLimitThreshold``).
+    A label's ids are first cut to those with a low hash, about three times as many as wanted, so the ranking gets a
+    bounded number of rows however large the corpus is. There should be few labels, since each has its own sample.
     """
-    rows, order = labelled.select("doc_id", "label").dropna(), (F.xxhash64("doc_id"), F.col("doc_id"))
-    if labels:
-        return reduce(DataFrame.union, (rows.filter(F.col("label") == v).orderBy(*order).limit(per_label) for v in labels))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(*order))
-    return rows.withColumn("_rank", rank).filter(F.col("_rank") <= per_label).select("doc_id", "label")
+    rows, place = labelled.select("doc_id", "label").dropna(), F.xxhash64("doc_id")
+    sizes = rows.groupBy("label").agg(F.approx_count_distinct("doc_id").alias("size"))
+    share = F.least(F.lit(1.0), (3 * per_label + 50) / F.col("size"))
+    few = rows.join(F.broadcast(sizes), "label").filter(place / 2.0**64 + 0.5 <= share).select("doc_id", "label").distinct()
+    rank = F.row_number().over(Window.partitionBy("label").orderBy(place, "doc_id"))
+    return few.withColumn("_rank", rank).filter(F.col("_rank") <= per_label).select("doc_id", "label")
 
 
-def training_sample(documents: DataFrame, labelled: DataFrame, per_label: int, labels: tuple = ()) -> list[tuple[str, object]]:
+def training_sample(documents: DataFrame, labelled: DataFrame, per_label: int) -> list[tuple[str, object]]:
     """(text, label) of at most ``per_label`` documents of each label, chosen by a hash of their ids.
 
     ``labelled`` has the columns doc_id and label. Only ids and labels are ranked; texts are then read by a join
-    with the chosen ids, whose number is at most ``per_label`` times the number of labels. Rows without text,
-    id or label are never chosen. This sample is the only part of a corpus that model fitting sees.
+    with the chosen ids, whose number is at most ``per_label`` times the number of labels. An id that occurs many times
+    gives one text, the first in text order. Rows without text, id or label are never chosen. This sample is the only
+    part of a corpus that model fitting sees.
     """
-    ids = sample_ids(labelled, per_label, labels)
-    rows = (documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("text", "label").collect())
-    return [(r.text, r.label) for r in rows]
+    ids = sample_ids(labelled, per_label)
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(ids), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return [(r.text, r.label) for r in texts.orderBy(F.xxhash64("doc_id"), "doc_id", "label").select("text", "label").collect()]
 
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict[str, list]], dict[str, list]]], schema: str) -> DataFrame:

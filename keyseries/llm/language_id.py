@@ -13,6 +13,7 @@ memory. Texts that are null or have no letter are ``und`` with score 0, and so i
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Callable
 
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 
 from keyseries.llm.corpus import id_remainder, map_rows, read_corpus, training_sample
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Characters that count as part of a word in regular expressions, but are numbers (such as ½ and Ⅷ), not letters.
+NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
 CHAIN = 64
 #: Documents of each language to learn from, training chains of each, and words of a training chain.
-SAMPLE_PER_LANGUAGE, CHAINS_PER_LANGUAGE, TRAINING_CHAIN = 400, 1500, 24
+SAMPLE_PER_LANGUAGE, CHAINS_PER_LANGUAGE, TRAINING_CHAIN = 400, 300, 24
 STEPS, CACHED_WORDS = 30, 400_000
 UNKNOWN = "und"
 
@@ -103,8 +106,9 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel | None:
     random, half = np.random.default_rng(3), TRAINING_CHAIN // 2
     pieces: list[tuple[list[str], int]] = []
     for k, lang in enumerate(languages):
-        own = [w for t, l in sample if l == lang for w in [WORD.findall(t.lower())] for w in (w[i:i + half] for i in range(0, len(w), half))]
-        pieces += [(own[i], k) for i in random.permutation(len(own))[:2 * CHAINS_PER_LANGUAGE] if len(own[i]) == half]
+        texts = [WORD.findall(t.lower()) for t, l in sample if l == lang]
+        own = [words[i:i + half] for words in texts for i in range(0, len(words), half)]
+        pieces += [(own[i], k) for i in random.permutation(len(own))[:2 * CHAINS_PER_LANGUAGE]]
     if not pieces:
         return None
     # Pieces of one language stay together, then a quarter trades places, which makes chains that switch.
@@ -112,23 +116,26 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel | None:
     moved = random.permutation(len(order))[:len(order) // 4]
     order[np.sort(moved)] = order[moved]
     vocabulary = {w: i for i, w in enumerate(sorted({w for p, _ in pieces for w in p}))}
-    rows = np.array([[vocabulary[w] for w in pieces[i][0]] for i in order]).reshape(-1, TRAINING_CHAIN)
-    truth = np.repeat([pieces[i][1] for i in order], half).reshape(-1, TRAINING_CHAIN)
+    # A chain is two pieces in a row. Short texts make short chains, filled up at the end.
+    chains = [[(vocabulary[w], k) for i in pair for w, k in zip(pieces[i][0], [pieces[i][1]] * half)] for pair in order.reshape(-1, 2)]
+    rows, truth, real = (np.zeros((len(chains), TRAINING_CHAIN), kind) for kind in (int, int, bool))
+    for at, chain in enumerate(chains):
+        rows[at, :len(chain)], truth[at, :len(chain)] = zip(*chain)
+        real[at, :len(chain)] = True
 
     lists = [features(w) for w in vocabulary]
     counts = Counter(f for fs in lists for f in fs)
     places = {f: i for i, f in enumerate(sorted(f for f, n in counts.items() if n > 1 or f[0] == "="))}
     columns = np.array([places[f] for fs in lists for f in fs if f in places])
     owners = np.repeat(np.arange(len(lists)), [sum(f in places for f in fs) for fs in lists])
-    n, wanted = len(languages), np.eye(len(languages))[truth]
+    n, wanted = len(languages), np.eye(len(languages))[truth] * real[:, :, None]
     seen = np.einsum("stk,stl->kl", wanted[:, :-1], wanted[:, 1:])
     weights, switches = np.zeros((len(places), n)), np.zeros((n, n))
     moments = [np.full_like(weights, 1e-8), np.full_like(switches, 1e-8)]
-    real = np.ones(rows.shape, bool)
     for _ in range(STEPS):
         scores = np.column_stack([np.bincount(owners, weights[columns, k], len(lists)) for k in range(n)])
         chances, expected = forward_backward(scores[rows], switches, real)
-        slope = (wanted - chances).reshape(-1, n)
+        slope = (wanted - chances * real[:, :, None]).reshape(-1, n)
         by_word = np.column_stack([np.bincount(rows.ravel(), slope[:, k], len(lists)) for k in range(n)])
         by_feature = np.column_stack([np.bincount(columns, by_word[owners, k], len(places)) for k in range(n)])
         for value, gradient, moment in ((weights, by_feature - 0.1 * weights, moments[0]), (switches, seen - expected, moments[1])):

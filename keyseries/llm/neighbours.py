@@ -119,6 +119,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        # All rows of one id meet here, and one of them counts.
+        left, right = left.drop_duplicates("vec_id"), right.drop_duplicates("vec_id")
         a, b = (np.stack(side["embedding"].to_list()).astype(np.float64) for side in (left, right))
         return search_shard(left["vec_id"].to_numpy(), a, right["vec_id"].to_numpy(), b, k)
 

@@ -46,12 +46,12 @@ def test_toxic_texts_misspelled_and_quoted():
     assert 0 <= model.score(None) == model.score("") < 0.5
 
 
-def test_samples_are_shortened_before_the_shuffle(spark):
-    labelled = spark.range(9000).selectExpr("id as doc_id", "int(id % 3 = 0) as label")
-    picked = sample_ids(labelled, 2500, (0, 1))
-    plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("TakeOrderedAndProject") == 2 and "Window" not in plan
-    assert sorted(picked.collect()) == sorted(sample_ids(labelled, 2500).collect())
+def test_samples_are_cut_before_they_are_ranked(spark):
+    labelled = spark.range(90_000).selectExpr("id as doc_id", "int(id % 3 = 0) as label")
+    picked = sample_ids(labelled, 2500)
+    ranked = picked._jdf.queryExecution().optimizedPlan().toString()
+    assert ranked.index("Window") < ranked.index("Aggregate [doc_id") < ranked.index("Join")
+    assert {r.label: r["count"] for r in picked.groupBy("label").count().collect()} == {0: 2500, 1: 2500}
 
 
 def test_quality_model_separates_junk():
