@@ -13,7 +13,6 @@ memory. Texts that are null or have no letter are ``und`` with score 0, and so i
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Callable
 
@@ -23,9 +22,7 @@ from pyspark.sql import functions as F
 
 from keyseries.llm.corpus import id_remainder, map_rows, read_corpus, training_sample
 
-#: Characters that count as part of a word in regular expressions, but are numbers (such as ½ and Ⅷ), not letters.
-NUMBERS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{NUMBERS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 CHAIN = 64
 #: Documents of each language to learn from, training chains of each, and words of a training chain.
 SAMPLE_PER_LANGUAGE, CHAINS_PER_LANGUAGE, TRAINING_CHAIN = 400, 300, 24
@@ -33,6 +30,15 @@ STEPS, CACHED_WORDS = 30, 400_000
 UNKNOWN = "und"
 
 
+def words_of(text: str | None) -> list[str]:
+    """Runs of letters of a text, lower-cased."""
+    words = WORD.findall((text or "").lower())
+    if words and not "".join(words).isalpha():
+        # Numbers such as ½ and Ⅷ count as part of a word in regular expressions, but are no letters.
+        words = [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
+    return words
+
+
 def features(word: str) -> list[str]:
     """Lexicon entry, affixes of up to three characters, and character n-grams of a lower-case word."""
     marked = f"<{word}>"
@@ -88,7 +94,7 @@ class LanguageModel:
         """Per text, the probability of each language for each of its words."""
         if len(self.rows) > CACHED_WORDS:
             self.forget()
-        found = [np.fromiter(map(self.row, WORD.findall((t or "").lower())), np.int64) for t in texts]
+        found = [np.fromiter(map(self.row, words_of(t)), np.int64) for t in texts]
         starts = np.concatenate([[0], np.cumsum([-(-len(w) // CHAIN) * CHAIN for w in found])]).astype(int)
         rows, real = np.zeros(starts[-1], np.int64), np.zeros(starts[-1], bool)
         for at, w in zip(starts, found):
@@ -106,7 +112,7 @@ def fit_languages(sample: list[tuple[str, str]]) -> LanguageModel | None:
     random, half = np.random.default_rng(3), TRAINING_CHAIN // 2
     pieces: list[tuple[list[str], int]] = []
     for k, lang in enumerate(languages):
-        texts = [WORD.findall(t.lower()) for t, l in sample if l == lang]
+        texts = [words_of(t) for t, l in sample if l == lang]
         own = [words[i:i + half] for words in texts for i in range(0, len(words), half)]
         pieces += [(own[i], k) for i in random.permutation(len(own))[:2 * CHAINS_PER_LANGUAGE]]
     if not pieces:
