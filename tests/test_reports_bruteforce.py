@@ -64,13 +64,12 @@ def brute_rollup(stats, findings):
             critical[f["run_id"]].append(f["code"] + (f"({f['series_id']})" if f["series_id"] is not None else ""))
     out = {}
     for run, rows in by_run.items():
-        errs = sorted((r["series_id"], r["error"] if r["error"] is not None else f"{r['series_id']}: error")
-                      for r in rows if r["outcome"] == "error")
+        errs = sorted((r["series_id"], r["error"] or "") for r in rows if r["outcome"] == "error")
         crit = critical.get(run, [])
-        parts = [e for _, e in errs]
+        parts = [e for _, e in errs if e]
         if crit:
             summary = ", ".join(crit[:5]) + (f", +{len(crit) - 5} more" if len(crit) > 5 else "")
-            parts.append(f"dq_critical={len(crit)} ({summary})")
+            parts.append(f"dq_critical={summary}")
         status = "failed" if crit else "partial" if errs else "success"
         out[run] = (sum(r["rows_fetched"] for r in rows), sum(r["rows_processed"] for r in rows),
                     sorted({r["series_id"] for r in rows if r["outcome"] == "ok"}), len(errs), len(crit), status,
