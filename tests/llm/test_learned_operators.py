@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from keyseries.llm import bpe_stream, language_id, mixing, near_duplicates, neighbours, quality_model, quality_rules, secret_scan, token_counts, toxicity
@@ -64,12 +65,34 @@ def test_quality_model_separates_junk():
     assert total(text("bb", 1)) > total(text("bb", 1).replace(" ", "### "))
 
 
-def test_rates_meet_the_targets(tables):
+def by_language(documents):
+    return documents.select("doc_id", F.col("lang").alias("domain"))
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_rates_meet_the_targets(tables, least):
     documents = tables[0]
-    rows = mixing.mix_to_targets(documents, mixing.known_languages(documents), {"aa": 1.0, "bb": 1.0}).collect()
+    rows = mixing.mix_to_targets(documents, by_language(documents), {"aa": 1.0, "bb": 3.0}, least).collect()
     sums = [sum(r.rate * r.tokens * r.posterior[d] for r in rows) for d in ("aa", "bb")]
-    assert len(rows) == documents.count() and min(r.rate for r in rows) >= 0
-    assert abs(sums[0] - sums[1]) < 0.001 * sums[0]
+    assert len(rows) == documents.count() and min(r.rate for r in rows) >= least
+    assert abs(3 * sums[0] - sums[1]) < 0.001 * sums[1]
+
+
+def test_words_tell_the_domain_of_unlabelled_documents(tables):
+    documents = tables[0]
+    domains, rows = mixing.domain_posteriors(documents, by_language(documents).filter("doc_id % 2 = 0"))
+    assert domains == ["aa", "bb"]
+    held_out = rows.join(documents.select("doc_id", "lang"), "doc_id").filter("doc_id % 2 = 1 and tokens > 0").collect()
+    assert sum((r.p0 > 0.5) == (r.lang == "aa") for r in held_out) > 0.98 * len(held_out) > 0
+
+
+def test_repeated_documents_bring_sources_to_their_weights(spark):
+    rows = spark.range(4000).selectExpr("id as doc_id", "repeat('word ', int(10 + id % 7)) as text", "if(id % 8 = 0, 'small', 'large') as source", "id as _rate2")
+    weights = mixing.tempered_weights(rows, 0.5)
+    mixed = mixing.repeat_to_targets(rows, mixing.filed_sources(rows), weights)
+    sizes = {r.source: r.n for r in mixed.groupBy("source").agg(F.sum(F.length("text")).alias("n")).collect()}
+    assert mixed.columns == rows.columns and mixed.select("doc_id").distinct().count() == 4000
+    assert abs(sizes["small"] / sizes["large"] / (weights["small"] / weights["large"]) - 1) < 0.1
 
 
 def test_pipeline_keeps_clean_documents(spark, tables, folder):
@@ -84,5 +107,5 @@ def test_empty_tables_give_empty_results(spark, tables, folder):
     where = folder(documents=tables[0].limit(0), labels=tables[1].limit(0), embeddings=vectors)
     for query in (secret_scan.scan_secrets, language_id.predict_languages, toxicity.predict_toxicity, token_counts.count_tokens,
                   bpe_stream.encode_corpus, neighbours.search_embeddings, quality_rules.apply_quality_rules, quality_model.predict_quality,
-                  mixing.mix_languages, near_duplicates.find_near_duplicates, corpus_pipeline.run):
+                  mixing.mix_sources, near_duplicates.find_near_duplicates, corpus_pipeline.run):
         assert query(spark, where).count() == 0, query.__name__
