@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keyseries.llm.bpe_stream import encode_documents
 from keyseries.llm.corpus import read_corpus, stage
-from keyseries.llm.mixing import known_languages, repeat_to_targets
+from keyseries.llm.mixing import filed_sources, repeat_to_targets, tempered_weights
 from keyseries.llm.near_duplicates import drop_near_duplicates
 from keyseries.llm.secret_scan import redact_secrets
 from keyseries.llm.token_counts import read_definition
@@ -33,9 +33,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     return redact_secrets(docs)
 
 
-def mix_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat documents of languages that are rarer than the mix wants; none is left out."""
-    return repeat_to_targets(docs, known_languages(docs))
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Repeat documents of small sources until the sources have their target weights; none is left out."""
+    return repeat_to_targets(docs, filed_sources(docs), tempered_weights(docs))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ STAGES = [
     ("toxicity", remove_toxic),
     ("near_duplicates", remove_near_duplicates),
     ("secrets", mask_secrets),
-    ("mixing", mix_languages),
+    ("mixing", mix_sources),
     ("bpe", encode_texts),
 ]
 
