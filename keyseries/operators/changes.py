@@ -10,6 +10,8 @@ of a batch, collapse before they are shuffled.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -196,6 +198,50 @@ SELECT series_id, observation_date, value, load_timestamp FROM (
 """
 
 
+def real_time_panel(observations: DataFrame, revisions: DataFrame, catalog: DataFrame, moments: list[datetime]) -> DataFrame:
+    """The newest observation of each catalog series that was known at each moment, as it was then and as it is now.
+
+    A key is known once a row of it is loaded (stored rows without a load time always are). Both that and a date's being past
+    stay true, so each row counts from its first moment on and no row is repeated for every moment. Only rows of the keys
+    found, at most one a moment and series, are then read for their values.
+    """
+    first = F.lit(None).cast("timestamp")
+    for moment in sorted(moments, reverse=True):
+        at = F.lit(moment).cast("timestamp")
+        known = (F.col("load_timestamp").isNull() | (F.col("load_timestamp") <= at)) & (F.col("observation_date") < F.to_date(at))
+        first = F.when(known, at).otherwise(first)
+    stored = observations.select(*OBS_KEY, "load_timestamp", "value", F.lit(0).alias("src"), F.lit(None).cast("string").alias("batch_id"))
+    rows = stored.unionByName(revisions.select(*OBS_KEY, "load_timestamp", "value", F.lit(1).alias("src"), "batch_id"))
+    newest = rows.join(catalog.select("series_id"), "series_id", "left_semi").withColumn("since", first) \
+        .where("since IS NOT NULL").groupBy("series_id", "since").agg(F.max("observation_date").alias("newest"))
+    held = newest.withColumn("moment", F.explode(F.array(*(F.lit(m).cast("timestamp") for m in moments)))).where("since <= moment")
+    chosen = held.groupBy("series_id", "moment").agg(F.max("newest").alias("observation_date"))
+
+    rank = F.struct("src", "load_timestamp", "batch_id", "value")
+    then = F.col("load_timestamp").isNull() | (F.col("load_timestamp") <= F.col("moment"))
+    panel = rows.join(chosen, OBS_KEY).groupBy("moment", *OBS_KEY).agg(
+        F.max(F.when(then, rank)).alias("then"), F.max(rank).alias("now"))
+    value, current = F.col("then.value"), F.col("now.value")
+    return panel.select(F.to_date("moment").alias("as_of"), *OBS_KEY, value.alias("value"), current.alias("current_value"),
+                        (~value.eqNullSafe(current)).alias("revised"))
+
+
+REAL_TIME_PANEL_SQL = """
+WITH moments AS (SELECT unnest(generate_series(TIMESTAMP '2026-02-01', TIMESTAMP '2027-01-01', INTERVAL 1 MONTH)) AS m),
+r AS (SELECT series_id, observation_date, value, load_timestamp, 0 AS src, NULL::VARCHAR AS batch_id FROM observations
+      UNION ALL SELECT series_id, observation_date, value, load_timestamp, 1, batch_id FROM revisions),
+current AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY series_id, observation_date
+              ORDER BY src DESC, load_timestamp DESC NULLS LAST, batch_id DESC NULLS LAST, value DESC NULLS LAST) AS n FROM r) WHERE n = 1),
+past AS (SELECT * FROM (SELECT m, r.*, row_number() OVER (PARTITION BY m, series_id
+              ORDER BY observation_date DESC, src DESC, load_timestamp DESC NULLS LAST, batch_id DESC NULLS LAST, value DESC NULLS LAST) AS n
+           FROM r SEMI JOIN series_catalog USING (series_id)
+           JOIN moments ON (load_timestamp IS NULL OR load_timestamp <= m) AND observation_date < CAST(m AS DATE)) WHERE n = 1)
+SELECT CAST(m AS DATE) AS as_of, series_id, observation_date, past.value AS value, current.value AS current_value,
+       past.value IS DISTINCT FROM current.value AS revised
+FROM past JOIN current USING (series_id, observation_date)
+"""
+
+
 def revision_counts_by_run(observations: DataFrame, revisions: DataFrame) -> DataFrame:
     """Per batch: keys, and how many it inserts, updates and actually changes.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyseries.functions.scalars import strip_text
+from keyseries.operators.changes import reduce_observations
 
 #: A Monday. Weeks are counted from it.
 FIRST_MONDAY = "1970-01-05"
@@ -18,6 +19,8 @@ MONTHS = {"m": 1, "q": 3, "a": 12}
 
 INDICATOR = "YLDQ10D"
 TRIGGER, SHORTFALL = 0.5, 1e-9
+#: Values on each side that an outlier is compared with, and how many of their spreads it lies off.
+NEIGHBOURS, SPREADS = 12, 10
 
 
 def frequency_letter(frequency: str = "frequency") -> Column:
@@ -46,16 +49,21 @@ def period_start(letter: Column, number: Column) -> Column:
     return start
 
 
+def filled_periods(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per catalog series and period that has a value: the mean of its non-NULL values."""
+    letters = catalog.select("series_id", frequency_letter().alias("letter"))
+    rows = observations.where(F.col("value").isNotNull()).join(letters, "series_id")
+    period = period_number(F.col("letter"), F.col("observation_date"))
+    return rows.groupBy("series_id", "letter", period.alias("period")).agg(F.avg("value").alias("value")).where("period IS NOT NULL")
+
+
 def find_series_gaps(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every longest run of periods without a value between a series' first and last filled period.
 
     Days run from Monday to Friday, weeks from Monday to Sunday. Series with another frequency, or in no catalog, are
     left out.
     """
-    letters = catalog.select("series_id", frequency_letter().alias("letter"))
-    letter = F.col("letter")
-    filled = observations.where(F.col("value").isNotNull()).join(letters, "series_id").select(
-        "series_id", "letter", period_number(letter, F.col("observation_date")).alias("period")).where("period IS NOT NULL").distinct()
+    filled, letter = filled_periods(observations, catalog), F.col("letter")
     before = F.lag("period").over(Window.partitionBy("series_id").orderBy("period"))
     gaps = filled.withColumn("before", before).where("period - before > 1")
     end = F.when(letter == "d", period_start(letter, F.col("period") - 1)).otherwise(F.date_sub(period_start(letter, F.col("period")), 1))
@@ -131,3 +139,38 @@ SELECT a.series_id, a.month, a.avg_3m, min(p.avg_3m) AS low_12m, a.avg_3m - min(
 FROM a JOIN a p ON p.series_id = a.series_id AND p.month >= a.month - INTERVAL 12 MONTH AND p.month < a.month
 GROUP BY a.series_id, a.month, a.avg_3m
 """
+
+
+def find_outliers(observations: DataFrame) -> DataFrame:
+    """Values far from what their neighbours suggest, anywhere in a series' history.
+
+    Neighbours are the ``NEIGHBOURS`` values before and after by date. A value stands out when its distance from their median
+    is more than ``SPREADS`` times their median distance from it. Values with fewer than ``NEIGHBOURS`` of them are not judged.
+    """
+    def median(values: Column) -> Column:
+        ordered, n = F.array_sort(values), F.size(values)
+        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+
+    by_date = Window.partitionBy("series_id").orderBy("observation_date")
+    before, after = (F.collect_list("value").over(by_date.rowsBetween(*rows)) for rows in ((-NEIGHBOURS, -1), (1, NEIGHBOURS)))
+    rows = reduce_observations(observations).where("value IS NOT NULL").withColumn("near", F.concat(before, after))
+    rows = rows.where(F.size("near") >= NEIGHBOURS).withColumn("expected", median(F.col("near")))
+    rows = rows.withColumn("spread", median(F.transform("near", lambda v: F.abs(v - F.col("expected")))))
+    distance = F.abs(F.col("value") - F.col("expected"))
+    return rows.where(distance - SPREADS * F.col("spread") > 1e-6).select(
+        "series_id", "observation_date", "value", "expected", "spread", F.try_divide(distance, F.col("spread")).alias("score"))
+
+
+FIND_OUTLIERS_SQL = """
+WITH r AS (SELECT series_id, observation_date, value FROM (
+             SELECT *, row_number() OVER (PARTITION BY series_id, observation_date
+                                          ORDER BY load_timestamp DESC NULLS LAST, value DESC NULLS LAST) AS rn FROM observations)
+           WHERE rn = 1 AND value IS NOT NULL),
+n AS (SELECT *, list(value) OVER (PARTITION BY series_id ORDER BY observation_date
+                                  ROWS BETWEEN 12 PRECEDING AND 12 FOLLOWING EXCLUDE CURRENT ROW) AS near FROM r),
+m AS (SELECT *, list_median(near) AS expected FROM n WHERE len(near) >= 12),
+d AS (SELECT *, list_median(list_transform(near, lambda v: abs(v - expected))) AS spread FROM m)
+SELECT series_id, observation_date, value, expected, spread,
+       CASE WHEN spread > 0 THEN abs(value - expected) / spread END AS score
+FROM d WHERE abs(value - expected) - 10 * spread > 0.000001
+"""

@@ -6,9 +6,13 @@ defaults, reads the tables it needs with their fixed schemas and returns a DataF
 
 from __future__ import annotations
 
+from datetime import date, datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyseries.operators import analytics as A
+from keyseries.operators import changes as X
+from keyseries.operators import outlook as O
 from keyseries.operators import signals as G
 from keyseries.tables import read_table
 
@@ -107,3 +111,24 @@ def indicator_correlation(spark: SparkSession, tables_dir: str, indicator: str =
 def recession_signal(spark: SparkSession, tables_dir: str, series_ids: list[str] | None = None) -> DataFrame:
     """Months in which a monthly rate has risen half a point above its low of the past year."""
     return G.recession_signal(_obs(spark, tables_dir), _cat(spark, tables_dir), series_ids)
+
+
+def find_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sudden spikes anywhere in the history of a series."""
+    return G.find_outliers(_obs(spark, tables_dir))
+
+
+def forecast_series(spark: SparkSession, tables_dir: str, horizon: int = 12) -> DataFrame:
+    """The next periods of every catalog series, with bounds."""
+    return O.forecast_series(_obs(spark, tables_dir), _cat(spark, tables_dir), horizon)
+
+
+def activity_index(spark: SparkSession, tables_dir: str, last_month: date = date(2026, 11, 1)) -> DataFrame:
+    """Five years of one monthly index that follows what all catalog series have in common."""
+    return O.activity_index(_obs(spark, tables_dir), _cat(spark, tables_dir), last_month)
+
+
+def real_time_panel(spark: SparkSession, tables_dir: str, moments: list[datetime] | None = None) -> DataFrame:
+    """The newest known value of every catalog series at each moment, by default at the start of each month of a year."""
+    moments = moments or [datetime(2026 + m // 12, m % 12 + 1, 1, tzinfo=timezone.utc) for m in range(1, 13)]
+    return X.real_time_panel(_obs(spark, tables_dir), read_table(spark, tables_dir, "revisions"), _cat(spark, tables_dir), moments)
