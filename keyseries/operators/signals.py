@@ -6,6 +6,8 @@ however often a value was stored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,18 +149,25 @@ def find_outliers(observations: DataFrame) -> DataFrame:
     Neighbours are the ``NEIGHBOURS`` values before and after by date. A value stands out when its distance from their median
     is more than ``SPREADS`` times their median distance from it. Values with fewer than ``NEIGHBOURS`` of them are not judged.
     """
+    def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use(value)`` with the value worked out once for a row, however often it is used."""
+        return F.get(F.transform(F.array(value), use), 0)
+
     def median(values: Column) -> Column:
-        ordered, n = F.array_sort(values), F.size(values)
-        return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
+        middle = [F.floor((F.size(values) - k) / 2).cast("int") for k in (1, 0)]
+        return bind(F.sort_array(values), lambda ordered: (F.get(ordered, middle[0]) + F.get(ordered, middle[1])) / 2)
+
+    def judged(expected: Column) -> Column:
+        spread = median(F.transform("near", lambda v: F.abs(v - expected)))
+        return F.struct(expected.alias("expected"), spread.alias("spread"))
 
     by_date = Window.partitionBy("series_id").orderBy("observation_date")
     before, after = (F.collect_list("value").over(by_date.rowsBetween(*rows)) for rows in ((-NEIGHBOURS, -1), (1, NEIGHBOURS)))
     rows = reduce_observations(observations).where("value IS NOT NULL").withColumn("near", F.concat(before, after))
-    rows = rows.where(F.size("near") >= NEIGHBOURS).withColumn("expected", median(F.col("near")))
-    rows = rows.withColumn("spread", median(F.transform("near", lambda v: F.abs(v - F.col("expected")))))
-    distance = F.abs(F.col("value") - F.col("expected"))
-    return rows.where(distance - SPREADS * F.col("spread") > 1e-6).select(
-        "series_id", "observation_date", "value", "expected", "spread", F.try_divide(distance, F.col("spread")).alias("score"))
+    rows = rows.where(F.size("near") >= NEIGHBOURS).select("series_id", "observation_date", "value", bind(median(F.col("near")), judged).alias("j"))
+    distance, spread = F.abs(F.col("value") - F.col("j.expected")), F.col("j.spread")
+    return rows.where(distance - SPREADS * spread > 1e-6).select(
+        "series_id", "observation_date", "value", "j.expected", "j.spread", F.try_divide(distance, spread).alias("score"))
 
 
 FIND_OUTLIERS_SQL = """
