@@ -190,6 +190,11 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["rank"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: Column, rank: int) -> Column:
+    # The function must take one parameter: Spark passes the position of the span as a second one.
+    return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+
 def find_secrets(documents: DataFrame, keep: list[Column] | None = None) -> DataFrame:
     """The columns of ``keep`` (doc_id by default) and, per row, ``base`` and ``spans``: arrays of (start, rank, end).
 
@@ -205,7 +210,7 @@ def find_secrets(documents: DataFrame, keep: list[Column] | None = None) -> Data
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the patterns' spans, and all spans as text."""
     found = find_secrets(read_corpus(spark, folder))
-    counts = [F.size(F.filter("_base", lambda s, i=i: s["rank"] == i)).cast("long").alias(f"n_{p[0]}") for i, p in enumerate(PATTERNS)]
+    counts = [_count(F.col("_base"), i).alias(f"n_{p[0]}") for i, p in enumerate(PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("_base")), 256).alias("base_sha256"), _listed(F.col("_spans")).alias("spans"))
 
 
