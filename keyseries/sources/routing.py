@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyseries.functions.scalars import KNOWN_SOURCES, is_quota_error, source_name
@@ -139,17 +140,31 @@ def series_rows(f: Fetched) -> SeriesRows:
     return SeriesRows(requests, materialize(rows, "series-rows"))
 
 
+def _days(date: Column) -> Column:
+    """Number of distinct days among dates of one year: each day is a bit in one of six words."""
+    day = F.dayofyear(date) - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % 64)
+    words = [F.bit_or(F.when(F.floor(day / 64) == word, bit)) for word in range(6)]
+    return reduce(Column.__add__, (F.coalesce(F.bit_count(w), F.lit(0)) for w in words))
+
+
 def fetch_stats(s: SeriesRows) -> DataFrame:
-    """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error."""
-    per = s.rows.groupBy("run_id", "series_id").agg(
-        F.count("observation_date").alias("fetched"),
-        F.count_distinct(F.when(F.col("in_window"), F.col("observation_date"))).alias("processed"),
-        F.max("answered").alias("answered"),
-        F.min(F.when(F.col("error").isNotNull(), F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error"))).alias("first"))
+    """Per pending run and configured series: rows fetched, rows kept in the run window, outcome and error.
+
+    Dates are first counted by year, so a task keeps one small group for each year of a series and none of its rows.
+    Errors, of which a response has one at most, are aggregated apart: their texts would make Spark sort all rows.
+    """
+    date, key = F.col("observation_date"), ["run_id", "series_id"]
+    years = s.rows.groupBy(*key, F.year(date).alias("year")).agg(
+        F.count(date).alias("fetched"), _days(F.when(F.col("in_window"), date)).alias("processed"), F.max("answered").alias("answered"))
+    per = years.groupBy(*key).agg(
+        F.sum("fetched").alias("fetched"), F.sum("processed").cast("long").alias("processed"), F.max("answered").alias("answered"))
+    errors = s.rows.where(F.col("error").isNotNull()).groupBy(*key).agg(
+        F.min(F.struct(F.coalesce("page", F.lit(0)).alias("p"), "error")).alias("first"))
     error = F.when(~F.col("own_source").isin(KNOWN_SOURCES), F.concat(F.lit("unknown source: "), F.col("own_source"))) \
         .when(F.col("first").isNotNull(), F.col("first.error")) \
         .when(~F.col("switched") & ~F.coalesce("answered", F.lit(False)), F.lit("no response"))
-    return s.requests.join(per, ["run_id", "series_id"], "left").select(
+    return s.requests.join(per, key, "left").join(errors, key, "left").select(
         "run_id", "series_id", F.coalesce("fetched", F.lit(0)).alias("rows_fetched"),
         F.coalesce("processed", F.lit(0)).alias("rows_processed"),
         F.when(error.isNull(), "ok").otherwise("error").alias("outcome"),

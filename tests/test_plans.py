@@ -3,6 +3,8 @@ windows over observations are partitioned, and row order or partition count neve
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from keyseries.operators import analytics as A
@@ -40,6 +42,12 @@ def test_observation_windows_are_partitioned_by_series(spark, sf01):
     assert "SinglePartition" not in plan
 
 
+def test_fetch_statistics_keep_no_group_for_each_date(spark, sf01):
+    """A task then needs memory for the years of its series, not for all its rows."""
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", _plan(source_jobs.series_fetch_stats(spark, sf01)))
+    assert keys and not any("observation_date" in k for k in keys)
+
+
 def test_results_ignore_row_order_and_partitioning(spark, sf01):
     obs = read_table(spark, sf01, "observations")
     shuffled = obs.repartition(13).orderBy("value")

@@ -150,6 +150,14 @@ def test_series_without_payload_reports_no_response(spark):
     assert stats == {"A": (3, 1, "ok", None), "Z": (0, 0, "error", "Z: no response")}
 
 
+def test_fetch_stats_count_every_day_once(spark):
+    days = [D(1967, 12, 30) + dt.timedelta(n) for n in range(1200)]  # over a leap day and the year 1970
+    body = json.dumps({"observations": [{"date": str(d), "value": "1"} for d in (*days, *days[::7])]})
+    df = spark.createDataFrame([_p("r", "FRED", "A", body, start=days[1])], PAYLOADS)
+    stats, = RT.series_fetch_stats(_config(spark, [("A", None, "FRED")]), df, spark.createDataFrame([], MAPPING)).collect()
+    assert (stats.rows_fetched, stats.rows_processed, stats.outcome) == (len(days) + len(days[::7]), len(days) - 1, "ok")
+
+
 def test_only_payloads_of_the_provider_reach_the_parser(spark, sf01, capsys):
     payloads = spark.read.parquet(f"{sf01}/payloads.parquet")
     P.normalize_bls(payloads).explain()
